@@ -1,0 +1,18 @@
+-- Applications and approvals per application month and employee.
+WITH g AS (
+  SELECT CAST(date_trunc('month', a.application_date) AS DATE) AS month, e.employee_id,
+         e.first_name || ' ' || e.last_name AS employee_name, jp.position_name,
+         COUNT(DISTINCT a.application_id) AS total_applications,
+         COUNT(DISTINCT CASE WHEN a.application_status_id = 3 THEN a.application_id END) AS approved_applications,
+         COUNT(DISTINCT CASE WHEN c.connection_status_id = 1 THEN c.connection_id END) AS active_connections
+  FROM employee e
+  JOIN job_position jp ON e.position_id = jp.position_id
+  LEFT JOIN application a ON a.customer_id = e.employee_id
+  LEFT JOIN service_connection c ON a.application_id = c.application_id
+  WHERE a.application_date IS NOT NULL
+  GROUP BY 1, e.employee_id, e.first_name, e.last_name, jp.position_name)
+SELECT month, rpad(strftime(month, '%B'), 9, ' ') || ' ' || strftime(month, '%Y') AS month_year,
+       employee_id, employee_name, position_name, total_applications, approved_applications,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(total_applications, 0)) // (2 * NULLIF(total_applications, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS approval_pct,
+       active_connections
+FROM (SELECT *, CAST(approved_applications AS HUGEINT) * 10000 AS n FROM g) t

@@ -1,0 +1,22 @@
+-- Rejections per employee against every distinct per-employee rejection total.
+WITH totals AS (
+  SELECT DISTINCT COALESCE(r.t, 0) AS rejection_base
+  FROM employee e
+  LEFT JOIN (SELECT customer_id, COUNT(DISTINCT application_id) AS t FROM application
+             WHERE application_status_id = 4 GROUP BY customer_id) r ON r.customer_id = e.employee_id),
+g AS (
+  SELECT e.employee_id, tb.rejection_base, e.first_name || ' ' || e.last_name AS employee_name, jp.position_name,
+         COUNT(DISTINCT a.application_id) AS rejections,
+         string_agg(DISTINCT tp.plan_name, ', ' ORDER BY tp.plan_name) AS rejected_plans
+  FROM employee e
+  JOIN job_position jp ON e.position_id = jp.position_id
+  JOIN application a ON a.customer_id = e.employee_id
+  LEFT JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  CROSS JOIN totals tb
+  WHERE a.application_status_id = 4
+  GROUP BY e.employee_id, tb.rejection_base, e.first_name, e.last_name, jp.position_name)
+SELECT employee_id, rejection_base, employee_name, position_name, rejections,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(rejections, 0)) // (2 * NULLIF(rejections, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS rejection_pct,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(rejection_base, 0)) // (2 * NULLIF(rejection_base, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS rejection_share_pct,
+       rejected_plans
+FROM (SELECT *, CAST(rejections AS HUGEINT) * 10000 AS n FROM g) t

@@ -1,0 +1,9 @@
+-- Links, distinct connections and status names per inventory item.
+SELECT e.equipment_id, e.equipment_name, e.model, COUNT(ce.connection_equipment_id) AS total_uses,
+       COUNT(DISTINCT c.connection_id) AS unique_connections, e.location,
+       string_agg(DISTINCT CASE c.connection_status_id WHEN 1 THEN 'Активно' WHEN 2 THEN 'Отключено' WHEN 3 THEN 'В ожидании' END, ', '
+                  ORDER BY CASE c.connection_status_id WHEN 1 THEN 'Активно' WHEN 2 THEN 'Отключено' WHEN 3 THEN 'В ожидании' END) AS connection_statuses
+FROM equipment e
+LEFT JOIN connection_equipment ce ON e.equipment_id = ce.equipment_id
+LEFT JOIN service_connection c ON ce.connection_id = c.connection_id
+GROUP BY e.equipment_id, e.equipment_name, e.model, e.location

@@ -1,0 +1,15 @@
+-- Applications, approvals, active connections and rejections per application month.
+WITH g AS (
+  SELECT CAST(date_trunc('month', a.application_date) AS DATE) AS month,
+         COUNT(*) AS total_applications,
+         COUNT(DISTINCT CASE WHEN a.application_status_id = 3 THEN a.application_id END) AS approved_applications,
+         COUNT(DISTINCT CASE WHEN c.connection_status_id = 1 THEN c.connection_id END) AS active_connections,
+         COUNT(DISTINCT CASE WHEN a.application_status_id = 4 THEN a.application_id END) AS rejected_applications
+  FROM application a
+  LEFT JOIN service_connection c ON a.application_id = c.application_id
+  GROUP BY 1)
+SELECT month, rpad(strftime(month, '%B'), 9, ' ') || ' ' || strftime(month, '%Y') AS month_year,
+       total_applications, approved_applications, active_connections, rejected_applications,
+       CAST(CAST(sign(n1) * ((2 * abs(n1) + NULLIF(total_applications, 0)) // (2 * NULLIF(total_applications, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS approval_pct,
+       CAST(CAST(sign(n2) * ((2 * abs(n2) + NULLIF(total_applications, 0)) // (2 * NULLIF(total_applications, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS conversion_pct
+FROM (SELECT *, CAST(approved_applications AS HUGEINT) * 10000 AS n1, CAST(active_connections AS HUGEINT) * 10000 AS n2 FROM g) t

@@ -1,0 +1,16 @@
+-- Payments, fanned-out revenue, paying customers and active connections per payment month.
+WITH g AS (
+  SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
+         COUNT(DISTINCT p.payment_id) AS payments_count, SUM(p.amount) AS total,
+         COUNT(DISTINCT a.customer_id) AS paying_customers,
+         COUNT(DISTINCT CASE WHEN c.connection_status_id = 1 THEN c.connection_id END) AS active_connections
+  FROM payment p
+  JOIN application a ON p.application_id = a.application_id
+  LEFT JOIN service_connection c ON a.application_id = c.application_id
+  GROUP BY 1)
+SELECT month, rpad(strftime(month, '%B'), 9, ' ') || ' ' || strftime(month, '%Y') AS month_year,
+       payments_count, CAST(total AS DECIMAL(20,2)) AS total_revenue,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(payments_count, 0)) // (2 * NULLIF(payments_count, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS avg_payment,
+       paying_customers, active_connections,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(active_connections, 0)) // (2 * NULLIF(active_connections, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS revenue_per_connection
+FROM (SELECT *, CAST(total * 100 AS HUGEINT) AS n FROM g) t

@@ -1,0 +1,13 @@
+-- Active connections of customers whose last payment is more than 30 days before 2024-01-01.
+WITH last_pay AS (
+  SELECT a.customer_id, MAX(p.payment_date) AS last_payment_date
+  FROM payment p JOIN application a ON p.application_id = a.application_id
+  GROUP BY a.customer_id)
+SELECT s.customer_id, s.full_name, s.phone_number, s.email, tp.plan_name, tp.price, lp.last_payment_date,
+       CAST(DATE '2024-01-01' - lp.last_payment_date AS INTEGER) AS days_since_last_payment
+FROM subscriber s
+JOIN application a ON s.customer_id = a.customer_id
+JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+JOIN last_pay lp ON s.customer_id = lp.customer_id
+JOIN service_connection c ON a.application_id = c.application_id AND c.connection_status_id = 1
+WHERE DATE '2024-01-01' - lp.last_payment_date > 30

@@ -1,0 +1,17 @@
+-- Payment age, payments and fanned-out amount per customer, plan name and price with an active connection.
+WITH g AS (
+  SELECT s.customer_id, s.full_name, s.phone_number, s.email, tp.plan_name, tp.price,
+         MAX(p.payment_date) AS last, COUNT(DISTINCT p.payment_id) AS total_payments, SUM(p.amount) AS total
+  FROM subscriber s
+  JOIN application a ON s.customer_id = a.customer_id
+  JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  JOIN service_connection c ON a.application_id = c.application_id AND c.connection_status_id = 1
+  LEFT JOIN payment p ON a.application_id = p.application_id
+  GROUP BY s.customer_id, s.full_name, s.phone_number, s.email, tp.plan_name, tp.price)
+SELECT customer_id, full_name, phone_number, email, plan_name, price, strftime(last, '%d.%m.%Y') AS last_payment,
+       CAST(DATE '2024-01-01' - last AS INTEGER) AS days_overdue, total_payments, CAST(total AS DECIMAL(20,2)) AS total_paid,
+       CASE WHEN DATE '2024-01-01' - last > 60 THEN 'Критическая'
+            WHEN DATE '2024-01-01' - last > 30 THEN 'Высокая'
+            ELSE 'Средняя' END AS urgency
+FROM g
+WHERE DATE '2024-01-01' - last > 15

@@ -1,0 +1,8 @@
+-- Active connections and list-price revenue per plan, by plain joins.
+SELECT tp.plan_id, tp.plan_name, COUNT(*) AS active_connections, tp.price, tp.speed,
+       CAST(tp.price * COUNT(*) AS DECIMAL(20,2)) AS total_revenue
+FROM tariff_plan tp
+JOIN application a ON tp.plan_id = a.plan_id
+JOIN service_connection c ON a.application_id = c.application_id
+WHERE c.connection_status_id = 1
+GROUP BY tp.plan_id, tp.plan_name, tp.price, tp.speed

@@ -1,0 +1,12 @@
+-- Applications, distinct customers, mean price and top speed per city and plan name.
+WITH g AS (
+  SELECT s.city, tp.plan_name, COUNT(*) AS total_applications, COUNT(DISTINCT s.customer_id) AS unique_customers,
+         SUM(tp.price) AS price_sum, COUNT(tp.price) AS price_n, MAX(tp.speed) AS max_speed
+  FROM subscriber s
+  JOIN application a ON s.customer_id = a.customer_id
+  JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  GROUP BY s.city, tp.plan_name)
+SELECT city, plan_name, total_applications, unique_customers,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(price_n, 0)) // (2 * NULLIF(price_n, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS avg_plan_price,
+       max_speed
+FROM (SELECT *, CAST(price_sum * 100 AS HUGEINT) AS n FROM g) t

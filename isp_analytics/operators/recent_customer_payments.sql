@@ -1,0 +1,15 @@
+-- Payments of the three months up to the latest payment, per customer and plan name.
+WITH anchor AS (SELECT MAX(payment_date) AS d FROM payment),
+g AS (
+  SELECT s.customer_id, s.full_name, tp.plan_name, COUNT(*) AS payment_count,
+         SUM(p.amount) AS total, COUNT(p.amount) AS k
+  FROM payment p
+  JOIN application a ON p.application_id = a.application_id
+  JOIN subscriber s ON a.customer_id = s.customer_id
+  JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  CROSS JOIN anchor
+  WHERE p.payment_date >= CAST(anchor.d - INTERVAL 3 MONTH AS DATE)
+  GROUP BY s.customer_id, s.full_name, tp.plan_name)
+SELECT customer_id, full_name, plan_name, payment_count, CAST(total AS DECIMAL(20,2)) AS total_paid,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(k, 0)) // (2 * NULLIF(k, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS avg_payment
+FROM (SELECT *, CAST(total * 100 AS HUGEINT) AS n FROM g) t

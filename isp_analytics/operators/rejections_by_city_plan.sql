@@ -1,0 +1,14 @@
+-- Rejected applications per city, plan name, price and speed, with their share of all rejections.
+WITH total AS (SELECT COUNT(*) AS t FROM application WHERE application_status_id = 4),
+g AS (
+  SELECT s.city, tp.plan_name, tp.price, tp.speed, COUNT(*) AS rejections, COUNT(DISTINCT s.customer_id) AS unique_customers,
+         MIN(a.application_date) AS d0, MAX(a.application_date) AS d1
+  FROM application a
+  JOIN subscriber s ON a.customer_id = s.customer_id
+  JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  WHERE a.application_status_id = 4
+  GROUP BY s.city, tp.plan_name, tp.price, tp.speed)
+SELECT city, plan_name, price, speed, rejections,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(t, 0)) // (2 * NULLIF(t, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS rejection_share_pct,
+       unique_customers, strftime(d0, '%d.%m.%Y') AS first_rejection, strftime(d1, '%d.%m.%Y') AS last_rejection
+FROM (SELECT *, CAST(rejections AS HUGEINT) * 10000 AS n FROM g CROSS JOIN total) x

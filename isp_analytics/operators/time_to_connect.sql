@@ -1,0 +1,15 @@
+-- Days from approved application to each of its connections, per plan.
+WITH g AS (
+  SELECT tp.plan_id, tp.plan_name, COUNT(*) AS total_applications,
+         SUM(c.connection_date - a.application_date) AS days_sum, COUNT(c.connection_date - a.application_date) AS days_n,
+         CAST(MIN(c.connection_date - a.application_date) AS INTEGER) AS min_days_to_connect,
+         CAST(MAX(c.connection_date - a.application_date) AS INTEGER) AS max_days_to_connect
+  FROM application a
+  JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+  JOIN service_connection c ON a.application_id = c.application_id
+  WHERE a.application_status_id = 3
+  GROUP BY tp.plan_id, tp.plan_name)
+SELECT plan_id, plan_name, total_applications,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(days_n, 0)) // (2 * NULLIF(days_n, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS avg_days_to_connect,
+       min_days_to_connect, max_days_to_connect
+FROM (SELECT *, CAST(days_sum AS HUGEINT) * 100 AS n FROM g) t
