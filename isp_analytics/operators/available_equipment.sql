@@ -1,0 +1,7 @@
+-- Never-linked items as available and links to non-active connections as needing a check.
+SELECT e.equipment_id, e.equipment_name, e.model, e.location,
+       CASE WHEN ce.connection_id IS NULL THEN 'Доступно' ELSE 'Требует проверки' END AS status
+FROM equipment e
+LEFT JOIN connection_equipment ce ON e.equipment_id = ce.equipment_id
+LEFT JOIN service_connection c ON ce.connection_id = c.connection_id
+WHERE ce.connection_id IS NULL OR (c.connection_status_id IS NOT NULL AND c.connection_status_id <> 1)

@@ -1,0 +1,11 @@
+-- Per customer, plan name and connection status: last payment date and days since 2024-01-01.
+SELECT s.customer_id, s.full_name, s.email, s.phone_number, tp.plan_name AS current_plan,
+       CASE c.connection_status_id WHEN 1 THEN 'Активно' WHEN 2 THEN 'Отключено' WHEN 3 THEN 'В ожидании' END AS connection_status,
+       MAX(p.payment_date) AS last_payment_date,
+       CAST(DATE '2024-01-01' - MAX(p.payment_date) AS INTEGER) AS days_overdue
+FROM subscriber s
+LEFT JOIN application a ON s.customer_id = a.customer_id
+LEFT JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+LEFT JOIN service_connection c ON a.application_id = c.application_id
+LEFT JOIN payment p ON a.application_id = p.application_id
+GROUP BY s.customer_id, s.full_name, s.email, s.phone_number, tp.plan_name, 6

@@ -1,0 +1,16 @@
+-- Per employee id: applications matched through customer id, approvals, active connections, rate, mean days.
+WITH g AS (
+  SELECT ids.employee_id,
+         COUNT(DISTINCT a.application_id) AS total_applications,
+         COUNT(DISTINCT CASE WHEN a.application_status_id = 3 THEN a.application_id END) AS approved_applications,
+         COUNT(DISTINCT CASE WHEN c.connection_status_id = 1 THEN c.connection_id END) AS active_connections,
+         SUM(c.connection_date - a.application_date) AS days_sum, COUNT(c.connection_date - a.application_date) AS days_n
+  FROM (SELECT DISTINCT employee_id FROM employee) ids
+  LEFT JOIN employee e ON e.employee_id = ids.employee_id
+  LEFT JOIN application a ON a.customer_id = e.employee_id
+  LEFT JOIN service_connection c ON a.application_id = c.application_id
+  GROUP BY ids.employee_id)
+SELECT employee_id, total_applications, approved_applications, active_connections,
+       CAST(CAST(sign(n1) * ((2 * abs(n1) + NULLIF(total_applications, 0)) // (2 * NULLIF(total_applications, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS approval_rate,
+       CAST(CAST(sign(n2) * ((2 * abs(n2) + NULLIF(days_n, 0)) // (2 * NULLIF(days_n, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS average_connection_time
+FROM (SELECT *, CAST(approved_applications AS HUGEINT) * 10000 AS n1, CAST(days_sum AS HUGEINT) * 100 AS n2 FROM g) t

@@ -1,0 +1,11 @@
+-- Customers with an active connection whose last payment per plan price is over 30 days before 2024-01-01.
+SELECT s.customer_id, s.full_name, s.phone_number, s.email,
+       CAST(DATE '2024-01-01' - MAX(p.payment_date) AS INTEGER) AS days_overdue,
+       MAX(p.payment_date) AS last_payment_date, tp.price AS amount_due
+FROM subscriber s
+JOIN application a ON s.customer_id = a.customer_id
+JOIN tariff_plan tp ON a.plan_id = tp.plan_id
+JOIN service_connection c ON a.application_id = c.application_id AND c.connection_status_id = 1
+LEFT JOIN payment p ON a.application_id = p.application_id
+GROUP BY s.customer_id, s.full_name, s.phone_number, s.email, tp.price
+HAVING DATE '2024-01-01' - MAX(p.payment_date) > 30

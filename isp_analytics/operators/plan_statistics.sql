@@ -1,0 +1,15 @@
+-- Customers, active connections and fanned-out payment measures per plan id.
+WITH g AS (
+  SELECT ids.plan_id, COUNT(DISTINCT a.customer_id) AS total_customers,
+         COUNT(DISTINCT CASE WHEN c.connection_status_id = 1 THEN c.connection_id END) AS active_connections,
+         SUM(p.amount) AS total, COUNT(p.amount) AS k
+  FROM (SELECT DISTINCT plan_id FROM tariff_plan) ids
+  LEFT JOIN tariff_plan tp ON tp.plan_id = ids.plan_id
+  LEFT JOIN application a ON tp.plan_id = a.plan_id
+  LEFT JOIN service_connection c ON a.application_id = c.application_id
+  LEFT JOIN payment p ON a.application_id = p.application_id
+  GROUP BY ids.plan_id)
+SELECT plan_id, total_customers, active_connections,
+       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(k, 0)) // (2 * NULLIF(k, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS average_payment,
+       CAST(total AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT *, CAST(total * 100 AS HUGEINT) AS n FROM g) t

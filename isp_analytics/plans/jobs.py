@@ -10,9 +10,15 @@ streams) write under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from isp_analytics.operators import reports
-from isp_analytics.sources.tables import ProviderTables, load_tables
+from isp_analytics.operators import lookups, maintenance, quality, reports, series
+from isp_analytics.plans import loading, series_sessions
+from isp_analytics.sources import csv, storage
+from isp_analytics.sources.tables import PROVIDER_TABLES, ProviderTables, load_tables, read_table
+
+#: Seed of the samples appended through the positive view.
+INSERT_SEED = 20240101
 
 
 def _db(spark: SparkSession, tables_dir: str) -> ProviderTables:
@@ -101,3 +107,146 @@ def equipment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_aging(_db(spark, tables_dir))
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.customer_profile(_db(spark, tables_dir))
+
+
+def plan_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.plan_statistics(_db(spark, tables_dir))
+
+
+def overdue_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.overdue_payments(_db(spark, tables_dir))
+
+
+def employee_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.employee_statistics(_db(spark, tables_dir))
+
+
+def available_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.available_equipment(_db(spark, tables_dir))
+
+
+def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sine_sample")
+
+
+def series_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_range_scan(_series(spark, tables_dir))
+
+
+def series_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_roots(_series(spark, tables_dir))
+
+
+def series_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_positive(_series(spark, tables_dir))
+
+
+def series_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_ordered(_series(spark, tables_dir))
+
+
+def series_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_top_k(_series(spark, tables_dir))
+
+
+def series_plot_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_plot_bins(_series(spark, tables_dir))
+
+
+def series_sign_change_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_sign_change_roots(_series(spark, tables_dir))
+
+
+def table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set ``y = sin(x)`` on every sample."""
+    return maintenance.table_update(_series(spark, tables_dir), {"y": F.sin("x")})
+
+
+def view_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through the positive view, negate ``y`` where it is below 0.5."""
+    return maintenance.view_update(
+        _series(spark, tables_dir), series.positive_view_predicate(), F.col("y") < 0.5, {"y": -F.col("y")}
+    )
+
+
+def view_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through the positive view, delete samples with ``2 < x < 8``."""
+    return maintenance.view_delete(
+        _series(spark, tables_dir), series.positive_view_predicate(), (F.col("x") > 2) & (F.col("x") < 8)
+    )
+
+
+def view_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through the positive view, append 10,000 new samples in [10, 20) with ``y`` not yet computed."""
+    base = _series(spark, tables_dir)
+    new_rows = series.series_generate(spark, 10_000, 10.0, 20.0, INSERT_SEED, exclude=base)
+    return maintenance.view_insert(base, new_rows)
+
+
+def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot the samples under a new name and return the snapshot's rows."""
+    return maintenance.table_snapshot(spark, _series(spark, tables_dir), storage.new_run_dir(spark, "snapshot"))
+
+
+def matview_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store 'samples with x above 10' as a result that changes only on refresh; refresh it once."""
+    source = _series(spark, tables_dir)
+    stored = maintenance.StoredResult(
+        spark, storage.new_run_dir(spark, "stored-result"), lambda: series.series_range_scan(source, 10.0), unique_key="x"
+    )
+    stored.refresh()
+    return stored.read()
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the series in x order as headerless CSV and return the file's numbered lines."""
+    path = f"{storage.new_run_dir(spark, 'csv-export')}/series_csv"
+    csv.csv_export(_series(spark, tables_dir), path)
+    return csv.csv_lines(spark, path)
+
+
+def series_export_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the series to CSV, read it back typed and store the rows with x above 10."""
+    run = storage.new_run_dir(spark, "export-session")
+    return series_sessions.export_session(spark, _series(spark, tables_dir), run)
+
+
+def series_lab_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot, edit through the positive view, restore, append and recompute the samples."""
+    run = storage.new_run_dir(spark, "lab-session")
+    return series_sessions.lab_session(spark, _series(spark, tables_dir), run, seed=INSERT_SEED)
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return quality.check_primary_keys({name: db.table(name) for name in db.names()})
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_db(spark, tables_dir))
+
+
+def payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.payment_dedup(read_table(spark, tables_dir, "payment"))
+
+
+def equipment_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.equipment_double_booking(_db(spark, tables_dir))
+
+
+def isp_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the nine provider tables under their declared types; publish them only when clean.
+
+    Returns the violations found (empty for a clean, published load).
+    """
+    result = loading.load_provider_tables(spark, tables_dir, storage.new_run_dir(spark, "typed-load"))
+    return result.violations
+
+
+def key_violation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split every provider table into clean and quarantined rows; return the quarantine summary."""
+    return loading.quarantine_tables(spark, _db(spark, tables_dir), storage.new_run_dir(spark, "quarantine"))

@@ -83,3 +83,4 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not is_published(spark, folder):
         raise FileNotFoundError(f"{folder} holds no published tables")
     return spark.read.parquet(f"{folder}/{name}")
+
