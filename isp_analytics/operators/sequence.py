@@ -29,6 +29,8 @@ def with_buckets(df: DataFrame, order_col: str, buckets: int | None = None) -> D
     probs = [i / n for i in range(1, n)]
     bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if n > 1 else []
     splits = sorted(set(float(b) for b in bounds))
+    if not splits:
+        return df.withColumn(_BUCKET, F.lit(0.0))
     splits = [float("-inf")] + splits + [float("inf")]
     staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=_BUCKET, handleInvalid="keep")
@@ -42,12 +44,13 @@ def number_rows(
     start: int | F.Column = 0,
     weight: str | None = None,
     before_col: str = "weight_before",
+    weight_start: int | F.Column = 0,
 ) -> DataFrame:
     """Add ``out_col`` = ``start`` + the row's 1-based rank in ``order_col`` order.
 
     ``order_col`` must be non-null and unique.  With ``weight``, also add
     ``before_col``, the sum of ``weight`` over all rows that come earlier
-    (exclusive prefix sum), plus ``start``.
+    (exclusive prefix sum), plus ``weight_start``.
     """
     bucketed = with_buckets(df, order_col)
     totals = bucketed.groupBy(_BUCKET).agg(
@@ -70,5 +73,6 @@ def number_rows(
         before_in_bucket = F.coalesce(
             F.sum(weight).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         )
-        out = out.withColumn(before_col, start_col + F.col("_w_before") + before_in_bucket)
+        weight_start_col = weight_start if isinstance(weight_start, F.Column) else F.lit(weight_start)
+        out = out.withColumn(before_col, weight_start_col + F.col("_w_before") + before_in_bucket)
     return out.drop(_BUCKET, "_n_before", "_w_before")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.operators import lookups, maintenance, quality, reports, series
-from isp_analytics.plans import loading, series_sessions
+from isp_analytics.operators import lookups, maintenance, quality, reports, series, writes
+from isp_analytics.plans import loading, replay, series_sessions
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import PROVIDER_TABLES, ProviderTables, load_tables, read_table
 
@@ -250,3 +250,52 @@ def isp_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_violation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split every provider table into clean and quarantined rows; return the quarantine summary."""
     return loading.quarantine_tables(spark, _db(spark, tables_dir), storage.new_run_dir(spark, "quarantine"))
+
+
+def _calls_batch(spark: SparkSession, tables_dir: str, label: str, apply, tables, extra=None):
+    db = _db(spark, tables_dir)
+    result = apply(db, db.service_call)
+    extras = {name: getattr(result, name) for name in (extra or ())}
+    return replay.publish_batch(spark, storage.new_run_dir(spark, label), result, tables=tables, extra=extras)
+
+
+def create_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the logged application requests; return the new application table."""
+    published = _calls_batch(spark, tables_dir, "create-applications", writes.create_applications, ("application",))
+    return published["application"]
+
+
+def update_application_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the logged status changes; return the new application table."""
+    published = _calls_batch(spark, tables_dir, "update-statuses", writes.update_application_statuses, ("application",))
+    return published["application"]
+
+
+def create_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open the logged connections with their links; return one row per new connection."""
+    published = _calls_batch(
+        spark, tables_dir, "create-connections", writes.create_connections,
+        ("service_connection", "connection_equipment"), extra=("new_connections",),
+    )
+    return published["new_connections"]
+
+
+def disconnect_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End the logged connections; return the new service_connection table."""
+    published = _calls_batch(spark, tables_dir, "disconnect", writes.disconnect_services, ("service_connection",))
+    return published["service_connection"]
+
+
+def register_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book the logged payments; return the new payment rows with their call ids."""
+    published = _calls_batch(
+        spark, tables_dir, "register-payments", writes.register_payments, ("payment",), extra=("new_payments",)
+    )
+    return published["new_payments"]
+
+
+def service_call_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every logged call in call order; publish the four tables and return one outcome per call."""
+    db = _db(spark, tables_dir)
+    published = replay.replay_log(spark, db, db.service_call, storage.new_run_dir(spark, "call-replay"))
+    return published["outcomes"]
