@@ -76,3 +76,22 @@ def number_rows(
         weight_start_col = weight_start if isinstance(weight_start, F.Column) else F.lit(weight_start)
         out = out.withColumn(before_col, weight_start_col + F.col("_w_before") + before_in_bucket)
     return out.drop(_BUCKET, "_n_before", "_w_before")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, initial: F.Column | None = None) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` over all rows earlier in ``order_col`` order.
+
+    ``initial`` (for example the largest value of earlier batches) is folded
+    in; without it the first row gets NULL.  Computed per quantile bucket, with
+    the maxima of earlier buckets broadcast from a one-row-per-bucket table.
+    """
+    bucketed = with_buckets(df, order_col)
+    maxima = bucketed.groupBy(_BUCKET).agg(F.max(value_col).alias("_bucket_max"))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket, so this unpartitioned window stays small.
+    offsets = maxima.select(_BUCKET, F.max("_bucket_max").over(earlier).alias("_max_before"))
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.col("_max_before"), F.max(value_col).over(in_bucket))
+    if initial is not None:
+        before = F.greatest(before, initial)
+    return bucketed.join(F.broadcast(offsets), _BUCKET).withColumn(out_col, before).drop(_BUCKET, "_max_before")

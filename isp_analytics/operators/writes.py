@@ -45,6 +45,7 @@ REGISTER_PAYMENT = "register_payment"
 CALL_TYPES = (CREATE_APPLICATION, UPDATE_APPLICATION_STATUS, CREATE_CONNECTION, DISCONNECT_SERVICE, REGISTER_PAYMENT)
 
 OUTCOME_COLUMNS = ("call_id", "call_type", "new_id", "found", "failed")
+OUTCOME_SCHEMA = "call_id bigint, call_type string, new_id bigint, found boolean, failed boolean"
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,8 @@ class WriteResult:
     new_links: DataFrame
     new_payments: DataFrame
     outcomes: DataFrame
+    status_changes: DataFrame
+    disconnections: DataFrame
 
 
 def _max_id(df: DataFrame, column: str) -> F.Column:
@@ -256,6 +259,8 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
         new_links=new_links,
         new_payments=new_payments,
         outcomes=outcomes,
+        status_changes=updates.where(F.col("found") & ~F.col("failed")).select("call_id", "application_id", "new_status_id"),
+        disconnections=disconnects.where(F.col("found")).select("call_id", "connection_id", "call_date"),
     )
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from isp_analytics.operators import lookups, maintenance, quality, reports, series, writes
 from isp_analytics.plans import loading, replay, series_sessions
 from isp_analytics.sources import csv, storage
-from isp_analytics.sources.tables import PROVIDER_TABLES, ProviderTables, load_tables, read_table
+from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
+from isp_analytics.streaming import calls as calls_stream
+from isp_analytics.streaming import incremental
+from isp_analytics.streaming import payments as payments_stream
 
 #: Seed of the samples appended through the positive view.
 INSERT_SEED = 20240101
@@ -299,3 +302,61 @@ def service_call_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     published = replay.replay_log(spark, db, db.service_call, storage.new_run_dir(spark, "call-replay"))
     return published["outcomes"]
+
+
+def _table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def payment_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the payment extract and pass each payment on once; return the sink's rows."""
+    run = storage.new_run_dir(spark, "payment-dedup-stream")
+    stream = payments_stream.payment_stream(spark, _table_path(tables_dir, "payment"))
+    return payments_stream.dedup_stream(stream, f"{run}/sink", f"{run}/checkpoint")
+
+
+def payment_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments recorded more than seven days after the end of their payment day."""
+    return payments_stream.late_arrivals(read_table(spark, tables_dir, "payment"))
+
+
+def payment_daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payment windows over the payment stream with seven days of lateness."""
+    run = storage.new_run_dir(spark, "daily-revenue-stream")
+    stream = payments_stream.payment_stream(spark, _table_path(tables_dir, "payment"))
+    return payments_stream.daily_revenue_stream(stream, f"{run}/store", f"{run}/checkpoint")
+
+
+def payment_stream_monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly finance report kept current over the payment stream."""
+    run = storage.new_run_dir(spark, "monthly-finance-stream")
+    stream = payments_stream.payment_stream(spark, _table_path(tables_dir, "payment"))
+    return payments_stream.monthly_finance_stream(stream, _db(spark, tables_dir), f"{run}/store", f"{run}/checkpoint")
+
+
+def service_call_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per hour and call type over the call stream, dropping calls over an hour behind."""
+    run = storage.new_run_dir(spark, "hourly-calls-stream")
+    stream = calls_stream.call_stream(spark, _table_path(tables_dir, "service_call"))
+    return calls_stream.hourly_counts_stream(stream, f"{run}/store", f"{run}/checkpoint")
+
+
+def service_call_stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the call stream batch by batch; return one outcome per call."""
+    run = storage.new_run_dir(spark, "call-replay-stream")
+    stream = calls_stream.call_stream(spark, _table_path(tables_dir, "service_call"))
+    db = _db(spark, tables_dir)
+    return calls_stream.replay_stream(stream, db, f"{run}/store", f"{run}/checkpoint")["outcomes"]
+
+
+#: Payments recorded before this day form the initial load of the incremental totals.
+INCREMENTAL_START = "2023-07-01"
+
+
+def monthly_finance_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load monthly payment totals, then merge one batch per later day of ``recorded_at``."""
+    payments = read_table(spark, tables_dir, "payment")
+    totals = incremental.MonthlyPaymentTotals(spark, storage.new_run_dir(spark, "monthly-totals"))
+    start = F.lit(INCREMENTAL_START).cast("timestamp_ntz")
+    totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial"))
+    return totals.merge(payments.where(F.col("recorded_at") >= start), F.to_date("recorded_at"))

@@ -84,3 +84,9 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds no published tables")
     return spark.read.parquet(f"{folder}/{name}")
 
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (rather than a folder)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
