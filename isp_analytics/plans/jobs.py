@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.operators import lookups, maintenance, quality, reports, series, writes
+from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, writes
 from isp_analytics.plans import loading, replay, series_sessions
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
@@ -360,3 +360,23 @@ def monthly_finance_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     start = F.lit(INCREMENTAL_START).cast("timestamp_ntz")
     totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial"))
     return totals.merge(payments.where(F.col("recorded_at") >= start), F.to_date("recorded_at"))
+
+
+def approx_unique_customers_by_city_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_unique_customers_by_city_plan(_db(spark, tables_dir))
+
+
+def days_to_connect_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.days_to_connect_quantiles(_db(spark, tables_dir))
+
+
+def duplicate_subscriber_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.duplicate_subscriber_groups(read_table(spark, tables_dir, "subscriber"))
+
+
+def resent_call_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.resent_calls(read_table(spark, tables_dir, "service_call"))
+
+
+def disconnection_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.disconnection_risk(_db(spark, tables_dir))
