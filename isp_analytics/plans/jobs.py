@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, writes
-from isp_analytics.plans import loading, replay, series_sessions
+from isp_analytics.plans import loading, nightly, replay, series_sessions
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
 from isp_analytics.streaming import calls as calls_stream
@@ -380,3 +380,8 @@ def resent_call_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disconnection_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.disconnection_risk(_db(spark, tables_dir))
+
+
+def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all twenty-one reports for the default reporting date; return their row counts."""
+    return nightly.refresh_reports(spark, _db(spark, tables_dir), storage.new_run_dir(spark, "nightly-reports"))

@@ -20,7 +20,8 @@ from isp_analytics.sources import storage
 from isp_analytics.sources.tables import SCHEMAS, ProviderTables
 from isp_analytics.streaming.sinks import BatchVersionedTable, upsert
 
-ALLOWED_DELAY = F.expr("INTERVAL 1 HOUR")
+#: A call more than this far behind the latest earlier call is late.
+ALLOWED_DELAY = "INTERVAL 1 HOUR"
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampNTZType()),
@@ -44,7 +45,7 @@ def call_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 def on_time_calls(calls: DataFrame, latest_before: F.Column | None = None) -> DataFrame:
     """Calls that are not late; ``latest_before`` is the latest ``called_at`` of earlier batches."""
     marked = running_max_before(calls, "call_id", "called_at", "_latest_before", latest_before)
-    late = F.col("called_at") < F.col("_latest_before") - ALLOWED_DELAY
+    late = F.col("called_at") < F.col("_latest_before") - F.expr(ALLOWED_DELAY)
     return marked.where(~F.coalesce(late, F.lit(False))).drop("_latest_before")
 
 
