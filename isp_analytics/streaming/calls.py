@@ -18,7 +18,7 @@ from isp_analytics.operators import writes
 from isp_analytics.operators.sequence import running_max_before
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import SCHEMAS, ProviderTables
-from isp_analytics.streaming.sinks import BatchVersionedTable, upsert
+from isp_analytics.streaming.sinks import BatchVersionedTable
 
 #: A call more than this far behind the latest earlier call is late.
 ALLOWED_DELAY = "INTERVAL 1 HOUR"
