@@ -9,7 +9,6 @@ skewed join partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -114,15 +113,6 @@ def equipment_double_booking(db: ProviderTables) -> DataFrame:
 RULE_LENGTH, RULE_NULL_KEY, RULE_DUPLICATE_KEY, RULE_ORPHAN = "length", "null_key", "duplicate_key", "orphan"
 
 
-@dataclass(frozen=True)
-class RowFlags:
-    """A table with per-row rule flags: ``_long`` (array of over-long column names) and ``_orphan``
-    (array of broken reference columns)."""
-
-    name: str
-    df: DataFrame
-
-
 def flag_rows(db: ProviderTables, name: str) -> DataFrame:
     """Table ``name`` with ``_long`` and ``_orphan``: the columns breaking a length limit or a reference."""
     df = db.table(name)
@@ -206,7 +196,9 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
     per_key = base.groupBy(key).agg(
         F.count(F.lit(1)).alias("_copies"), F.count_distinct(F.struct(*columns)).alias("_variants")
     )
-    flagged = flagged.join(per_key, flagged[key].eqNullSafe(per_key[key]), "left").drop(per_key[key])
+    # The flagged table feeds the clean rows and two kinds of quarantined rows;
+    # checkpointing it once keeps the reference joins from running three times.
+    flagged = flagged.join(per_key, flagged[key].eqNullSafe(per_key[key]), "left").drop(per_key[key]).checkpoint()
     null_key = F.col(key).isNull()
     differing = F.col("_variants") > 1
     identical_copies = (F.col("_variants") == 1) & (F.col("_copies") > 1)

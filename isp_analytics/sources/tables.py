@@ -132,8 +132,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``<path>/<name>.parquet`` under its declared schema."""
-    return conform(spark.read.parquet(os.path.join(path, f"{name}.parquet")), name)
+    """Read table ``name`` from ``<path>/<name>.parquet`` under its declared schema.
+
+    The schema is given to the reader, so no file footer is read to infer it
+    and a file whose columns do not fit the declared types fails the scan.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(path, f"{name}.parquet"))
 
 
 def load_tables(spark: SparkSession, path: str, with_calls: bool = True, with_series: bool = True) -> ProviderTables:
