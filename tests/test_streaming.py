@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -17,6 +18,7 @@ from isp_analytics.streaming import incremental
 from isp_analytics.streaming import payments as payments_stream
 
 PARTS = 6
+_clock = int(time.time())
 
 
 def _split(df, order_col: str, folder: str, parts: int = PARTS) -> list[str]:
@@ -36,7 +38,12 @@ def _arrive(paths: list[str], inbox: str) -> None:
     for path in paths:
         for name in sorted(os.listdir(path)):
             if name.endswith(".parquet"):
-                shutil.copy(os.path.join(path, name), os.path.join(inbox, f"{os.path.basename(path)}-{name}"))
+                target = os.path.join(inbox, f"{os.path.basename(path)}-{name}")
+                shutil.copy(os.path.join(path, name), target)
+                # A file stream takes files in modification order; space them a second apart.
+                global _clock
+                _clock += 1
+                os.utime(target, (_clock, _clock))
 
 
 @pytest.fixture()
