@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isp_analytics.functions.expressions import (
@@ -374,14 +374,17 @@ def repeat_connections(db: ProviderTables) -> DataFrame:
         )
         .where(F.col("total_connections") > 1)
     )
+    # The latest date per customer is a grouped maximum, combined map-side, then
+    # joined back; a window per customer would sort a very busy customer's rows in one task.
+    latest_date = (
+        db.application.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max("application_date").alias("application_date"))
+        .join(per_customer.select("customer_id"), "customer_id", "left_semi")
+    )
     latest = (
-        db.application.select(
-            "customer_id",
-            "plan_id",
-            "application_date",
-            F.max("application_date").over(Window.partitionBy("customer_id")).alias("latest"),
-        )
-        .where(F.col("application_date") == F.col("latest"))
+        db.application.select("customer_id", "plan_id", "application_date")
+        .join(latest_date, ["customer_id", "application_date"])
         .join(db.tariff_plan.select("plan_id", F.col("plan_name").alias("current_plan"), F.col("price").alias("current_price")), "plan_id")
     )
     return (
