@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, writes
+from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, trends, writes
 from isp_analytics.plans import loading, nightly, replay, series_sessions
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
@@ -385,3 +385,13 @@ def disconnection_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all twenty-one reports for the default reporting date; return their row counts."""
     return nightly.refresh_reports(spark, _db(spark, tables_dir), storage.new_run_dir(spark, "nightly-reports"))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct payments and amounts per month and normalised payment method."""
+    return trends.payment_method_mix(_db(spark, tables_dir))
+
+
+def connection_cohort_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections per start month and how many ended within 30, 90 and 180 days."""
+    return trends.connection_cohort_churn(_db(spark, tables_dir))
