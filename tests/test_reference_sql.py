@@ -34,3 +34,11 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     rows = [tuple(r) for r in getattr(jobs, name)(spark, odd_dir).collect()]
     expected = duck(odd_dir).execute(_sql(name)).fetchall()
     assert not diff(rows, expected)
+
+
+def test_nightly_refresh_counts_match_sql(spark, sf001):
+    from isp_analytics.plans import nightly
+
+    rows = [tuple(r) for r in jobs.nightly_report_refresh(spark, sf001).collect()]
+    assert len(rows) == 21
+    assert not diff(rows, duck(sf001).execute(nightly.reference_sql()).fetchall())
