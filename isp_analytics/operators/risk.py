@@ -70,7 +70,7 @@ def disconnection_risk(db: ProviderTables, seed: int = 7) -> DataFrame:
     score = examples.where(held_out(F.col("connection_id")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=5, seed=seed),
     ]).fit(train)
     return model.transform(score).select(
         "connection_id", vector_to_array("probability")[1].alias("score")
