@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,8 @@ def quarantine_tables(spark: SparkSession, db: ProviderTables, target_dir: str)
     outputs["quarantine"] = all_bad
     written = storage.publish(spark, target_dir, outputs)
     return quality.quarantine_summary(written["quarantine"])
+
+
+def quarantine_reference_sql() -> str:
+    """Plain SQL for the quarantine summary, stored beside this module."""
+    return resources.files(__package__).joinpath("key_violation_quarantine.sql").read_text(encoding="utf-8")

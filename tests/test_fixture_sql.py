@@ -64,3 +64,13 @@ def test_overdue_bounds_are_strict(spark, fixture_dir):
     # Customer 6 last paid exactly 30 days before (a 31-day-old payment does not count,
     # the last one does); customer 7 last paid 60 days before.
     assert overdue == {7}
+
+
+def test_quarantine_and_nightly_counts_on_fixture(spark, fixture_dir):
+    from isp_analytics.plans import loading, nightly
+
+    con = duck(fixture_dir)
+    rows = [tuple(r) for r in jobs.key_violation_quarantine(spark, fixture_dir).collect()]
+    assert not diff(rows, con.execute(loading.quarantine_reference_sql()).fetchall())
+    rows = [tuple(r) for r in jobs.nightly_report_refresh(spark, fixture_dir).collect()]
+    assert not diff(rows, con.execute(nightly.reference_sql()).fetchall())

@@ -42,3 +42,14 @@ def test_nightly_refresh_counts_match_sql(spark, sf001):
     rows = [tuple(r) for r in jobs.nightly_report_refresh(spark, sf001).collect()]
     assert len(rows) == 21
     assert not diff(rows, duck(sf001).execute(nightly.reference_sql()).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_summary_matches_sql(spark, sf001, odd_dir, scale):
+    from isp_analytics.plans import loading
+
+    folder = sf001 if scale == "sf0.01" else odd_dir
+    if not os.path.isdir(folder):
+        pytest.skip("no such tables")
+    rows = [tuple(r) for r in jobs.key_violation_quarantine(spark, folder).collect()]
+    assert not diff(rows, duck(folder).execute(loading.quarantine_reference_sql()).fetchall())
