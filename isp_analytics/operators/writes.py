@@ -94,8 +94,28 @@ def _requests(calls: DataFrame, call_type: str, *columns: str) -> DataFrame:
     )
 
 
-def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
-    """Apply every call of ``calls`` to the tables of ``db`` as if one by one in ``call_id`` order."""
+def _stage(df: DataFrame, needed: bool) -> DataFrame:
+    """Checkpoint a frame the batch reads several times, or stand in an empty one for an absent call type."""
+    return df.checkpoint() if needed else df.limit(0)
+
+
+def _number(df: DataFrame, needed: bool, **numbering) -> DataFrame:
+    """:func:`number_rows` and a checkpoint, or an empty frame with the same columns for an absent call type."""
+    if needed:
+        return number_rows(df, "call_id", **numbering).checkpoint()
+    extra = {numbering["out_col"]: F.lit(None).cast("bigint")}
+    if numbering.get("weight"):
+        extra[numbering["before_col"]] = F.lit(None).cast("bigint")
+    return df.limit(0).withColumns(extra)
+
+
+def apply_calls(db: ProviderTables, calls: DataFrame, types: tuple[str, ...] = CALL_TYPES) -> WriteResult:
+    """Apply every call of ``calls`` to the tables of ``db`` as if one by one in ``call_id`` order.
+
+    ``types`` names the call types the log may hold; steps for other types are
+    skipped (their calls, if any, still get outcome rows as unknown types).
+    """
+    has = {t: t in types for t in CALL_TYPES}
     # Applications created by the log: valid when the named customer and plan exist (or are NULL).
     create_app = _requests(calls, CREATE_APPLICATION, "customer_id", "plan_id", "employee_id")
     create_app = _exists_at_call(create_app, _known(db.subscriber, "customer_id"), "customer_id", "_customer_ok")
@@ -104,10 +124,11 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
         "failed",
         (F.col("customer_id").isNotNull() & ~F.col("_customer_ok")) | (F.col("plan_id").isNotNull() & ~F.col("_plan_ok")),
     )
-    create_app = create_app.checkpoint()
-    new_apps = number_rows(
-        create_app.where(~F.col("failed")), "call_id", out_col="new_id", start=_max_id(db.application, "application_id")
-    ).checkpoint()
+    create_app = _stage(create_app, has[CREATE_APPLICATION])
+    new_apps = _number(
+        create_app.where(~F.col("failed")), has[CREATE_APPLICATION],
+        out_col="new_id", start=_max_id(db.application, "application_id"),
+    )
     app_index = _known(db.application, "application_id").unionByName(
         new_apps.select(F.col("new_id").alias("id"), F.col("call_id").alias("created_by"))
     )
@@ -116,7 +137,7 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
     updates = _requests(calls, UPDATE_APPLICATION_STATUS, "application_id", "new_status_id")
     updates = _exists_at_call(updates, app_index, "application_id", "found")
     valid_status = F.col("new_status_id").isNull() | F.col("new_status_id").isin(*VALID_APPLICATION_STATUSES)
-    updates = updates.withColumn("failed", F.col("found") & ~valid_status).checkpoint()
+    updates = _stage(updates.withColumn("failed", F.col("found") & ~valid_status), has[UPDATE_APPLICATION_STATUS])
     last_status = (
         updates.where(F.col("found") & ~F.col("failed"))
         .groupBy("application_id")
@@ -132,29 +153,30 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
         elements.join(db.equipment.select("equipment_id").distinct(), "equipment_id", "left_anti")
         .select("call_id").distinct().withColumn("_missing_item", F.lit(True))
     )
-    create_conn = create_conn.join(missing_items, "call_id", "left").withColumn(
+    create_conn = _stage(create_conn.join(missing_items, "call_id", "left").withColumn(
         "failed",
         F.col("equipment_ids").isNull()
         | (F.col("application_id").isNotNull() & ~F.col("_app_ok"))
         | F.coalesce(F.col("_missing_item"), F.lit(False)),
-    ).checkpoint()
-    new_conns = number_rows(
+    ), has[CREATE_CONNECTION])
+    new_conns = _number(
         create_conn.where(~F.col("failed")).withColumn("_n_links", F.size("equipment_ids").cast("bigint")),
-        "call_id",
+        has[CREATE_CONNECTION],
         out_col="new_id",
         start=_max_id(db.service_connection, "connection_id"),
         weight="_n_links",
         before_col="_links_before",
         weight_start=_max_id(db.connection_equipment, "connection_equipment_id"),
-    ).checkpoint()
+    )
     conn_index = _known(db.service_connection, "connection_id").unionByName(
         new_conns.select(F.col("new_id").alias("id"), F.col("call_id").alias("created_by"))
     )
 
     # Disconnections: the last call per existing connection sets the end date.
     disconnects = _requests(calls, DISCONNECT_SERVICE, "connection_id")
-    disconnects = (
-        _exists_at_call(disconnects, conn_index, "connection_id", "found").withColumn("failed", F.lit(False)).checkpoint()
+    disconnects = _stage(
+        _exists_at_call(disconnects, conn_index, "connection_id", "found").withColumn("failed", F.lit(False)),
+        has[DISCONNECT_SERVICE],
     )
     last_disconnect = (
         disconnects.where(F.col("found"))
@@ -165,12 +187,12 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
 
     # Payments booked by the log.
     pays = _requests(calls, REGISTER_PAYMENT, "application_id", "amount", "payment_method")
-    pays = _exists_at_call(pays, app_index, "application_id", "_app_ok").withColumn(
+    pays = _stage(_exists_at_call(pays, app_index, "application_id", "_app_ok").withColumn(
         "failed", F.col("application_id").isNotNull() & ~F.col("_app_ok")
-    ).checkpoint()
-    new_pays = number_rows(
-        pays.where(~F.col("failed")), "call_id", out_col="new_id", start=_max_id(db.payment, "payment_id")
-    ).checkpoint()
+    ), has[REGISTER_PAYMENT])
+    new_pays = _number(
+        pays.where(~F.col("failed")), has[REGISTER_PAYMENT], out_col="new_id", start=_max_id(db.payment, "payment_id")
+    )
 
     # New and changed rows.
     new_application_rows = new_apps.select(
@@ -243,7 +265,7 @@ def apply_calls(db: ProviderTables, calls: DataFrame) -> WriteResult:
             )
         )
         .unionByName(
-            calls.where(~F.col("call_type").isin(*CALL_TYPES)).select(
+            calls.where(~F.col("call_type").isin(*types)).select(
                 "call_id", "call_type", F.lit(None).cast("bigint").alias("new_id"), null_found.alias("found"),
                 F.lit(True).alias("failed"),
             )
@@ -270,24 +292,24 @@ def _only(calls: DataFrame, call_type: str) -> DataFrame:
 
 def create_applications(db: ProviderTables, calls: DataFrame) -> WriteResult:
     """Apply only the logged ``create_application`` calls (see :func:`apply_calls`)."""
-    return apply_calls(db, _only(calls, CREATE_APPLICATION))
+    return apply_calls(db, _only(calls, CREATE_APPLICATION), (CREATE_APPLICATION,))
 
 
 def update_application_statuses(db: ProviderTables, calls: DataFrame) -> WriteResult:
     """Apply only the logged ``update_application_status`` calls."""
-    return apply_calls(db, _only(calls, UPDATE_APPLICATION_STATUS))
+    return apply_calls(db, _only(calls, UPDATE_APPLICATION_STATUS), (UPDATE_APPLICATION_STATUS,))
 
 
 def create_connections(db: ProviderTables, calls: DataFrame) -> WriteResult:
     """Apply only the logged ``create_connection`` calls."""
-    return apply_calls(db, _only(calls, CREATE_CONNECTION))
+    return apply_calls(db, _only(calls, CREATE_CONNECTION), (CREATE_CONNECTION,))
 
 
 def disconnect_services(db: ProviderTables, calls: DataFrame) -> WriteResult:
     """Apply only the logged ``disconnect_service`` calls; the reason is accepted and not stored."""
-    return apply_calls(db, _only(calls, DISCONNECT_SERVICE))
+    return apply_calls(db, _only(calls, DISCONNECT_SERVICE), (DISCONNECT_SERVICE,))
 
 
 def register_payments(db: ProviderTables, calls: DataFrame) -> WriteResult:
     """Apply only the logged ``register_payment`` calls."""
-    return apply_calls(db, _only(calls, REGISTER_PAYMENT))
+    return apply_calls(db, _only(calls, REGISTER_PAYMENT), (REGISTER_PAYMENT,))
