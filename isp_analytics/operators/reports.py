@@ -736,7 +736,9 @@ def city_distribution(db: ProviderTables) -> DataFrame:
         F.sum("revenue").alias("revenue"),
     )
     plans = (
-        apps.where(F.col("found_plan").isNotNull())
+        db.application.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "plan_id")
+        .join(db.tariff_plan.select(F.col("plan_id"), F.col("plan_id").alias("found_plan"), "plan_name"), "plan_id")
         .select("customer_id", "found_plan", "plan_name")
         .distinct()
         .join(db.subscriber.select("customer_id", "city"), "customer_id")
