@@ -149,10 +149,12 @@ def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, ch
     """Keep the monthly finance report current as payments stream in; return the stored report.
 
     Each batch is reduced to one row per (month, application, payment) with
-    the amount of all its copies, appended to ``<store>/reduced`` under the
-    batch id, and the months it touched are recomputed from every reduction so
-    far and upserted into ``<store>/report``.  Application and connection
-    tables are joined as given.  A replayed batch rewrites the same versions.
+    the amount of all its copies and stored under ``<store>/reduced``,
+    partitioned by month and then by batch id.  The months the batch touched
+    are recomputed from the reductions of those months only (partition pruning
+    skips every other month) and upserted into ``<store>/report``.  Application
+    and connection tables are joined as given.  A replayed batch overwrites
+    exactly its own partitions and rewrites the same report version.
     """
     spark = stream.sparkSession
     reduced_root = f"{store}/reduced"
@@ -165,12 +167,19 @@ def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, ch
             batch.where(F.col("application_id").isNotNull())
             .groupBy(F.trunc("payment_date", "month").alias("month"), "application_id", "payment_id")
             .agg(F.sum("amount").cast("decimal(30,2)").alias("amount"))
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        folder = f"{reduced_root}/batch={batch_id:012d}"
-        storage.publish(spark, folder, {"rows": reduction})
-        touched = storage.read_published(spark, folder, "rows").select("month").distinct()
-        history = _committed_reductions(spark, reduced_root, batch_id)
-        relevant = history.join(touched, history["month"].eqNullSafe(touched["month"]), "left_semi")
+        (
+            reduction.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch").parquet(reduced_root)
+        )
+        stored = spark.read.schema(REDUCED_FILE_SCHEMA).parquet(reduced_root)
+        # The months of one batch are calendar months: a short list, safe to bring to the driver.
+        months = [r.month for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+        in_touched = F.col("month").isin([m for m in months if m is not None])
+        if None in months:
+            in_touched = in_touched | F.col("month").isNull()
+        relevant = stored.where(in_touched & (F.col("batch") <= batch_id))
         per_app_month = relevant.groupBy("application_id", "month").agg(
             F.count_distinct("payment_id").alias("n_ids"), F.sum("amount").alias("amount")
         )
@@ -184,18 +193,14 @@ def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, ch
     return report.read()
 
 
-def _committed_reductions(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    """Every published batch reduction with batch id at most ``upto``."""
-    frames = [
-        storage.read_published(spark, f"{root}/{name}", "rows")
-        for name in storage.list_dirs(spark, root)
-        if name.startswith("batch=") and int(name.split("=")[1]) <= upto
-        and storage.is_published(spark, f"{root}/{name}")
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+#: Reduced payments as stored: the data columns, then the two partition columns.
+REDUCED_FILE_SCHEMA = T.StructType([
+    T.StructField("application_id", T.LongType()),
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(30, 2)),
+    T.StructField("month", T.DateType()),
+    T.StructField("batch", T.LongType()),
+])
 
 
 def _finance_schema(db: ProviderTables) -> T.StructType:
