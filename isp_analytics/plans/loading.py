@@ -9,6 +9,7 @@ otherwise, so downstream jobs never see a half-checked load.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from importlib import resources
 
@@ -66,8 +67,10 @@ def quarantine_tables(spark: SparkSession, db: ProviderTables, target_dir: str)
     """
     outputs = {}
     quarantined = []
-    for name in PROVIDER_TABLES:
-        clean, bad = quality.quarantine(db, name)
+    # Each table's split starts with its own checkpoint job; run a few side by side.
+    with ThreadPoolExecutor(max_workers=storage.CONCURRENT_WRITES) as pool:
+        splits = list(pool.map(lambda name: quality.quarantine(db, name), PROVIDER_TABLES))
+    for name, (clean, bad) in zip(PROVIDER_TABLES, splits):
         outputs[f"clean/{name}"] = clean
         quarantined.append(bad)
     all_bad = quarantined[0]

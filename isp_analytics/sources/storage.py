@@ -14,11 +14,15 @@ writes again.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_PUBLISHED"
 
+#: How many tables of one published folder are written at the same time.
+CONCURRENT_WRITES = 4
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables, from ``spark.checkpoint.dir``."""
@@ -72,8 +76,11 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> d
     rerunning a finished job changes nothing.
     """
     if not is_published(spark, folder):
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        # The tables are independent jobs; submitting a few at once keeps the
+        # cluster busy while small ones finish.  The marker waits for all of them.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            for done in [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}") for name, df in tables.items()]:
+                done.result()
         touch(spark, f"{folder}/{MARKER}")
     return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
 
