@@ -645,7 +645,7 @@ def plan_effectiveness(db: ProviderTables) -> DataFrame:
             F.coalesce("total_applications", F.lit(0)).alias("total_applications"),
             F.coalesce("approved_applications", F.lit(0)).alias("approved_applications"),
             F.coalesce("active_connections", F.lit(0)).alias("active_connections"),
-            ratio(F.col("revenue").cast("decimal(38,2)"), F.col("active_connections")).alias("revenue_per_connection"),
+            ratio(F.col("revenue"), F.col("active_connections")).alias("revenue_per_connection"),
             "cities",
         )
         .orderBy(F.desc("active_connections"))
