@@ -97,3 +97,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (rather than a folder)."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of every entry directly under ``path``; empty when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))

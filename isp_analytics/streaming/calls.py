@@ -96,29 +96,48 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def _fields(*cols: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in cols])
+
+
+#: The kinds of change a replayed batch records, with their columns.
+CHANGE_SCHEMAS = {
+    "new_applications": SCHEMAS["application"],
+    "new_connections": SCHEMAS["service_connection"],
+    "new_links": SCHEMAS["connection_equipment"],
+    "new_payments": SCHEMAS["payment"],
+    "status_changes": _fields(("call_id", T.LongType()), ("application_id", T.LongType()), ("new_status_id", T.IntegerType())),
+    "disconnections": _fields(("call_id", T.LongType()), ("connection_id", T.LongType()), ("call_date", T.DateType())),
+    "outcomes": _fields(("call_id", T.LongType()), ("call_type", T.StringType()), ("new_id", T.LongType()),
+                        ("found", T.BooleanType()), ("failed", T.BooleanType())),
+}
+
+
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name) for name in storage.list_files(spark, f"{root}/_commits") if name.isdigit())
+
+
 def replay_stream(stream: DataFrame, db: ProviderTables, store: str, checkpoint: str) -> dict[str, DataFrame]:
     """Apply the call stream batch by batch; return the final tables and the outcome rows.
 
     A batch is applied to the tables as left by the batches before it, with
-    :func:`isp_analytics.operators.writes.apply_calls`.  Its created rows,
-    status changes, disconnections and outcomes are published together under
-    the batch id, and a batch already published is skipped, so a restarted job
+    :func:`isp_analytics.operators.writes.apply_calls`.  Each kind of change
+    (created rows, status changes, disconnections, outcomes) is one dataset
+    partitioned by batch id; a batch writes its partitions with dynamic
+    overwrite and then a commit marker.  A committed batch is skipped and a
+    replayed one overwrites exactly its own partitions, so a restarted job
     resumes after the last committed batch and never applies a call twice.
     Only each batch's changes are written; the full tables are assembled from
-    the originals and all committed changes.
+    the originals and all committed changes, read with one scan per kind.
     """
     spark = stream.sparkSession
     changes = f"{store}/changes"
 
-    def state() -> ProviderTables:
-        return current_tables(spark, db, changes)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{changes}/batch={batch_id:012d}"
-        if storage.is_published(spark, folder):
+        if batch_id in _committed(spark, changes):
             return
-        result = writes.apply_calls(state(), batch)
-        storage.publish(spark, folder, {
+        result = writes.apply_calls(current_tables(spark, db, changes, batch_id - 1), batch)
+        frames = {
             "new_applications": result.new_applications,
             "new_connections": result.new_connections.select(
                 "connection_id", "application_id", "connection_date",
@@ -129,42 +148,48 @@ def replay_stream(stream: DataFrame, db: ProviderTables, store: str, checkpoint:
             "status_changes": result.status_changes,
             "disconnections": result.disconnections,
             "outcomes": result.outcomes,
-        })
+        }
+        for kind, df in frames.items():
+            typed = df.select([F.col(f.name).cast(f.dataType) for f in CHANGE_SCHEMAS[kind].fields])
+            (
+                typed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch").parquet(f"{changes}/{kind}")
+            )
+        storage.touch(spark, f"{changes}/_commits/{batch_id:012d}")
 
     query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    final = current_tables(spark, db, changes)
-    outcomes = _union_changes(spark, changes, "outcomes")
+    committed = _committed(spark, changes)
+    upto = committed[-1] if committed else -1
+    final = current_tables(spark, db, changes, upto)
     return {
         "application": final.application,
         "service_connection": final.service_connection,
         "connection_equipment": final.connection_equipment,
         "payment": final.payment,
-        "outcomes": outcomes if outcomes is not None else spark.createDataFrame([], writes.OUTCOME_SCHEMA),
+        "outcomes": _changes(spark, changes, "outcomes", upto),
     }
 
 
-def _union_changes(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    frames = [
-        storage.read_published(spark, f"{root}/{folder}", name)
-        for folder in storage.list_dirs(spark, root)
-        if folder.startswith("batch=") and storage.is_published(spark, f"{root}/{folder}")
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def current_tables(spark: SparkSession, db: ProviderTables, root: str) -> ProviderTables:
-    """The provider tables with every committed batch of changes under ``root`` applied."""
-    new_apps = _union_changes(spark, root, "new_applications")
-    if new_apps is None:
+def _changes(spark: SparkSession, root: str, kind: str, upto: int) -> DataFrame:
+    """The changes of one kind recorded by batches up to ``upto`` (empty if none)."""
+    schema = CHANGE_SCHEMAS[kind]
+    path = f"{root}/{kind}"
+    if upto < 0 or not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(path)
+    return stored.where(F.col("batch") <= upto).drop("batch")
+
+
+def current_tables(spark: SparkSession, db: ProviderTables, root: str, upto: int) -> ProviderTables:
+    """The provider tables with the changes of batches up to ``upto`` under ``root`` applied."""
+    if upto < 0:
         return db
-    apps = db.application.select(*SCHEMAS["application"].fieldNames()).unionByName(new_apps)
-    status = _union_changes(spark, root, "status_changes").groupBy("application_id").agg(
+    apps = db.application.select(*SCHEMAS["application"].fieldNames()).unionByName(
+        _changes(spark, root, "new_applications", upto)
+    )
+    status = _changes(spark, root, "status_changes", upto).groupBy("application_id").agg(
         F.max(F.struct("call_id", "new_status_id")).alias("_last")
     )
     apps = apps.join(status, "application_id", "left").withColumn(
@@ -172,9 +197,9 @@ def current_tables(spark: SparkSession, db: ProviderTables, root: str) -> Provid
         F.when(F.col("_last").isNotNull(), F.col("_last.new_status_id")).otherwise(F.col("application_status_id")).cast("int"),
     ).select(*SCHEMAS["application"].fieldNames())
     conns = db.service_connection.select(*SCHEMAS["service_connection"].fieldNames()).unionByName(
-        _union_changes(spark, root, "new_connections")
+        _changes(spark, root, "new_connections", upto)
     )
-    ends = _union_changes(spark, root, "disconnections").groupBy("connection_id").agg(
+    ends = _changes(spark, root, "disconnections", upto).groupBy("connection_id").agg(
         F.max(F.struct("call_id", "call_date")).alias("_last")
     )
     conns = conns.join(ends, "connection_id", "left").withColumns({
@@ -182,7 +207,7 @@ def current_tables(spark: SparkSession, db: ProviderTables, root: str) -> Provid
         "connection_status_id": F.when(F.col("_last").isNotNull(), F.lit(2)).otherwise(F.col("connection_status_id")).cast("int"),
     }).select(*SCHEMAS["service_connection"].fieldNames())
     links = db.connection_equipment.select(*SCHEMAS["connection_equipment"].fieldNames()).unionByName(
-        _union_changes(spark, root, "new_links")
+        _changes(spark, root, "new_links", upto)
     )
-    pays = db.payment.select(*SCHEMAS["payment"].fieldNames()).unionByName(_union_changes(spark, root, "new_payments"))
+    pays = db.payment.select(*SCHEMAS["payment"].fieldNames()).unionByName(_changes(spark, root, "new_payments", upto))
     return db.with_tables(application=apps, service_connection=conns, connection_equipment=links, payment=pays)
