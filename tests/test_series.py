@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,19 @@ def test_numbering_does_not_depend_on_partitioning(spark, samples):
     a = series.series_ordered(samples.repartition(1)).collect()
     b = series.series_ordered(samples.repartition(7)).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_csv_lines_stay_in_file_order_when_files_are_split(spark, sf001, scratch):
+    samples = series.series_ordered(read_table(spark, sf001, "sine_sample")).select("x", "y")
+    path = f"{scratch}/one_file"
+    csv.csv_export(samples.coalesce(1), path)
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        splits = csv.csv_scan(spark, path).rdd.getNumPartitions()
+        xs = [r.x for r in csv.csv_lines(spark, path).orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert xs == sorted(xs) and len(xs) == samples.count()
+    assert len(parts) == 1 and splits > 1  # the one file was read in several splits
