@@ -143,3 +143,12 @@ def test_csv_lines_stay_in_file_order_when_files_are_split(spark, sf001, scratch
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert xs == sorted(xs) and len(xs) == samples.count()
     assert len(parts) == 1 and splits > 1  # the one file was read in several splits
+
+
+def test_plot_bins_cover_every_row_and_top_k_handles_short_tables(spark, samples):
+    bins = series.series_plot_bins(samples, 0.5).collect()
+    assert sum(r.n for r in bins) == samples.count()
+    assert all(r.y_min is None or r.y_min <= r.y_max for r in bins)
+    top = series.series_top_k(samples, 100).collect()
+    assert [r.position for r in top] == list(range(1, samples.count() + 1))
+    assert [r.x for r in top] == sorted(_pairs(samples))
