@@ -16,6 +16,7 @@ from isp_analytics.sources.tables import load_tables, read_table
 from isp_analytics.streaming import calls as calls_stream
 from isp_analytics.streaming import incremental
 from isp_analytics.streaming import payments as payments_stream
+from isp_analytics.streaming.sinks import BatchVersionedTable
 
 PARTS = 6
 _clock = int(time.time())
@@ -132,3 +133,14 @@ def test_incremental_totals_equal_full_computation_and_ignore_reruns(spark, sf00
     final = totals.merge(later, F.to_date("recorded_at"))
     expected = incremental.monthly_totals(payments)
     assert normalise(tuple(r) for r in final.collect()) == normalise(tuple(r) for r in expected.collect())
+
+
+def test_late_side_output_lists_the_late_payments(spark, staged_payments):
+    payments, parts, run = staged_payments
+    inbox = os.path.join(run, "inbox")
+    _arrive(parts, inbox)
+    payments_stream.daily_revenue_stream(payments_stream.payment_stream(spark, inbox, 2), f"{run}/store", f"{run}/ck")
+    schema = payments_stream.late_payments(payments).schema
+    side = BatchVersionedTable(spark, f"{run}/store/late", schema).read().dropDuplicates(["payment_id"])
+    expected = payments_stream.late_arrivals(payments)
+    assert normalise(tuple(r) for r in side.collect()) == normalise(tuple(r) for r in expected.collect())
