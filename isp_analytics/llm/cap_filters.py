@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from isp_analytics.llm.common import saved
 from isp_analytics.llm.components import connected_components
-from isp_analytics.llm.linking import shared_keys
+from isp_analytics.llm.linking import shared_keys, smallest_linked
 from isp_analytics.llm.vectors import matrix, unit_rows, usable_vectors
 
 #: Caps that hold each vector.
@@ -102,13 +102,7 @@ def _compared(similarity: float):
         holds[np.repeat(np.arange(len(rows)), [len(bins) for bins in earlier]), column] = 1
         counted = linked & (holds @ holds.T == 0)
         items = rows["item"].to_numpy()
-        # Every item takes the smallest one that links lead to.
-        root = items
-        while len(items):
-            lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (lower == root).all():
-                break
-            root = lower
+        root = smallest_linked(linked, items)
         return pd.DataFrame({"item": items, "links": counted @ rows["copies"].to_numpy(), "root": root})
 
     return run

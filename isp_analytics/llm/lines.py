@@ -110,6 +110,19 @@ def _similar(content: bytes, others: list[bytes]) -> list[bool]:
     return [within_edits(*_trimmed(line, other.decode("utf-8")), MAX_EDITS) for other in others]
 
 
+def _links_among(contents: list[bytes]) -> np.ndarray:
+    lines = [content.decode("utf-8") for content in contents]
+    # An edit changes the counts of two characters at most, which rules out nearly all pairs.
+    counts = np.zeros((len(lines), 64), np.int32)
+    for n, line in enumerate(lines):
+        counts[n] = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64)
+    linked = np.zeros((len(lines), len(lines)), bool)
+    for n, line in enumerate(lines):
+        for m in np.flatnonzero(np.abs(counts[:n] - counts[n]).sum(axis=1) <= 2 * MAX_EDITS):
+            linked[n, m] = linked[m, n] = within_edits(*_trimmed(line, lines[m]), MAX_EDITS)
+    return linked
+
+
 def text_lines(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each line that counts, without white space around it."""
     at = 0
@@ -180,7 +193,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     texts = source.join(saved(wanted, "lines"), here).select("text", "lines")
     contents = saved(texts.mapInPandas(_contents, "item long, content binary"), "lines", WIDE_ROWS)
-    parts = linked_groups(postings, contents, _similar)
+    parts = linked_groups(postings, contents, _similar, _links_among)
 
     grouped = lines.join(parts, F.col("digest") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "version", "start", "stop", F.coalesce("component", "digest").alias("part"))

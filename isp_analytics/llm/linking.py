@@ -1,17 +1,18 @@
 """Groups of similar items, from keys that similar items share.
 
 An item is filed under several keys such that two similar items have a key in
-common.  Comparing all pairs of a key would grow with the square of its list, so one
+common.  Comparing all pairs of a key would make rows with the square of its list, so one
 item of each key is compared with all others first.  A group of near copies becomes
-one component that way.  Only keys that still hold several components go on to another
-round with more such leaders, until every pair that shares a key is either connected
-or compared.  No link between components is lost, and no list is held in memory.
+one component that way.  Only keys that still hold several components are compared in full: short
+lists pair by pair, long ones in blocks that are compared as a whole inside a task and give back no
+more links than it takes to connect them.  No link between components is lost, and no list is held in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from isp_analytics.llm.common import WIDE_ROWS, saved
 from isp_analytics.llm.components import connected_components
 
-#: The first round compares one item of each key with the others; each later round this many times more.
-MORE_LEADERS = 8
+#: Lists up to this length are compared pair by pair.
+SHORT_LIST = 12
+
+#: Items of a longer list that are compared at once, with themselves or with as many others.
+BLOCK_ITEMS = 256
 
 _POSTING = ["key", "size", "item"]
 
@@ -87,23 +91,44 @@ def _compared(similar: Callable[[bytes, list[bytes]], list[bool]]):
     return run
 
 
+def smallest_linked(linked: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The smallest item that links of the square matrix ``linked`` lead to from each of ``items``."""
+    root = items
+    while len(items):
+        lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (lower == root).all():
+            break
+        root = lower
+    return root
+
+
+def _compared_block(links_among: Callable[[list[bytes]], np.ndarray]):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        items = rows["item"].to_numpy()
+        root = smallest_linked(links_among(list(rows["content"])), items)
+        return pd.DataFrame({"leader": root, "member": items})[root != items]
+
+    return run
+
+
 def linked_groups(
     postings: DataFrame,
     contents: DataFrame,
     similar: Callable[[bytes, list[bytes]], list[bool]],
+    links_among: Callable[[list[bytes]], np.ndarray],
     size_ratio: float = 0.0,
 ) -> DataFrame:
     """``node, component`` for each item that is linked with another one.
 
     ``postings`` are those of ``shared_keys``; ``contents`` has the ``content`` (binary) of every
-    ``item`` in them.  ``similar(content, others)`` decides which of the others are linked.
-    Items whose smaller ``size`` is less than ``size_ratio`` times the larger are known not to be.
+    ``item`` in them.  ``similar(content, others)`` decides which of the others are linked, and
+    ``links_among(contents)`` does so for all pairs, as a square matrix.
+    Items whose smaller ``size`` is less than ``size_ratio`` times the larger are known not to be linked.
     """
-    links, parts, skip, leaders = None, None, 0, 1
-    open_keys = postings.withColumn("part", F.col("item"))
-    while True:
+
+    def links(rows: DataFrame, skip: int, leaders: int) -> DataFrame:
         pairs = (
-            open_keys.repartition("key")
+            rows.repartition("key")
             .sortWithinPartitions(*_POSTING)
             .mapInPandas(_paired(skip, leaders, size_ratio), "leader long, member long")
             .distinct()
@@ -111,18 +136,23 @@ def linked_groups(
         members = pairs.join(contents.withColumnRenamed("item", "member"), "member")
         heads = contents.select(F.col("item").alias("leader"), F.col("content").alias("leader_content"))
         found = members.join(heads, "leader").mapInPandas(_compared(similar), "leader long, member long")
-        found = saved(found, "linking", WIDE_ROWS)
-        links = found if links is None else links.union(found)
-        parts = saved(connected_components(links, "leader", "member"), "linking")
-        skip, leaders = skip + leaders, leaders * MORE_LEADERS
-        labelled = postings.join(parts, F.col("item") == F.col("node"), "left").select(
-            *_POSTING, F.coalesce("component", "item").alias("part")
-        )
-        several = (
-            labelled.groupBy("key")
-            .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("items"))
-            .where((F.col("low") != F.col("high")) & (F.col("items") > skip + 1))
-        )
-        open_keys = saved(labelled.join(several.select("key"), "key", "left_semi"), "linking")
-        if open_keys.isEmpty():
-            return parts
+        return saved(found, "linking", WIDE_ROWS)
+
+    first = links(postings.withColumn("part", F.col("item")), 0, 1)
+    parts = saved(connected_components(first, "leader", "member"), "linking")
+    labelled = postings.join(parts, F.col("item") == F.col("node"), "left").select(
+        *_POSTING, F.coalesce("component", "item").alias("part")
+    )
+    labelled = saved(labelled, "linking")
+    several = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("items"))
+    several = saved(several.where("low != high and items > 2").select("key", "items"), "linking")
+    open_keys = saved(labelled.join(several, "key"), "linking")
+    short = links(open_keys.where(F.col("items") <= SHORT_LIST), 1, SHORT_LIST)
+
+    long = open_keys.where(F.col("items") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("items") / BLOCK_ITEMS).cast("int"))
+    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
+    dealt = long.select("key", "item", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("key", "item", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    blocks = dealt.join(contents, "item").groupBy("key", "low", "high")
+    inside = saved(blocks.applyInPandas(_compared_block(links_among), "leader long, member long"), "linking")
+    return saved(connected_components(first.union(short).union(inside), "leader", "member"), "linking")

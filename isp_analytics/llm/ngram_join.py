@@ -28,6 +28,9 @@ from isp_analytics.llm.shingles import WordHashes, mixed, shingle_set
 #: Prefix trees, and n-grams on the path under which a set is filed in each.
 TREES, DEPTH = 32, 4
 
+#: N-grams that are counted at once when all sets of a block are compared.
+COUNTED_AT_ONCE = 8_192
+
 _ORDERS = mixed(np.arange(1, TREES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -112,6 +115,29 @@ def _similar(percent: int):
     return run
 
 
+def _links_among(percent: int):
+    """Links between any two of the sets, from the number of n-grams they have in common."""
+
+    def run(contents: list[bytes]) -> np.ndarray:
+        sets = [np.frombuffer(content, np.uint64) for content in contents]
+        sizes = np.array([len(ngrams) for ngrams in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = uses[column] > 1
+        owners, column = owners[shared], np.unique(column[shared], return_inverse=True)[1]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, COUNTED_AT_ONCE):
+            here = (column >= start) & (column < start + COUNTED_AT_ONCE)
+            holds = np.zeros((len(sets), COUNTED_AT_ONCE), np.float32)
+            holds[owners[here], column[here] - start] = 1
+            common += holds @ holds.T
+        linked = common * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
+        np.fill_diagonal(linked, False)
+        return linked
+
+    return run
+
+
 def similar_document_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``, others ignored).
 
@@ -136,7 +162,8 @@ def similar_document_groups(docs: DataFrame, width: int = 5, similarity: float =
     chosen = met.join(filed, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("chosen"))
     texts = source.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen"))).select("set_key", "text")
     sets = saved(texts.mapInPandas(_sets(width), "item long, content binary"), "ngram-join", WIDE_ROWS)
-    parts = linked_groups(postings, sets, _similar(round(similarity * 100)), similarity)
+    percent = round(similarity * 100)
+    parts = linked_groups(postings, sets, _similar(percent), _links_among(percent), similarity)
 
     grouped = filed.join(parts, F.col("set_key") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("part")
