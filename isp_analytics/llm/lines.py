@@ -186,7 +186,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     compared = postings.select(F.col("item").alias("digest")).distinct()
     place = F.struct("doc_id", "version", "start", "stop")
-    chosen = lines.join(compared, "digest").groupBy("digest").agg(F.min(place).alias("at"))
+    chosen = lines.groupBy("digest").agg(F.min(place).alias("at")).join(compared, "digest")
     wanted = chosen.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version")).agg(
         F.collect_list(F.struct("digest", "at.start", "at.stop")).alias("lines")
     )

@@ -159,7 +159,7 @@ def similar_document_groups(docs: DataFrame, width: int = 5, similarity: float =
         )
     )
     met = postings.select(F.col("item").alias("set_key")).distinct()
-    chosen = met.join(filed, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("chosen"))
+    chosen = filed.groupBy("set_key").agg(F.min("doc_id").alias("chosen")).join(met, "set_key")
     texts = source.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen"))).select("set_key", "text")
     sets = saved(texts.mapInPandas(_sets(width), "item long, content binary"), "ngram-join", WIDE_ROWS)
     percent = round(similarity * 100)
