@@ -81,7 +81,8 @@ def _filed(width: int):
                 ngrams = shingle_set(text, width, known)
                 key = xxhash.xxh3_64_intdigest(ngrams.tobytes()) - 2**63 if len(ngrams) else None
                 rows.append((doc_id, len(ngrams), key, tree_paths(ngrams) if len(ngrams) else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "paths"])
+            # As objects: next to a null, pandas would round the keys.
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "paths"], dtype="object")
             yield out.astype({"doc_id": "Int64", "set_key": "Int64"})
 
     return run
