@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from importlib import resources
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -45,7 +44,3 @@ def refresh_reports(
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
-
-def reference_sql() -> str:
-    """Plain SQL for the row counts of every report, stored beside this module."""
-    return resources.files(__package__).joinpath("nightly_report_refresh.sql").read_text(encoding="utf-8")

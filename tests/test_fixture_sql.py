@@ -66,11 +66,9 @@ def test_overdue_bounds_are_strict(spark, fixture_dir):
     assert overdue == {7}
 
 
-def test_quarantine_and_nightly_counts_on_fixture(spark, fixture_dir):
-    from isp_analytics.plans import loading, nightly
+def test_quarantine_counts_on_fixture(spark, fixture_dir):
+    from isp_analytics.plans import loading
 
     con = duck(fixture_dir)
     rows = [tuple(r) for r in jobs.key_violation_quarantine(spark, fixture_dir).collect()]
     assert not diff(rows, con.execute(loading.quarantine_reference_sql()).fetchall())
-    rows = [tuple(r) for r in jobs.nightly_report_refresh(spark, fixture_dir).collect()]
-    assert not diff(rows, con.execute(nightly.reference_sql()).fetchall())

@@ -1,10 +1,9 @@
-"""Hand-derived results on a small seed of fifteen applications.
+"""Every report on four applications, with results worked out by hand.
 
-The seed is made up for the test: fifteen customers, each with one
-application and a city of their own; approved applications have one active
-connection with equipment and (but for one) an earlier disconnected
-connection; every employee has a phone and an email.  The expected values
-were worked out by hand from the report definitions, with ``as_of`` 2023-12-05.
+The people, plans and dates are made up for the test.  Ann has two approved applications: the first
+has an active connection with two items and two payments, the second a connection that
+ended, with one item and one payment.  Bo's application was rejected, Cy's is new.  Staff are matched to applications by
+customer id, so Dee (1) has Ann's applications and Eli (2) has Bo's.
 """
 
 from __future__ import annotations
@@ -18,209 +17,103 @@ from fixture import write_fixture
 from isp_analytics.operators import lookups, reports
 from isp_analytics.sources.tables import load_tables
 
-AS_OF = dt.date(2023, 12, 5)
-PRICES = [500, 800, 1200, 400, 1500, 300, 1000, 900, 600, 450, 1800, 2000, 700, 650, 100]
-SPEEDS = [50, 100, 200, 30, 300, 20, 150, 120, 100, 40, 400, 500, 80, 70, 10]
-POSITIONS = [1, 2, 3, 4, 5, 2, 1, 4, 3, 5, 1, 4, 2, 3, 5]
-
-# application: plan, date, status, active connection (id, start, items), ended connection (id, start, end),
-# payment dates, amount of each payment
-SEED = {
-    1: (2, "10-26", 3, (1, "10-27", [1, 4]), (9, "11-03", "11-05"), ["10-27", "11-01"], 800),
-    2: (1, "10-27", 2, None, None, [], 0),
-    3: (3, "10-28", 3, (2, "10-29", [2, 5]), (10, "11-05", "11-06"), ["10-29", "11-02"], 1200),
-    4: (1, "10-28", 4, None, None, [], 0),
-    5: (2, "10-29", 3, (3, "10-30", [3, 4]), (11, "11-05", "11-07"), ["10-30", "11-03"], 800),
-    6: (4, "10-29", 3, (4, "10-30", [1, 4]), (12, "11-07", "11-08"), ["10-30", "11-04"], 400),
-    7: (2, "10-30", 2, None, None, [], 0),
-    8: (5, "10-30", 3, (5, "10-31", [2, 5]), (13, "11-08", "11-09"), ["10-31", "11-05"], 1500),
-    9: (1, "10-31", 4, None, None, [], 0),
-    10: (3, "10-31", 3, (6, "11-01", [3, 4]), (14, "11-09", "11-10"), ["11-01", "11-06"], 1200),
-    11: (7, "11-01", 2, None, None, [], 0),
-    12: (8, "11-01", 3, (7, "11-02", [1, 4]), (15, "11-10", "11-11"), ["11-02", "11-07"], 900),
-    13: (4, "11-02", 4, None, None, [], 0),
-    14: (9, "11-02", 3, (8, "11-03", [2]), None, ["11-03"], 600),
-    15: (6, "11-03", 2, None, None, [], 0),
-}
+AS_OF = dt.date(2023, 4, 10)
+DATED = ("overdue_customers", "payment_aging")
 
 
-def day(text: str) -> dt.date:
-    month, dom = map(int, text.split("-"))
+def day(month: int, dom: int) -> dt.date:
     return dt.date(2023, month, dom)
 
 
-def seed_tables() -> dict:
-    subscribers = [
-        (i, f"Name{i}", f"Family{i}", f"c{i}@example.test", f"+7 900 000 {i:04d}", None, None, None, None,
-         f"City{i:02d}", None, f"Name{i} Family{i}")
-        for i in range(1, 16)
-    ]
-    plans = [(i, f"Plan {i:02d}", D(PRICES[i - 1]).quantize(D("0.01")), SPEEDS[i - 1], None) for i in range(1, 16)]
-    positions = [(i, f"Position {i}") for i in range(1, 6)]
-    employees = [(i, f"Staff{i}", f"Member{i}", POSITIONS[i - 1], f"e{i}@example.test", f"+7 901 000 {i:04d}")
-                 for i in range(1, 16)]
-    equipment = [(i, f"Item {i:02d}", f"SN{i}", f"M{i}", None, "Store") for i in range(1, 16)]
-    apps, conns, links, pays = [], [], [], []
-    for app, (plan, date, status, active, ended, pay_days, amount) in SEED.items():
-        apps.append((app, app, plan, day(date), status, None))
-        if active:
-            cid, start, items = active
-            conns.append((cid, app, day(start), None, 1))
-            for item in items:
-                links.append((len(links) + 1, cid, item))
-        if ended:
-            cid, start, end = ended
-            conns.append((cid, app, day(start), day(end), 2))
-        for pay_day in pay_days:
-            pays.append((len(pays) + 1, app, day(pay_day), D(amount).quantize(D("0.01")), "card",
-                         dt.datetime.combine(day(pay_day), dt.time(12))))
-    return {
-        "subscriber": subscribers, "tariff_plan": plans, "job_position": positions, "employee": employees,
-        "equipment": equipment, "application": apps, "service_connection": conns, "payment": pays,
-        "connection_equipment": links,
-    }
+def person(number: int, first: str, city: str) -> tuple:
+    return (number, first, "Vale", f"{first.lower()}@mail.test", f"+7 999 {number}", None, None, None, None, city, None, f"{first} Vale")
+
+
+TABLES = {
+    "subscriber": [person(1, "Ann", "Azure Bay"), person(2, "Bo", "Azure Bay"), person(3, "Cy", "Lowfield")],
+    "tariff_plan": [(1, "Coast", D("300.00"), 40, None), (2, "Hill", D("750.00"), 90, None)],
+    "job_position": [(1, "Installer"), (2, "Clerk")],
+    "employee": [(1, "Dee", "Moor", 1, "dee@mail.test", "+7 998 1"), (2, "Eli", "Moor", 2, None, "+7 998 2")],
+    "equipment": [(1, "Router", "R-1", "X", None, "Depot"), (2, "Modem", "M-1", "Y", None, "Depot"), (3, "Switch", "S-1", "Z", None, "Depot")],
+    "application": [
+        (1, 1, 1, day(2, 3), 3, None), (2, 2, 2, day(2, 10), 4, None), (3, 1, 2, day(3, 1), 3, None), (4, 3, 1, day(3, 5), 1, None)
+    ],
+    "service_connection": [(1, 1, day(2, 6), None, 1), (2, 3, day(3, 4), day(3, 20), 2)],
+    "connection_equipment": [(1, 1, 1), (2, 1, 2), (3, 2, 2)],
+    "payment": [
+        (1, 1, day(2, 6), D("300.00"), "card", dt.datetime(2023, 2, 6, 9)),
+        (2, 1, day(3, 6), D("300.00"), "card", dt.datetime(2023, 3, 6, 9)),
+        (3, 3, day(3, 4), D("750.00"), "cash", dt.datetime(2023, 3, 4, 9)),
+    ],
+}
+
+#: Rows of each report; numbers and dates as text, columns in the report's order.
+EXPECTED = {
+    "plan_active_revenue": ["1|Coast|1|300.00|40|300.00"],
+    "recent_customer_payments": ["1|Ann Vale|Hill|1|750.00|750.00", "1|Ann Vale|Coast|2|600.00|300.00"],
+    # Her last payment, for any application, was on 6 March: 25 days of March and 10 of April.
+    "overdue_customers": ["1|Ann Vale|+7 999 1|ann@mail.test|Coast|300.00|2023-03-06|35"],
+    "employee_performance": ["1|Dee Moor|Installer|2|2|1|100.00", "2|Eli Moor|Clerk|1|0|0|0.00"],
+    "plan_popularity_by_city": ["Azure Bay|Hill|2|2|750.00|90", "Azure Bay|Coast|1|1|300.00|40", "Lowfield|Coast|1|1|300.00|40"],
+    "equipment_usage": ["2|Modem|Y|2|2|Depot|Активно, Отключено", "1|Router|X|1|1|Depot|Активно", "3|Switch|Z|0|0|Depot|None"],
+    "monthly_conversion": ["2023-03-01|March     2023|2|1|0|0|50.00|0.00", "2023-02-01|February  2023|2|1|1|1|50.00|50.00"],
+    "time_to_connect": ["1|Coast|1|3.00|3|3", "2|Hill|1|3.00|3|3"],
+    "rejections_by_city_plan": ["Azure Bay|Hill|750.00|90|1|100.00|1|10.02.2023|10.02.2023"],
+    "repeat_connections": ["1|Ann Vale|2|1|2023-03-04|Hill|750.00"],
+    # Dee counts once for each application.
+    "position_workload": ["1|Installer|2|2|1.00|1|100.00", "2|Clerk|1|1|1.00|0|0.00"],
+    "employee_ranking": ["1|Dee Moor|Installer|2|2|100.00|3.00|1", "2|Eli Moor|Clerk|1|0|0.00|None|0"],
+    "employee_monthly_trend": [
+        "2023-03-01|March     2023|1|Dee Moor|Installer|1|1|100.00|0",
+        "2023-02-01|February  2023|1|Dee Moor|Installer|1|1|100.00|1",
+        "2023-02-01|February  2023|2|Eli Moor|Clerk|1|0|0.00|0",
+    ],
+    "employee_equipment": ["1|Dee Moor|Installer|2|Modem, Router|2|1.00"],
+    # Dee has no rejections and Eli has one, so there are two bases.
+    "employee_rejections": ["2|0|Eli Moor|Clerk|1|100.00|None|Hill", "2|1|Eli Moor|Clerk|1|100.00|100.00|Hill"],
+    "monthly_finance": ["2023-03-01|March     2023|2|1050.00|525.00|1|1|1050.00", "2023-02-01|February  2023|1|300.00|300.00|1|1|300.00"],
+    "plan_effectiveness": ["1|Coast|300.00|40|2|1|1|600.00|Azure Bay, Lowfield", "2|Hill|750.00|90|2|1|0|None|Azure Bay"],
+    # Two items times two payments of 300, and one item times 750.
+    "quarterly_connections": ["2023-01-01|2023-Q1|2|1|1|2|1950.00|1950.00"],
+    # Ann's first application has two payments and so counts twice: (300 + 300 + 750 + 750) / 4.
+    "city_distribution": ["Azure Bay|2|1|525.00|65.00|2|1350.00|Coast, Hill", "Lowfield|1|0|300.00|40.00|1|None|Coast"],
+    "equipment_summary": [
+        "2|Modem|Y|Depot|2|1|1|06.02.2023|04.03.2023|В использовании",
+        "1|Router|X|Depot|1|1|0|06.02.2023|06.02.2023|В использовании",
+        "3|Switch|Z|Depot|0|0|0|None|None|Не использовалось",
+    ],
+    "payment_aging": ["1|Ann Vale|+7 999 1|ann@mail.test|Coast|300.00|06.03.2023|35|2|600.00|Высокая"],
+}
 
 
 @pytest.fixture(scope="module")
 def db(spark, tmp_path_factory):
-    folder = write_fixture(spark, str(tmp_path_factory.mktemp("golden")), seed_tables())
-    return load_tables(spark, folder)
-
-
-def test_plan_active_revenue(db):
-    rows = {r.plan_id: r for r in reports.plan_active_revenue(db).collect()}
-    assert len(rows) == 6
-    assert (rows[2].active_connections, rows[2].total_revenue) == (2, D("1600.00"))
-    assert (rows[3].active_connections, rows[3].total_revenue) == (2, D("2400.00"))
-    assert sum(r.total_revenue for r in rows.values()) == D("7400.00")
-
-
-def test_recent_customer_payments(db):
-    rows = reports.recent_customer_payments(db).collect()
-    assert len(rows) == 8
-    assert (rows[0].customer_id, rows[0].payment_count, rows[0].total_paid, rows[0].avg_payment) == (8, 2, D("3000.00"), D("1500.00"))
-    assert sum(r.total_paid for r in rows) == D("14200.00")
-
-
-def test_overdue_customers(db):
-    rows = reports.overdue_customers(db, as_of=AS_OF).collect()
-    assert sorted((r.customer_id, r.days_since_last_payment) for r in rows) == [(1, 34), (3, 33), (5, 32), (6, 31), (14, 32)]
-
-
-def test_employee_performance(db):
-    rates = sorted(r.approval_rate for r in reports.employee_performance(db).collect())
-    assert rates == [D("0.00")] * 7 + [D("100.00")] * 8
-
-
-def test_monthly_conversion(db):
-    rows = {r.month.month: r for r in reports.monthly_conversion(db).collect()}
-    nov, oct_ = rows[11], rows[10]
-    assert (nov.total_applications, nov.approved_applications, nov.active_connections, nov.rejected_applications,
-            nov.approval_pct, nov.conversion_pct) == (6, 2, 2, 1, D("33.33"), D("33.33"))
-    assert (oct_.total_applications, oct_.approved_applications, oct_.active_connections, oct_.rejected_applications,
-            oct_.approval_pct, oct_.conversion_pct) == (16, 6, 6, 2, D("37.50"), D("37.50"))
-
-
-def test_time_to_connect(db):
-    rows = {r.plan_id: r for r in reports.time_to_connect(db).collect()}
-    assert len(rows) == 6
-    assert (rows[9].total_applications, rows[9].avg_days_to_connect, rows[9].min_days_to_connect, rows[9].max_days_to_connect) == (1, D("1.00"), 1, 1)
-    assert (rows[2].total_applications, rows[2].avg_days_to_connect, rows[2].min_days_to_connect, rows[2].max_days_to_connect) == (4, D("4.25"), 1, 8)
-    assert (rows[3].total_applications, rows[3].avg_days_to_connect, rows[3].min_days_to_connect, rows[3].max_days_to_connect) == (4, D("4.75"), 1, 9)
-    for plan in (4, 5, 8):
-        assert (rows[plan].total_applications, rows[plan].avg_days_to_connect, rows[plan].min_days_to_connect, rows[plan].max_days_to_connect) == (2, D("5.00"), 1, 9)
-
-
-def test_repeat_connections_and_rejections(db):
-    repeat = reports.repeat_connections(db).collect()
-    assert sorted(r.customer_id for r in repeat) == [1, 3, 5, 6, 8, 10, 12]
-    assert all((r.total_connections, r.disconnections) == (2, 1) for r in repeat)
-    rejections = reports.rejections_by_city_plan(db).collect()
-    assert len(rejections) == 3 and all((r.rejections, r.rejection_share_pct) == (1, D("33.33")) for r in rejections)
-
-
-def test_position_workload(db):
-    rows = sorted(reports.position_workload(db).collect(), key=lambda r: r.position_id)
-    assert [r.employee_count for r in rows] == [4, 4, 4, 5, 5]
-    assert [r.active_connections for r in rows] == [1, 1, 2, 2, 2]
-    assert all(r.contact_complete_pct == D("100.00") for r in rows)
-
-
-def test_staff_reports(db):
-    ranking = {r.employee_id: r for r in reports.employee_ranking(db).collect()}
-    assert len(ranking) == 15
-    assert ranking[1].avg_days_to_connect == D("4.50") and ranking[14].avg_days_to_connect == D("1.00")
-    assert sum(r.avg_days_to_connect is None for r in ranking.values()) == 7
-    trend = reports.employee_monthly_trend(db).collect()
-    assert sorted(r.month.month for r in trend) == [10] * 10 + [11] * 5
-    equipment = {r.employee_id: r for r in reports.employee_equipment(db).collect()}
-    assert len(equipment) == 8
-    assert (equipment[14].equipment_count, equipment[14].total_connections) == (1, 1)
-    assert all(r.equipment_per_connection == D("1.00") for r in equipment.values())
-    rejections = reports.employee_rejections(db).collect()
-    assert sorted(r.employee_id for r in rejections) == [4, 4, 9, 9, 13, 13]
-    assert sorted(str(r.rejection_share_pct) for r in rejections) == ["100.00"] * 3 + ["None"] * 3
-
-
-def test_monthly_finance(db):
-    rows = {r.month.month: r for r in reports.monthly_finance(db).collect()}
-    nov, oct_ = rows[11], rows[10]
-    assert (nov.payments_count, nov.total_revenue, nov.avg_payment, nov.paying_customers, nov.active_connections,
-            nov.revenue_per_connection) == (10, D("18400.00"), D("1840.00"), 8, 8, D("2300.00"))
-    assert (oct_.payments_count, oct_.total_revenue, oct_.avg_payment, oct_.paying_customers, oct_.active_connections,
-            oct_.revenue_per_connection) == (5, D("9400.00"), D("1880.00"), 5, 5, D("1880.00"))
-
-
-def test_plan_effectiveness_and_city_distribution(db):
-    plans = {r.plan_id: r for r in reports.plan_effectiveness(db).collect()}
-    assert (plans[2].total_applications, plans[2].approved_applications, plans[2].active_connections,
-            plans[2].revenue_per_connection) == (3, 2, 2, D("3200.00"))
-    for plan in range(10, 16):
-        assert (plans[plan].total_applications, plans[plan].approved_applications, plans[plan].active_connections,
-                plans[plan].revenue_per_connection, plans[plan].cities) == (0, 0, 0, None, None)
-    cities = {r.city: r for r in reports.city_distribution(db).collect()}
-    assert cities["City01"].total_revenue == D("3200.00")
-    assert sum(r.total_revenue is None for r in cities.values()) == 7
-
-
-def test_quarterly_connections(db):
-    (row,) = reports.quarterly_connections(db).collect()
-    assert (row.quarter, row.new_connections, row.disconnections, row.active_connections, row.equipment_used,
-            row.total_revenue, row.revenue_per_connection) == ("2023-Q4", 15, 7, 8, 5, D("41400.00"), D("5175.00"))
-
-
-def test_equipment_reports(db):
-    summary = {r.equipment_id: r for r in reports.equipment_summary(db).collect()}
-    assert sum(r.status == "В использовании" for r in summary.values()) == 5
-    assert sum(r.status == "Не использовалось" for r in summary.values()) == 10
-    assert (summary[4].first_use, summary[4].last_use) == ("27.10.2023", "02.11.2023")
-    usage = {r.equipment_id: r for r in reports.equipment_usage(db).collect()}
-    assert [usage[i].total_uses for i in range(1, 6)] == [3, 3, 2, 5, 2]
-    assert sum(r.connection_statuses is None for r in usage.values()) == 10
-    available = lookups.available_equipment(db).collect()
-    assert sorted(r.equipment_id for r in available) == list(range(6, 16))
-    assert all(r.status == "Доступно" for r in available)
-
-
-def test_payment_aging(db):
-    rows = reports.payment_aging(db, as_of=AS_OF).collect()
-    assert len(rows) == 8
-    assert sorted(r.customer_id for r in rows if r.urgency == "Средняя") == [8, 10, 12]
-    assert sum(r.urgency == "Высокая" for r in rows) == 5
+    return load_tables(spark, write_fixture(spark, str(tmp_path_factory.mktemp("golden")), TABLES))
+
+
+def test_every_report_has_expected_rows():
+    assert set(EXPECTED) == set(reports.REPORTS)
+
+
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_report(db, name):
+    report = reports.REPORTS[name]
+    rows = (report(db, as_of=AS_OF) if name in DATED else report(db)).collect()
+    assert sorted("|".join(map(str, row)) for row in rows) == sorted(EXPECTED[name])
 
 
 def test_lookups(spark, db):
-    ids = spark.createDataFrame([(1,), (2,), (99,)], "id long")
-    profile = lookups.customer_profile(db, ids, as_of=AS_OF).collect()
-    assert sorted(r.customer_id for r in profile) == [1, 1, 2]
-    assert all(r.days_overdue == 34 for r in profile if r.customer_id == 1)
-    stats = {r.plan_id: r for r in lookups.plan_statistics(db, spark.createDataFrame([(2,), (99,)], "id long")).collect()}
-    assert (stats[2].total_customers, stats[2].active_connections, stats[2].average_payment, stats[2].total_revenue) == (
-        3, 2, D("800.00"), D("6400.00"))
+    ids = spark.createDataFrame([(1,), (99,)], "id long")
+    assert {r.customer_id for r in lookups.customer_profile(db, ids, as_of=AS_OF).collect()} == {1}
+    stats = {r.plan_id: r for r in lookups.plan_statistics(db, ids).collect()}
+    assert (stats[1].total_customers, stats[1].active_connections, stats[1].average_payment, stats[1].total_revenue) == (
+        2, 1, D("300.00"), D("600.00"))
     assert (stats[99].total_customers, stats[99].active_connections, stats[99].average_payment, stats[99].total_revenue) == (
         0, 0, None, None)
-    overdue = lookups.overdue_payments(db, 30, as_of=AS_OF).collect()
-    assert sorted(r.customer_id for r in overdue) == [1, 3, 5, 6, 14]
-    (emp,) = lookups.employee_statistics(db, spark.createDataFrame([(1,)], "id long")).collect()
-    assert (emp.total_applications, emp.approved_applications, emp.active_connections, emp.approval_rate,
-            emp.average_connection_time) == (1, 1, 1, D("100.00"), D("4.50"))
+    assert {r.customer_id for r in lookups.overdue_payments(db, 30, as_of=AS_OF).collect()} == {1}
+    assert not lookups.overdue_payments(db, 35, as_of=AS_OF).collect()
+    staff = {r.employee_id: r for r in lookups.employee_statistics(db, ids).collect()}
+    assert (staff[1].total_applications, staff[1].approved_applications, staff[1].active_connections, staff[1].approval_rate,
+            staff[1].average_connection_time) == (2, 2, 1, D("100.00"), D("3.00"))
+    # The modem is in use, but the ended connection it was part of still asks for a check.
+    assert [(r.equipment_id, r.status) for r in lookups.available_equipment(db).collect()] == [(2, "Требует проверки"), (3, "Доступно")]

@@ -36,12 +36,16 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     assert not diff(rows, expected)
 
 
-def test_nightly_refresh_counts_match_sql(spark, sf001):
-    from isp_analytics.plans import nightly
+def test_replayed_stream_matches_the_sql_of_the_batch_replay(spark, sf001):
+    rows = [tuple(r) for r in jobs.service_call_stream_replay(spark, sf001).collect()]
+    assert not diff(rows, duck(sf001).execute(_sql("service_call_replay")).fetchall())
 
-    rows = [tuple(r) for r in jobs.nightly_report_refresh(spark, sf001).collect()]
-    assert len(rows) == 21
-    assert not diff(rows, duck(sf001).execute(nightly.reference_sql()).fetchall())
+
+def test_nightly_refresh_counts_every_report(spark, sf001):
+    from isp_analytics.operators import reports
+
+    counts = {r.report_name: r.row_count for r in jobs.nightly_report_refresh(spark, sf001).collect()}
+    assert counts == {name: getattr(jobs, name)(spark, sf001).count() for name in reports.REPORTS}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
