@@ -16,9 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Upper bound on propagation rounds; each round also cuts the lineage with a checkpoint.
-MAX_ROUNDS = 200
-
 #: White space trimmed from emails: Unicode white space and the ASCII separator controls.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
@@ -35,6 +32,22 @@ def phone_key(phone: Column) -> Column:
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
 
 
+def _settled_step(labels: DataFrame, candidates: DataFrame, node: str) -> tuple[DataFrame, bool]:
+    """Lower each ``label`` to its ``candidate`` and on to the label which that node itself has.
+
+    The second step halves the way to the smallest label, so long chains take few rounds.  Also
+    returns whether nothing changed.  Each round cuts the lineage with a checkpoint.
+    """
+    lowered = labels.join(candidates, node, "left").select(
+        node, F.col("label").alias("_before"), F.least("label", F.coalesce("candidate", "label")).alias("label")
+    )
+    onward = labels.select(F.col(node).alias("label"), F.col("label").alias("_onward"))
+    stepped = lowered.join(onward, "label", "left").select(
+        node, "_before", F.least("label", F.coalesce("_onward", "label")).alias("label")
+    ).checkpoint()
+    return stepped.drop("_before"), stepped.where("label < _before").isEmpty()
+
+
 def propagate_min_label(edges: DataFrame, node: str, key: str) -> DataFrame:
     """Smallest ``node`` id in each connected component of the bipartite ``node``-``key`` graph.
 
@@ -42,21 +55,12 @@ def propagate_min_label(edges: DataFrame, node: str, key: str) -> DataFrame:
     """
     edges = edges.select(node, key).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    settled = False
+    while not settled:
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        new_labels = (
-            edges.join(key_labels, key)
-            .groupBy(node)
-            .agg(F.min("key_label").alias("candidate"))
-            .join(labels, node)
-            .select(node, F.least("label", "candidate").alias("label"), (F.col("candidate") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = new_labels.where(F.col("_moved")).limit(1).count()
-        labels = new_labels.drop("_moved")
-        if not moved:
-            return labels
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
+        candidates = edges.join(key_labels, key).groupBy(node).agg(F.min("key_label").alias("candidate"))
+        labels, settled = _settled_step(labels, candidates, node)
+    return labels
 
 
 def duplicate_subscriber_groups(subscriber: DataFrame) -> DataFrame:
@@ -120,23 +124,13 @@ def resent_calls(calls: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS)
     )
     labels = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     labels = labels.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        candidate = (
+    settled = False
+    while not settled:
+        candidates = (
             edges.join(labels.withColumnRenamed("node", "a"), "a")
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("label").alias("candidate"))
         )
-        new_labels = (
-            labels.join(candidate, "node", "left")
-            .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                    (F.coalesce(F.col("candidate"), F.col("label")) < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = new_labels.where(F.col("_moved")).limit(1).count()
-        labels = new_labels.drop("_moved")
-        if not moved:
-            break
-    else:
-        raise RuntimeError(f"resend chains did not settle within {MAX_ROUNDS} rounds")
+        labels, settled = _settled_step(labels, candidates, "node")
     resends = edges.select(F.col("b").alias("node")).distinct()
     return labels.join(resends, "node").select(F.col("node").alias("call_id"), F.col("label").alias("original_call_id"))

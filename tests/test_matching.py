@@ -131,3 +131,21 @@ def test_risk_scores_rank_held_out_connections(spark, sf001):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc >= 0.62
 
+
+
+def test_long_chains_of_shared_contacts_are_one_group(spark):
+    links = [(n, str(n + shift)) for n in range(1000) for shift in (0, 1)]
+    labels = matching.propagate_min_label(spark.createDataFrame(links, "customer_id long, contact string"), "customer_id", "contact")
+    assert {(r.customer_id, r.label) for r in labels.collect()} == {(n, 0) for n in range(1000)}
+
+
+def test_long_chains_of_resends_point_at_the_first_call(spark):
+    """A client that repeats one request every 50 seconds."""
+    calls = spark.range(1000).selectExpr(
+        "id AS call_id",
+        "timestampadd(SECOND, CAST(50 * id AS INT), TIMESTAMP_NTZ'2024-01-02 00:00:00') AS called_at",
+        "'register_payment' AS call_type",
+        *(f"CAST(NULL AS STRING) AS {name}" for name in matching.PAYLOAD_COLUMNS),
+    )
+    found = {(r.call_id, r.original_call_id) for r in matching.resent_calls(calls).collect()}
+    assert found == {(n, 0) for n in range(1, 1000)}
