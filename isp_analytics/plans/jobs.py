@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, trends, writes
+from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, service_history, trends, writes
 from isp_analytics.plans import loading, nightly, replay, series_sessions
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
@@ -395,3 +395,28 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def connection_cohort_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections per start month and how many ended within 30, 90 and 180 days."""
     return trends.connection_cohort_churn(_db(spark, tables_dir))
+
+
+def plan_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose latest application names another plan than the one before."""
+    return service_history.plan_switches(_db(spark, tables_dir))
+
+
+def equipment_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an item lay unused after a connection ended."""
+    return service_history.equipment_idle_time(_db(spark, tables_dir))
+
+
+def disconnection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections that customers asked to end, per stated reason."""
+    return service_history.disconnection_reasons(_db(spark, tables_dir))
+
+
+def recurring_revenue_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly change of recurring revenue by new, returning, growing, shrinking and lost customers."""
+    return service_history.recurring_revenue_movement(_db(spark, tables_dir))
+
+
+def account_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly charges of each application and what its payments settled of them."""
+    return service_history.account_settlement(_db(spark, tables_dir))
