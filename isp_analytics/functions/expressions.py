@@ -118,3 +118,14 @@ def sum_if(condition: Column, value: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later``, as an int; NULL if either is NULL."""
     return F.datediff(later, earlier).cast("int")
+
+
+def start_of_hour(time: Column) -> Column:
+    """The hour that a timestamp without time zone lies in, whatever the session's time zone."""
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def wall_clock_micros(time: Column) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")

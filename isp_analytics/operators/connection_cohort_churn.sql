@@ -1,10 +1,12 @@
--- Connections per start month and how many ended within 30, 90 and 180 days.
-WITH g AS (
-  SELECT CAST(date_trunc('month', connection_date) AS DATE) AS cohort_month, COUNT(*) AS connections,
-         COUNT(*) FILTER (WHERE disconnection_date - connection_date <= 30) AS ended_30,
-         COUNT(*) FILTER (WHERE disconnection_date - connection_date <= 90) AS ended_90,
-         COUNT(*) FILTER (WHERE disconnection_date - connection_date <= 180) AS ended_180
-  FROM service_connection WHERE connection_date IS NOT NULL GROUP BY 1)
-SELECT cohort_month, connections, ended_30, ended_90, ended_180,
-       CAST(CAST(sign(n) * ((2 * abs(n) + NULLIF(connections, 0)) // (2 * NULLIF(connections, 0))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS ended_90_pct
-FROM (SELECT *, CAST(ended_90 AS HUGEINT) * 10000 AS n FROM g) x
+-- Connections per start month and how many ended within 30, 90 and 180 days, once those have passed for all by 2024-01-01.
+WITH c AS (
+  SELECT CAST(date_trunc('month', connection_date) AS DATE) AS cohort_month, disconnection_date - connection_date AS days
+  FROM service_connection WHERE connection_date IS NOT NULL),
+g AS (
+  SELECT cohort_month, DATE '2024-01-01' - last_day(cohort_month) AS age, COUNT(*) AS connections,
+         COUNT(*) FILTER (WHERE days <= 30) AS n30, COUNT(*) FILTER (WHERE days <= 90) AS n90, COUNT(*) FILTER (WHERE days <= 180) AS n180
+  FROM c GROUP BY 1)
+SELECT cohort_month, connections, CASE WHEN age > 30 THEN n30 END AS ended_30, CASE WHEN age > 90 THEN n90 END AS ended_90,
+       CASE WHEN age > 180 THEN n180 END AS ended_180,
+       CASE WHEN age > 90 THEN CAST((CAST(n90 AS HUGEINT) * 20000 + connections) // (2 * connections) AS DECIMAL(20,0)) * 0.01 END AS ended_90_pct
+FROM g

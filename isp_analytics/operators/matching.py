@@ -6,16 +6,18 @@ number): each subscriber points at its keys, and connected components are
 found by alternately taking the smallest label over each key's subscribers
 and over each subscriber's keys.  Both steps are ``groupBy().min()``, which
 combine map-side, so a key shared by a third of all subscribers costs one
-partial row per partition.  Resent calls are matched only to calls with the
-same payload inside a one-minute neighbourhood, found by joining on
-(payload, minute) and the minute before.
+partial row per partition.  Resent calls form bursts of equal calls; a burst
+received in order is settled by window functions, and only one out of order is
+joined with itself, on (payload, minute) and the minute before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isp_analytics.functions.expressions import wall_clock_micros
+
 #: White space trimmed from emails: Unicode white space and the ASCII separator controls.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
@@ -93,6 +95,37 @@ PAYLOAD_COLUMNS = (
 RESEND_WINDOW_SECONDS = 60
 
 
+def _bursts(calls: DataFrame, width: int) -> DataFrame:
+    """``calls`` (``call_id, payload, t``) with ``slot``, ``original`` and ``mixed`` of their burst.
+
+    Equal calls belong to one burst as long as no two neighbours in time are more than
+    ``width`` apart.  ``original`` is the burst's smallest ``call_id``; ``mixed`` tells whether
+    some call was received before one made earlier.  Calls are reduced to one row per payload
+    and slot of ``width`` first, so a payload repeated all year does not end up in one sort.
+    """
+    calls = calls.withColumn("slot", F.floor(F.col("t") / width).cast("bigint")).checkpoint()
+    received = Window.partitionBy("payload", "slot").orderBy("call_id")
+    slots = (
+        calls.withColumn("back", F.coalesce(F.lag("t").over(received) > F.col("t"), F.lit(False)))
+        .groupBy("payload", "slot")
+        .agg(
+            F.min("t").alias("begin"), F.max("t").alias("end"), F.min("call_id").alias("low"), F.max("call_id").alias("high"),
+            F.max("back").alias("back"),
+        )
+    )
+    in_time = Window.partitionBy("payload").orderBy("slot")
+    follows = F.coalesce(F.col("begin") - F.lag("end").over(in_time) <= width, F.lit(False))
+    slots = slots.withColumn("follows", follows).withColumn("before", F.lag("high").over(in_time))
+    numbered = slots.withColumn("burst", F.sum((~F.col("follows")).cast("int")).over(in_time))
+    burst = Window.partitionBy("payload", "burst")
+    marked = numbered.select(
+        "payload", "slot",
+        F.min("low").over(burst).alias("original"),
+        F.max(F.col("back") | (F.col("follows") & (F.col("before") > F.col("low")))).over(burst).alias("mixed"),
+    )
+    return calls.join(marked, ["payload", "slot"]).checkpoint()
+
+
 def resent_calls(calls: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
     """Calls that resend an earlier call, each pointed at the first call of its chain.
 
@@ -100,24 +133,32 @@ def resent_calls(calls: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS)
     payload (NULLs equal, arrays element by element), and B's ``called_at`` is
     0 to ``window_seconds`` seconds after A's.  ``original_call_id`` is the
     smallest ``call_id`` reachable by following resends back.
+
+    In a burst received in the order in which it was made, every call leads back to the
+    first.  Only bursts with calls out of order are followed link by link.
     """
-    # Wall-clock seconds since 1970 straight from the timestamp without time zone.
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    seconds = F.timestamp_diff("MICROSECOND", epoch, F.col("called_at")) / 1_000_000
-    keyed = calls.select(
-        "call_id",
-        F.concat_ws("|", F.col("call_type"), F.to_json(F.struct(*PAYLOAD_COLUMNS))).alias("payload"),
-        seconds.alias("t"),
-    ).withColumn("slot", F.floor(F.col("t") / window_seconds).cast("bigint")).checkpoint()
-    later = keyed.select(F.col("call_id").alias("b"), "payload", F.col("t").alias("tb"), "slot")
+    width = window_seconds * 1_000_000
+    keyed = _bursts(
+        calls.select(
+            "call_id",
+            F.concat_ws("|", F.col("call_type"), F.to_json(F.struct(*PAYLOAD_COLUMNS))).alias("payload"),
+            wall_clock_micros(F.col("called_at")).alias("t"),
+        ).where(F.col("t").isNotNull()),
+        width,
+    )
+    in_order = keyed.where(~F.col("mixed") & (F.col("call_id") != F.col("original"))).select(
+        "call_id", F.col("original").alias("original_call_id")
+    )
+    mixed = keyed.where("mixed")
+    later = mixed.select(F.col("call_id").alias("b"), "payload", F.col("t").alias("tb"), "slot")
     # An earlier call lies in the resend's own slot or the one before.
-    earlier = keyed.select(
+    earlier = mixed.select(
         F.col("call_id").alias("a"), "payload", F.col("t").alias("ta"),
         F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"),
     )
     edges = (
         later.join(earlier, ["payload", "slot"])
-        .where((F.col("a") < F.col("b")) & (F.col("tb") - F.col("ta") >= 0) & (F.col("tb") - F.col("ta") <= window_seconds))
+        .where((F.col("a") < F.col("b")) & (F.col("tb") - F.col("ta")).between(0, width))
         .select("b", "a")
         .distinct()
         .checkpoint()
@@ -133,4 +174,5 @@ def resent_calls(calls: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS)
         )
         labels, settled = _settled_step(labels, candidates, "node")
     resends = edges.select(F.col("b").alias("node")).distinct()
-    return labels.join(resends, "node").select(F.col("node").alias("call_id"), F.col("label").alias("original_call_id"))
+    followed = labels.join(resends, "node").select(F.col("node").alias("call_id"), F.col("label").alias("original_call_id"))
+    return in_order.unionByName(followed)

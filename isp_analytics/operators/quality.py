@@ -184,7 +184,8 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
 
     A row is quarantined for a NULL key, an over-long text, a broken reference,
     or a key held by differing rows (every copy goes).  Of identical copies of
-    one key, one stays clean and the others are quarantined as duplicates.
+    one key, one stays clean and the others are quarantined as duplicates; rows
+    without a key are no copies of each other.
     Returns ``(clean, quarantined)``; quarantined rows carry ``table_name``,
     ``row_key``, ``rule`` and the row itself as JSON in ``row``, one row per rule
     broken.  References are checked against the parent tables as given.
@@ -200,8 +201,8 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
     # checkpointing it once keeps the reference joins from running three times.
     flagged = flagged.join(per_key, flagged[key].eqNullSafe(per_key[key]), "left").drop(per_key[key]).checkpoint()
     null_key = F.col(key).isNull()
-    differing = F.col("_variants") > 1
-    identical_copies = (F.col("_variants") == 1) & (F.col("_copies") > 1)
+    differing = ~null_key & (F.col("_variants") > 1)
+    identical_copies = ~null_key & (F.col("_variants") == 1) & (F.col("_copies") > 1)
     other_rules = null_key | (F.size("_long") > 0) | (F.size("_orphan") > 0) | differing
     clean = flagged.where(~other_rules).select(columns).dropDuplicates()
 

@@ -4,7 +4,7 @@ A window with an ``ORDER BY`` and no ``PARTITION BY`` moves every row into a
 single partition.  Instead, rows are cut into buckets at approximate quantiles
 of the order column, each bucket is numbered in its own task, and a bucket's
 offset is the row count (or weight) of all earlier buckets.  Only the bucket
-bounds (at most a few thousand numbers) reach the driver, and only the per-bucket
+bounds (one number for every two million rows) reach the driver, and only the per-bucket
 totals are broadcast.  Quantile bounds keep buckets balanced however the
 order values are spread.
 """
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 _BUCKET = "_bucket"
 
 
+#: Rows that one bucket should hold at most; their sort fits one task.
+BUCKET_ROWS = 2_000_000
+
+
 def _bucket_count(df: DataFrame) -> int:
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(4096, 4 * parallelism))
+    return max(2, 4 * df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // BUCKET_ROWS))
 
 
 def with_buckets(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:

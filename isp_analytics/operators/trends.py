@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isp_analytics.functions.expressions import MONEY, count_if, pct
+from isp_analytics.operators.reports import DEFAULT_AS_OF, _date
 from isp_analytics.sources.tables import ProviderTables
 
 #: Payment method spellings folded together: Russian names to the English codes.
@@ -45,19 +48,22 @@ def payment_method_mix(db: ProviderTables) -> DataFrame:
     )
 
 
-def connection_cohort_churn(db: ProviderTables) -> DataFrame:
+def connection_cohort_churn(db: ProviderTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Per month of connection start: connections, and how many ended within 30, 90 and 180 days.
 
     A connection has ended when its end date is set; the days are counted from
-    its start date.  ``ended_90_pct`` is the share ended within 90 days.
+    its start date.  ``ended_90_pct`` is the share ended within 90 days.  A figure is
+    NULL until that many days have passed by ``as_of`` for every connection of the month.
     """
     conns = db.service_connection.where(F.col("connection_date").isNotNull()).select(
         F.trunc("connection_date", "month").alias("cohort_month"),
         F.datediff("disconnection_date", "connection_date").alias("days"),
     )
-    ended = {n: count_if(F.col("days").isNotNull() & (F.col("days") <= n)).alias(f"ended_{n}") for n in CHURN_HORIZONS}
-    return (
-        conns.groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("connections"), *ended.values())
-        .withColumn("ended_90_pct", pct(F.col("ended_90"), F.col("connections")))
+    ended = {n: count_if(F.col("days").isNotNull() & (F.col("days") <= n)) for n in CHURN_HORIZONS}
+    cohorts = conns.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("connections"), *(count.alias(f"ended_{n}") for n, count in ended.items())
+    )
+    age = F.datediff(_date(as_of), F.last_day("cohort_month"))
+    return cohorts.withColumns({f"ended_{n}": F.when(age > n, F.col(f"ended_{n}")) for n in CHURN_HORIZONS}).withColumn(
+        "ended_90_pct", pct(F.col("ended_90"), F.col("connections"))
     )

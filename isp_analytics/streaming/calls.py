@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isp_analytics.functions.expressions import start_of_hour
 from isp_analytics.operators import writes
 from isp_analytics.operators.sequence import running_max_before
 from isp_analytics.sources import storage
@@ -53,7 +54,7 @@ def hourly_counts(calls: DataFrame, latest_before: F.Column | None = None) -> Da
     """Calls per hour window and call type, late calls dropped."""
     return (
         on_time_calls(calls, latest_before)
-        .groupBy(F.date_trunc("hour", F.col("called_at")).cast("timestamp_ntz").alias("hour_start"), "call_type")
+        .groupBy(start_of_hour(F.col("called_at")).alias("hour_start"), "call_type")
         .agg(F.count(F.lit(1)).alias("calls"))
     )
 
@@ -92,10 +93,6 @@ def hourly_counts_stream(stream: DataFrame, store: str, checkpoint: str) -> Data
 # ---------------------------------------------------------------------------
 # Replaying the log as a stream.
 
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 def _fields(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype) for name, dtype in cols])
 

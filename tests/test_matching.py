@@ -11,6 +11,7 @@ from fixture import SERVICE_CALL, SUBSCRIBER
 from isp_analytics.operators import estimates, matching
 from isp_analytics.plans import jobs
 from isp_analytics.sources.tables import SCHEMAS, load_tables
+from isp_analytics.streaming.calls import hourly_counts
 
 
 def components(subscribers) -> dict[int, tuple[int, int]]:
@@ -100,7 +101,9 @@ def test_estimates_stay_within_their_bounds(spark, sf0001):
         .groupBy("city", "plan_name").agg(F.count_distinct("customer_id").alias("n"))
         .collect()
     }
-    for r in estimates.approx_unique_customers_by_city_plan(db).collect():
+    estimated = estimates.approx_unique_customers_by_city_plan(db).collect()
+    assert {(r.city, r.plan_name) for r in estimated} == set(exact)
+    for r in estimated:
         n = exact[(r.city, r.plan_name)]
         assert abs(r.unique_customers_approx - n) <= max(2, 0.05 * n)
     values: dict[int, list[int]] = {}
@@ -110,7 +113,9 @@ def test_estimates_stay_within_their_bounds(spark, sf0001):
         a = approved.get(c.application_id)
         if a and a.plan_id in plans and c.connection_date and a.application_date:
             values.setdefault(a.plan_id, []).append((c.connection_date - a.application_date).days)
-    for r in estimates.days_to_connect_quantiles(db).collect():
+    quantiles = estimates.days_to_connect_quantiles(db).collect()
+    assert {r.plan_id for r in quantiles} == set(values)
+    for r in quantiles:
         v = sorted(values[r.plan_id])
         assert r.rows == len(v)
         for q, x in ((0.5, r.p50), (0.9, r.p90)):
@@ -149,3 +154,37 @@ def test_long_chains_of_resends_point_at_the_first_call(spark):
     )
     found = {(r.call_id, r.original_call_id) for r in matching.resent_calls(calls).collect()}
     assert found == {(n, 0) for n in range(1, 1000)}
+
+
+def _repeated_calls(spark, rows: int, seconds: str):
+    """Made-up calls with one payload, ``seconds`` after midnight each."""
+    return spark.range(rows).selectExpr(
+        "id AS call_id",
+        f"TIMESTAMP_NTZ'2024-03-10 00:00:00' + make_dt_interval(0, 0, 0, CAST({seconds} AS DECIMAL(18, 6))) AS called_at",
+        "'register_payment' AS call_type",
+        *(f"CAST(NULL AS STRING) AS {name}" for name in matching.PAYLOAD_COLUMNS),
+    )
+
+
+def test_a_burst_of_equal_calls_points_at_its_first(spark):
+    found = matching.resent_calls(_repeated_calls(spark, 10_000, "id / 200.0")).collect()
+    assert {(r.call_id, r.original_call_id) for r in found} == {(n, 0) for n in range(1, 10_000)}
+
+
+def test_calls_out_of_order_are_followed_link_by_link(spark):
+    # Call 1 was made before call 0, so it resends nothing; call 2 leads back to 0, call 3 comes too late.
+    calls = _repeated_calls(spark, 4, "element_at(array(100, 70, 130, 191), CAST(id AS INT) + 1)")
+    assert {(r.call_id, r.original_call_id) for r in matching.resent_calls(calls).collect()} == {(2, 0)}
+
+
+def test_wall_clock_times_ignore_summer_time(spark):
+    """On this night clocks in New York jump from 2:00 to 3:00."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        calls = _repeated_calls(spark, 2, "7170 + 3630 * id")  # 01:59:30 and 03:00:00
+        assert matching.resent_calls(calls).isEmpty()
+        hours = hourly_counts(_repeated_calls(spark, 1, "9000")).selectExpr("CAST(hour_start AS STRING)").collect()
+        assert [r[0] for r in hours] == ["2024-03-10 02:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
