@@ -40,10 +40,12 @@ def customer_profile(db: ProviderTables, ids: DataFrame | None = None, as_of: dt
     subscriber gives no row.  The last payment is taken over the applications
     in the row's group.
     """
-    wanted = _ids(ids, db.subscriber, "customer_id")
-    customers = db.subscriber.join(wanted, "customer_id", "left_semi").select(
-        "customer_id", "full_name", "email", "phone_number"
-    )
+    subscribers, applications = db.subscriber.where(F.col("customer_id").isNotNull()), db.application
+    if ids is not None:
+        wanted = _ids(ids, db.subscriber, "customer_id")
+        subscribers = subscribers.join(wanted, "customer_id", "left_semi")
+        applications = applications.join(wanted, "customer_id", "left_semi")
+    customers = subscribers.select("customer_id", "full_name", "email", "phone_number")
     statuses = (
         db.service_connection.where(F.col("application_id").isNotNull())
         .select("application_id", connection_status_name(F.col("connection_status_id")).alias("connection_status"))
@@ -55,8 +57,7 @@ def customer_profile(db: ProviderTables, ids: DataFrame | None = None, as_of: dt
         .agg(F.max("payment_date").alias("last_date"))
     )
     apps = (
-        db.application.join(wanted, "customer_id", "left_semi")
-        .select("application_id", "customer_id", "plan_id")
+        applications.select("application_id", "customer_id", "plan_id")
         .join(db.tariff_plan.select("plan_id", F.col("plan_name").alias("current_plan")), "plan_id", "left")
         .join(statuses, "application_id", "left")
         .join(last, "application_id", "left")

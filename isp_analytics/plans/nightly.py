@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isp_analytics.operators import reports
+from isp_analytics.sources import storage
 from isp_analytics.sources.tables import ProviderTables
 
 #: Reports whose result depends on the reporting date.
@@ -24,7 +25,10 @@ CONCURRENT_REPORTS = 4
 def refresh_reports(
     spark: SparkSession, db: ProviderTables, target_dir: str, as_of: dt.date | str = reports.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write every report to ``<target_dir>/<report_name>``; return each report's row count."""
+    """Write every report to ``<target_dir>/<report_name>``; return each report's row count.
+
+    The folder is marked as published once all reports are written, so a refresh that stopped half way shows.
+    """
 
     def write(name: str) -> str:
         fn = reports.REPORTS[name]
@@ -36,6 +40,7 @@ def refresh_reports(
     names = list(reports.REPORTS)
     with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
         paths = list(pool.map(write, names))
+    storage.touch(spark, f"{target_dir}/{storage.MARKER}")
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"
@@ -43,4 +48,3 @@ def refresh_reports(
         for name, path in zip(names, paths)
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
-

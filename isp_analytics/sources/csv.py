@@ -53,6 +53,6 @@ def csv_lines(spark: SparkSession, path: str, schema: T.StructType = SERIES_SCHE
     offsets = totals.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     line = F.row_number().over(Window.partitionBy("_part").orderBy("_read_order"))
     return (
-        raw.join(F.broadcast(offsets), "_part")
+        raw.join(offsets, "_part")
         .select((F.col("_before") + line).alias("position"), *[f.name for f in schema.fields])
     )

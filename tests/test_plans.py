@@ -40,4 +40,4 @@ def test_scans_read_only_the_columns_used(spark, sf0001):
 def test_fanned_out_reports_aggregate_payments_before_joining(spark, sf0001):
     text = plan_text(jobs.monthly_finance(spark, sf0001))
     # Payments reach the join as partial aggregates per application and month, not as rows.
-    assert "HashAggregate(keys=[application_id" in text.replace("#", " ").replace("  ", " ") or "partial_sum" in text
+    assert "HashAggregate(keys=[application_id" in text.replace("#", " ").replace("  ", " ")
