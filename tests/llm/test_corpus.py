@@ -113,6 +113,21 @@ def test_passages_are_cut_from_later_documents_only(spark):
     assert not repeated_passages(documents(spark, [])).collect()
 
 
+def test_passages_inside_sentences_are_found(spark):
+    passage = words(50, 50)
+    texts = [" ".join([*words(100 + n, 3 + n), *passage, *words(200 + n, 40 - n)]) for n in range(30)]
+    found = {r.doc_id: r for r in repeated_passages(documents(spark, texts)).collect()}
+    assert set(found) == set(range(1, 30))
+    for doc_id, row in found.items():
+        part = texts[doc_id][row.start : row.stop]
+        assert part in " ".join(passage) and len(part.split()) == row.words >= 30 and row.first_doc_id < doc_id
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_part(spark):
+    docs = documents(spark, [" ".join(["again"] * 100)])
+    assert remove_passages(docs, repeated_passages(docs)).first().text.split() == ["again"] * 40
+
+
 def test_lines_within_two_edits_are_found(spark):
     line = " ".join(words(5, 12))
     near, far = line[:10] + "Z" + line[11:40] + line[41:], line.replace("a", "z")
