@@ -3,7 +3,7 @@
 A page is read as a list of text blocks, each with the path of block tags from the root to it.
 Text length and punctuation are summed per path, and their ratios to the number of blocks are smoothed over
 the page, fused and compared with a threshold: article paragraphs share a path with much running text, while menus and
-the like have paths with many short scraps.  The selected paths lie in one container, whose
+the like have paths with many short scraps.  The container is the deepest element around all selected paths, or the article that it lies in; its
 other blocks (headings, short paragraphs, quotations) belong to the text as well, except for
 parts that their tags or classes mark as something else.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,9 @@ ENDS_OPEN = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}
 }
 
+#: Elements that divide a text and hold only a part of it.
+TEXT_PARTS = frozenset("section ul ol li dl dt dd table thead tbody tfoot tr td th blockquote figure figcaption details pre p".split())
+
 #: Neighbouring blocks on each side that smooth a block's ratios.
 SMOOTHED = 1
 
@@ -143,19 +147,11 @@ def main_text(html: str | None) -> str:
     fused = np.sqrt(fused)
     score = np.bincount(of, fused) / uses
     chosen = [path for path, n in numbers.items() if score[n] >= score[of].mean() / 2]
-    # The container is the deepest element that holds most of the text on the chosen paths.
-    weights = {path: length[numbers[path]] * uses[numbers[path]] for path in chosen}
-    container: tuple[str, ...] = ()
-    while True:
-        below: dict[tuple[str, ...], float] = {}
-        for path, weight in weights.items():
-            if path[: len(container)] == container and len(path) > len(container) + 1:
-                step = path[: len(container) + 1]
-                below[step] = below.get(step, 0.0) + weight
-        best = max(below, key=below.__getitem__, default=None)
-        if best is None or below[best] < 0.6 * sum(weights.values()):
-            break
-        container = best
+    container = commonprefix([path[:-1] for path in chosen])
+    if "article" in container:
+        container = container[: container.index("article") + 1]
+    while container and container[-1] in TEXT_PARTS:
+        container = container[:-1]
     return " ".join(text for path, text in blocks if path[: len(container)] == container)
 
 

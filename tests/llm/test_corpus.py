@@ -234,6 +234,15 @@ def test_main_text_of_a_page():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
 
 
+def test_text_beside_the_longest_part_belongs_to_the_article():
+    long = "A sentence of the longest part, which has some words. " * 8
+    for part in (f"<section><h2>Part</h2><p>{long}</p><p>{long}</p></section>", f"<ul><li>{long}</li><li>{long}</li></ul>"):
+        for outer in ("article", "div"):
+            page = f"<body><nav>Menu</nav><{outer}><h1>Title</h1><p>The lead of it.</p>{part}<p>The end.</p></{outer}></body>"
+            text = main_text(page)
+            assert text.startswith("Title The lead of it. ") and text.endswith(" The end.") and text.count(long.strip()) == 2
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = jobs.default_tokenizer()
     library = Tokenizer.from_file(path)
