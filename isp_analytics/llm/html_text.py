@@ -5,7 +5,7 @@ Text length and punctuation are summed per path, and their ratios to the number
 the page, fused and compared with a threshold: article paragraphs share a path with much running text, while menus and
 the like have paths with many short scraps.  The container is the deepest element around all selected paths, or the article that it lies in; its
 other blocks (headings, short paragraphs, quotations) belong to the text as well, except for
-parts that their tags or classes mark as something else.
+parts that their tags mark as something else, or their names if they do not read like an article.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ INLINE_TAGS = frozenset(
 #: Elements without an end tag.
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in a class, id or role that mark a part as something else than the article.
+#: Words in a class, id or role that mark a part as something else than the article, unless it holds running text.
 OTHER_PARTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored sponsors promo promotion promotions banner banners popup modal "
     "overlay cookie cookies consent gdpr notice notices alert nav navbar navigation menu menus breadcrumb breadcrumbs sidebar aside "
@@ -44,6 +44,19 @@ OTHER_PARTS = frozenset(
     "complementary contentinfo".split()
 )
 
+#: Those of them whose parts may be running text too: comments of readers, adverts and notices on cookies.  Such a part
+#: stays only if the main heading is in it, as in a frame around the whole page.
+WORDY_PARTS = frozenset(
+    "comment comments disqus reply replies respond cookie cookies consent gdpr ad ads advert adverts advertisement sponsor sponsored "
+    "sponsors promo".split()
+)
+
+#: Elements whose ids are often made from their own words and say nothing about their kind.
+TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+
+#: Running text has blocks of so many characters, on an average weighted by length, and a punctuation mark in so many characters.
+RUNNING_LENGTH, RUNNING_MARKS = 80, 200
+
 #: Elements whose start ends an open element of the second set.
 ENDS_OPEN = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}
@@ -60,25 +73,43 @@ _PIECE = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
+def _named_apart(tag: str, attributes: str) -> set[str]:
+    """Words in the names of an element that mark it as something else than the article."""
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return set()
+    names = " ".join("".join(found) for kind, *found in _MARKS.findall(attributes) if kind.lower() != "id" or tag not in TITLED_TAGS)
+    return OTHER_PARTS.intersection(part.lower() for part in _NAME_PART.findall(names))
+
+
 def _set_apart(tag: str, attributes: str) -> bool:
-    """Whether an element is marked as something else than the article."""
+    """Whether an element is left out whatever it holds."""
     if tag in HIDDEN_TAGS:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _of_the_article(blocks: list[tuple[tuple[str, ...], str]], names: set[str]) -> bool:
+    """Whether the blocks of an element stay although its ``names`` set it apart: with the main heading, or as running text."""
+    if any("h1" in path for path, _ in blocks):
+        return True
+    if not WORDY_PARTS.isdisjoint(names):
         return False
-    names = " ".join("".join(found) for found in _MARKS.findall(attributes))
-    return bool(_HIDDEN.search(attributes)) or any(part.lower() in OTHER_PARTS for part in _NAME_PART.findall(names))
+    texts = [text for _, text in blocks]
+    length = sum(map(len, texts))
+    marks = sum(len(_PUNCTUATION.findall(text)) for text in texts)
+    return sum(len(text) ** 2 for text in texts) >= RUNNING_LENGTH * length and marks * RUNNING_MARKS >= length
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block that is not set apart, in page order."""
     blocks: list[tuple[tuple[str, ...], str]] = []
+    named: list[tuple[int, int, set[str]]] = []  # depth, first block and names of each open element whose names set it apart
     open_tags: list[str] = []
     apart = 0  # depth of the outermost open element that is set apart, 0 outside
     parts: list[str] = []
@@ -92,6 +123,10 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     def close(depth: int) -> None:
         nonlocal apart
         end_block()
+        while named and named[-1][0] > depth:
+            _, first, names = named.pop()
+            if not _of_the_article(blocks[first:], names):
+                del blocks[first:]
         del open_tags[depth:]
         apart = 0 if apart > depth else apart
 
@@ -120,11 +155,14 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             close(len(open_tags) - 1)
         if tag not in EMPTY_TAGS and not piece[4].endswith("/"):
             open_tags.append(tag)
-            if not apart and _set_apart(tag, piece[4]):
-                apart = len(open_tags)
+            if not apart:
+                if _set_apart(tag, piece[4]):
+                    apart = len(open_tags)
+                elif names := _named_apart(tag, piece[4]):
+                    named.append((len(open_tags), len(blocks), names))
     if not apart:
         parts.append(html[at:])
-    end_block()
+    close(0)
     return blocks
 
 

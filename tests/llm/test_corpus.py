@@ -243,6 +243,15 @@ def test_text_beside_the_longest_part_belongs_to_the_article():
             assert text.startswith("Title The lead of it. ") and text.endswith(" The end.") and text.count(long.strip()) == 2
 
 
+def test_names_do_not_remove_parts_that_read_like_an_article():
+    text = "The share of the market grew, as the related work shows, and we discuss here why that is so."
+    page = f"""<body><div class="page with-sidebar"><div class="sidebar"><p>Latest news</p><p>Archive</p></div>
+    <h2 id="related-work">Related work</h2><p>{text}</p><section id="discussion"><h2 id="market-share">Market share</h2><p>{text}</p></section>
+    <div class="related"><a href="/a">More of this</a></div><div class="comments"><p>{text}</p></div></div></body>"""
+    assert main_text(page) == f"Related work {text} Market share {text}"
+    assert main_text(f'<body><div class="no-ads"><h1>Title</h1><p>{text}</p><div class="ad">{text}</div></div></body>') == f"Title {text}"
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = jobs.default_tokenizer()
     library = Tokenizer.from_file(path)
