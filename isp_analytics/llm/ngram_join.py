@@ -4,8 +4,9 @@ Every document is its set of n-grams in one global order.  Sets are kept in pref
 trees: documents that begin with the same n-grams share a path.  A single order
 would separate two similar sets whose first n-grams differ, so a forest is
 used: each tree has its own global order, and two sets meet if their first
-``DEPTH`` n-grams agree in any of them.  At a similarity of 0.8 a pair fails to
-meet in all ``TREES`` trees with a probability of about 5e-8.  Whatever meets is
+``DEPTH`` n-grams agree in any of them.  At a similarity of 0.8 a pair of long texts fails to
+meet in all ``TREES`` trees with a probability of about 5e-8.  Small sets would fail more often, so
+they are also filed under so many of their first n-grams that two similar ones must have one in common.  Whatever meets is
 compared on the complete sets, again through a prefix tree: sets that share
 their beginning share the overlap counted so far, and a branch is left as soon as what
 remains can no longer reach the similarity.
@@ -28,6 +29,9 @@ from isp_analytics.llm.shingles import WordHashes, mixed, shingle_set
 #: Prefix trees, and n-grams on the path under which a set is filed in each.
 TREES, DEPTH = 32, 4
 
+#: N-grams in a set that is also filed under its first ones.
+SMALL_SET = 25
+
 #: N-grams that are counted at once when all sets of a block are compared.
 COUNTED_AT_ONCE = 8_192
 
@@ -45,6 +49,16 @@ def tree_paths(ngrams: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def set_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """All keys of a set.  Two sets of up to ``SMALL_SET`` n-grams with a similarity of ``percent`` per cent always share one."""
+    paths = tree_paths(ngrams)
+    if len(ngrams) > SMALL_SET:
+        return paths
+    # A similar set holds this share of the n-grams at least, so it lacks fewer than the first ones that are taken.
+    common = -(-percent * len(ngrams) // 100)
+    return np.append(paths, ngrams[: len(ngrams) - common + 1].view(np.int64))
+
+
 def prefix_tree_overlaps(query: np.ndarray, sets: list[np.ndarray], needed: list[int]) -> list[int]:
     """Common elements of ``query`` with each set, or -1 where ``needed`` is out of reach.
 
@@ -70,8 +84,8 @@ def prefix_tree_overlaps(query: np.ndarray, sets: list[np.ndarray], needed: list
     return found
 
 
-def _filed(width: int):
-    """Size, key and tree paths of each document's n-gram set."""
+def _filed(width: int, percent: int):
+    """Size and digest of each document's n-gram set, and the keys under which it is filed."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -80,9 +94,9 @@ def _filed(width: int):
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ngrams = shingle_set(text, width, known)
                 key = xxhash.xxh3_64_intdigest(ngrams.tobytes()) - 2**63 if len(ngrams) else None
-                rows.append((doc_id, len(ngrams), key, tree_paths(ngrams) if len(ngrams) else None))
+                rows.append((doc_id, len(ngrams), key, set_keys(ngrams, percent) if len(ngrams) else None))
             # As objects: next to a null, pandas would round the keys.
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "paths"], dtype="object")
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "keys"], dtype="object")
             yield out.astype({"doc_id": "Int64", "set_key": "Int64"})
 
     return run
@@ -148,22 +162,21 @@ def similar_document_groups(docs: DataFrame, width: int = 5, similarity: float =
     one node.  Null and blank texts have no n-grams and no links: their component is their own id.
     Repeated rows each get a row; an empty table gives an empty result.
     """
-    source = docs.select("doc_id", "text")
+    source, percent = docs.select("doc_id", "text"), round(similarity * 100)
     filed = saved(
-        source.mapInPandas(_filed(width), "doc_id long, n_shingles long, set_key long, paths array<long>"),
+        source.mapInPandas(_filed(width, percent), "doc_id long, n_shingles long, set_key long, keys array<long>"),
         "ngram-join",
         WIDE_ROWS,
     )
     postings = shared_keys(
         filed.where("set_key is not null").select(
-            F.explode("paths").alias("key"), F.col("n_shingles").alias("size"), F.col("set_key").alias("item")
+            F.explode("keys").alias("key"), F.col("n_shingles").alias("size"), F.col("set_key").alias("item")
         )
     )
     met = postings.select(F.col("item").alias("set_key")).distinct()
     chosen = filed.groupBy("set_key").agg(F.min("doc_id").alias("chosen")).join(met, "set_key")
     texts = source.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen"))).select("set_key", "text")
     sets = saved(texts.mapInPandas(_sets(width), "item long, content binary"), "ngram-join", WIDE_ROWS)
-    percent = round(similarity * 100)
     parts = linked_groups(postings, sets, _similar(percent), _links_among(percent), similarity)
 
     grouped = filed.join(parts, F.col("set_key") == F.col("node"), "left").select(

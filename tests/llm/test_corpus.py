@@ -20,7 +20,7 @@ from isp_analytics.llm.cap_filters import near_duplicate_vectors
 from isp_analytics.llm.components import connected_components
 from isp_analytics.llm.html_text import main_text
 from isp_analytics.llm.lines import repeated_lines, segment_keys, within_edits
-from isp_analytics.llm.ngram_join import similar_document_groups
+from isp_analytics.llm.ngram_join import set_keys, similar_document_groups
 from isp_analytics.llm.packing import pack_documents
 from isp_analytics.llm.passages import remove_passages, repeated_passages
 from isp_analytics.llm.permutation_index import nearest_neighbours
@@ -101,6 +101,14 @@ def test_document_groups_equal_a_comparison_of_all_pairs(spark):
     assert not similar_document_groups(documents(spark, [])).collect()
 
 
+def test_small_sets_that_are_similar_always_share_a_key():
+    chosen = np.random.default_rng(2)
+    for n in range(20_000):
+        larger = np.sort(chosen.integers(0, 2**64, 5 * (1 + n % 5), np.uint64))
+        smaller = np.sort(chosen.permutation(larger)[: 4 * len(larger) // 5])
+        assert np.intersect1d(set_keys(larger, 80), set_keys(smaller, 80)).size
+
+
 def test_passages_are_cut_from_later_documents_only(spark):
     passage = " ".join(" ".join(words(n, 9)).capitalize() + "." for n in range(7))
     texts = [f"First start here. {passage} First end.", f"Second begins. {passage}\nSecond ends.", "Short one. Short one.", None, "", passage]
