@@ -2,7 +2,7 @@
 
 The space is turned at random and cut into two halves, each with its own random code words.  A pair of
 words is a direction, and a cap is the region around one.  Each vector belongs to the caps of all directions that
-exceed its threshold, which is set so that there are ``CAPS`` of them.  Because the nearness to a direction is the sum over
+exceed its threshold, which is set so that there are equally many for all, and more in a larger code.  Because the nearness to a direction is the sum over
 its halves, these are decoded from two short sorted lists instead of trying all pairs of words.  Similar vectors
 share a cap almost surely, others hardly ever; what shares a cap is compared on the vectors themselves.
 """
@@ -22,8 +22,9 @@ from isp_analytics.llm.components import connected_components
 from isp_analytics.llm.linking import shared_keys, smallest_linked
 from isp_analytics.llm.vectors import matrix, unit_rows, usable_vectors
 
-#: Caps that hold each vector.
-CAPS = 64
+#: Caps that hold each vector with up to so many words in each half of the code.  With more words they grow by this power of their
+#: number, because similar vectors share a smaller part of their caps the more directions there are.
+CAPS, FEW_WORDS, CAPS_GROWTH = 64, 1_600, 0.3
 
 #: There are this many directions for each vector, so that a cap holds few by chance, up to a number of words that tasks can hold.
 DIRECTIONS, MOST_WORDS = 200, 16_384
@@ -43,9 +44,10 @@ class ProductCode:
         random = np.random.default_rng(dimensions)
         self.turn = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
         self.cut = (dimensions + 1) // 2
+        self.held = held = max(CAPS, math.ceil(CAPS * (words / FEW_WORDS) ** CAPS_GROWTH))
         self.halves = [unit_rows(random.standard_normal((words, size))) for size in (self.cut, dimensions - self.cut) if size]
         # With sorted lists, the pair of the m-th and n-th word has m * n - 1 pairs before it that are as good.
-        self.ranks = np.array([(m, n) for m in range(min(CAPS, words)) for n in range(min(CAPS // (m + 1), words))]).T
+        self.ranks = np.array([(m, n) for m in range(min(held, words)) for n in range(min(held // (m + 1), words))]).T
 
     def caps(self, vectors: np.ndarray) -> np.ndarray:
         """Numbers of the caps that hold each of the unit ``vectors``, in ascending order."""
@@ -55,13 +57,13 @@ class ProductCode:
         sums, numbers = 0.0, 0
         for part, words, rank in zip((turned[:, : self.cut], turned[:, self.cut :]), self.halves, self.ranks):
             nearness = part @ words.T
-            most = min(CAPS, len(words))
+            most = min(self.held, len(words))
             best = np.argpartition(-nearness, most - 1, axis=1)[:, :most]
             values = np.take_along_axis(nearness, best, 1)
             order = np.argsort(-values, axis=1, kind="stable")
             sums = sums + np.take_along_axis(values, order, 1)[:, rank]
             numbers = numbers * len(words) + np.take_along_axis(best, order, 1)[:, rank]
-        nearest = np.argpartition(-sums, CAPS - 1, axis=1)[:, :CAPS]
+        nearest = np.argpartition(-sums, self.held - 1, axis=1)[:, : self.held]
         return np.sort(np.take_along_axis(numbers, nearest, 1), axis=1)
 
 
@@ -114,7 +116,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.9) -> DataFra
     Two vectors are linked if their cosine in double precision is at least ``similarity``; ``n_links`` counts the
     other ids linked directly, ``component_id`` is the smallest id that links lead to, and ``kept`` marks it.  Vectors that are
     null, zero or hold null or non-finite components have no links.  Equal vectors are compared as one.  A pair at a cosine of
-    0.9 is missed in about one case of a thousand, more similar ones hardly ever.
+    0.9 is missed in about one case of a thousand, however large the table is, more similar ones hardly ever.
     """
     usable = saved(usable_vectors(table), "cap-filters")
     classes = saved(

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from isp_analytics.llm import jobs
 from isp_analytics.llm.bpe import BytePairCodec, decode_documents, encode_documents
-from isp_analytics.llm.cap_filters import near_duplicate_vectors
+from isp_analytics.llm.cap_filters import MOST_WORDS, ProductCode, near_duplicate_vectors
 from isp_analytics.llm.components import connected_components
 from isp_analytics.llm.html_text import main_text
 from isp_analytics.llm.lines import repeated_lines, segment_keys, within_edits
@@ -234,6 +234,15 @@ def test_vector_groups_against_all_cosines(spark):
     assert all((rows[n].n_links, rows[n].component_id, rows[n].kept) == (0, n, True) for n, _ in ODD_VECTORS)
 
 
+def test_similar_vectors_share_a_cap_of_the_largest_code():
+    chosen, code, missed = np.random.default_rng(3), ProductCode(64, MOST_WORDS), 0
+    for _ in range(8):
+        first, other = np.linalg.qr(chosen.standard_normal((250, 64, 2)))[0].transpose(2, 0, 1)
+        second = 0.9 * first + 0.19**0.5 * other
+        missed += sum(not np.intersect1d(a, b).size for a, b in zip(code.caps(first), code.caps(second)))
+    assert missed <= 8
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title></head><body><header>Site</header><div id="cookie-notice"><p>We use cookies, fine?</p></div>
     <main><div class="content"><h1>Title &amp; more</h1><p>First paragraph, with te<b>xt</b>. And   more.<p>Second.<form>Sign up</form></div>
