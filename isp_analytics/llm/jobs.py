@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isp_analytics.llm.bpe import decode_documents, encode_documents
+from isp_analytics.llm.byte_language import identify_languages, learn_languages
 from isp_analytics.llm.cap_filters import near_duplicate_vectors
 from isp_analytics.llm.common import table
 from isp_analytics.llm.html_text import extract_main_text
@@ -19,6 +20,7 @@ from isp_analytics.llm.lines import repeated_lines
 from isp_analytics.llm.ngram_join import similar_document_groups
 from isp_analytics.llm.packing import pack_documents
 from isp_analytics.llm.passages import repeated_passages
+from isp_analytics.llm.periodic_runs import periodic_runs
 from isp_analytics.llm.permutation_index import nearest_neighbours
 from isp_analytics.llm.sharding import balanced_shards
 from isp_analytics.llm.toxicity import labelled_sample, learn_lexicon, score_toxicity
@@ -119,3 +121,31 @@ def packed_pieces(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
     return packed_pieces(pack_documents(table(spark, tables_dir, "documents"), tokenizer_file or default_tokenizer()))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``docs``: how many, the longest one, and digests of all runs and of the text without repeats.
+
+    Of equally long runs the one that starts first counts as the longest, then the one with the shorter period.
+    """
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    first = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    found = periodic_runs(docs).select("*", first.alias("_longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.col3")).alias("period"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * length div period").alias("exponent_milli")
+    return found.select("doc_id", "n_runs", "start", "length", "period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of them."""
+    docs = table(spark, tables_dir, "documents")
+    measured = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    told = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~measured)))
+    return told.select("doc_id", measured.alias("held_out"), "lang_pred", "score")
