@@ -142,12 +142,18 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork:
     Rows without a language or a letter are ignored; of the others a bounded sample of each language is used, picked by a hash
     of ``doc_id``, with a window from a place that the hash picks.  Without rows the network knows no language.
     """
-    order = F.xxhash64("doc_id", "text")
-    rows = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select("lang", "text", order.alias("_order"))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
+    rows = labelled.where("lang is not null and text is not null")
+    # One number for each language.  By it, about twice the texts wanted are let through, so that few rows are ranked.
+    share = {row.lang: 2 * SAMPLED_TEXTS / row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not share:
+        return train_network([], [])
+    shares = F.create_map(*(F.lit(part) for item in share.items() for part in item))
+    order = F.xxhash64("doc_id", F.lit(13))
+    drawn = rows.withColumn("_order", order).where((F.pmod("_order", F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)) & has_letter("text"))
     start = 1 + F.pmod("_order", F.greatest(F.lit(1), F.length("text") - WINDOW)).cast("int")
     part = F.lower(F.substring("text", start, F.lit(WINDOW))).cast("binary")
-    sample = ranked.where(F.col("_rank") <= SAMPLED_TEXTS).select("lang", part.alias("part"), "_order")
+    ranked = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "part"))
+    sample = drawn.select("lang", part.alias("part"), "_order").withColumn("_rank", ranked).where(F.col("_rank") <= SAMPLED_TEXTS)
     found = sorted(sample.collect(), key=lambda row: (row.lang, row._order))
     return train_network([bytes(row.part)[:WINDOW] for row in found], [row.lang for row in found])
 
