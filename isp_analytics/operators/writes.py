@@ -196,10 +196,10 @@ def apply_calls(db: ProviderTables, calls: DataFrame, types: tuple[str, ...] = C
 
     # New and changed rows.
     new_application_rows = new_apps.select(
-        F.col("new_id").alias("application_id"), "customer_id", "plan_id",
+        F.col("new_id").alias("application_id"), "call_id", "customer_id", "plan_id",
         F.col("call_date").alias("application_date"), F.lit(APP_NEW).alias("application_status_id"), "employee_id",
     )
-    all_apps = db.application.select(*SCHEMAS["application"].fieldNames()).unionByName(new_application_rows)
+    all_apps = db.application.select(*SCHEMAS["application"].fieldNames()).unionByName(new_application_rows.drop("call_id"))
     application = (
         all_apps.join(last_status, "application_id", "left")
         .withColumn(
@@ -226,12 +226,12 @@ def apply_calls(db: ProviderTables, calls: DataFrame, types: tuple[str, ...] = C
     )
 
     new_links = new_conns.select(
-        F.col("new_id").alias("connection_id"), "_links_before", F.posexplode("equipment_ids").alias("_pos", "equipment_id")
+        F.col("new_id").alias("connection_id"), "call_id", "_links_before", F.posexplode("equipment_ids").alias("_pos", "equipment_id")
     ).select(
-        (F.col("_links_before") + F.col("_pos") + 1).alias("connection_equipment_id"), "connection_id", "equipment_id"
+        (F.col("_links_before") + F.col("_pos") + 1).alias("connection_equipment_id"), "call_id", "connection_id", "equipment_id"
     )
     connection_equipment = db.connection_equipment.select(*SCHEMAS["connection_equipment"].fieldNames()).unionByName(
-        new_links
+        new_links.drop("call_id")
     )
     new_connections = new_conns.select(
         F.col("new_id").alias("connection_id"), "call_id", "application_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, service_history, trends, writes
 from isp_analytics.plans import loading, nightly, replay, series_sessions
+from isp_analytics.plans.daily_changes import DailyChanges
 from isp_analytics.sources import csv, storage
 from isp_analytics.sources.tables import ProviderTables, load_tables, read_table
 from isp_analytics.streaming import calls as calls_stream
@@ -255,11 +256,8 @@ def key_violation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.quarantine_tables(spark, _db(spark, tables_dir), storage.new_run_dir(spark, "quarantine"))
 
 
-def _calls_batch(spark: SparkSession, tables_dir: str, label: str, apply, tables, extra=None):
-    db = _db(spark, tables_dir)
-    result = apply(db, db.service_call)
-    extras = {name: getattr(result, name) for name in (extra or ())}
-    return replay.publish_batch(spark, storage.new_run_dir(spark, label), result, tables=tables, extra=extras)
+def _calls_batch(spark: SparkSession, tables_dir: str, label: str, apply, tables, extra: tuple[str, ...] = ()):
+    return replay.publish_batch(spark, storage.new_run_dir(spark, label), _db(spark, tables_dir), apply, tables, extra)
 
 
 def create_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,12 +296,24 @@ def register_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_call_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every logged call in call order; publish the four tables and return one outcome per call."""
+    """Apply every logged call in call order; publish what it changes and return one outcome per call."""
     db = _db(spark, tables_dir)
     published = replay.replay_log(spark, db, db.service_call, storage.new_run_dir(spark, "call-replay"))
     return published["outcomes"]
 
 
+def provider_daily_changes(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Apply the logged calls day by day and return which rows each day added or altered.
+
+    Under a ``name``, finished days are kept from earlier runs and only later ones are applied.
+    """
+    db = _db(spark, tables_dir)
+    folder = storage.named_dir(spark, "daily-changes", name) if name else storage.new_run_dir(spark, "daily-changes")
+    stored = DailyChanges(spark, db, folder)
+    stored.apply(db.service_call)
+    return stored.changed_rows()
+
+
 def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -39,6 +39,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/isp_analytics/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def named_dir(spark: SparkSession, label: str, name: str) -> str:
+    """The folder of the job run called ``name``, the same in every session that shares the root."""
+    return f"{shared_root(spark)}/isp_analytics/{label}/{name}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
