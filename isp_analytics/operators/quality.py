@@ -1,10 +1,8 @@
 """Data checks: keys, references, text limits, repeated rows and double bookings.
 
 Parquet enforces no constraint, so the checks the back office relied on are
-jobs that list the offending values.  Every check aggregates before it joins:
-a child table is reduced to one row per referenced value before the anti-join
-with its parent, so a hot value costs one partial row per partition, not a
-skewed join partition.
+jobs that list the offending values.  Values are counted before they are shuffled, so a hot one
+costs one partial row per partition, not a skewed partition.
 """
 
 from __future__ import annotations
@@ -16,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isp_analytics.functions.expressions import CONN_ACTIVE
-from isp_analytics.sources.tables import KEYS, PROVIDER_TABLES, REFERENCES, TEXT_LIMITS, ProviderTables, Reference
+from isp_analytics.sources.tables import KEYS, PROVIDER_TABLES, REFERENCES, TEXT_LIMITS, ProviderTables
+
+#: Names of the rules.
+RULE_LENGTH, RULE_NULL_KEY, RULE_DUPLICATE_KEY, RULE_ORPHAN = "length", "null_key", "duplicate_key", "orphan"
 
 
 def key_text(column: Column, dtype: T.DataType) -> Column:
@@ -58,27 +59,82 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all([check_primary_key(df, df.columns[0], name) for name, df in tables.items()])
 
 
-def orphans(db: ProviderTables, ref: Reference) -> DataFrame:
-    """Non-null values of one reference that name no parent row (or no valid code), with counts."""
-    child = db.table(ref.table)
-    values = (
-        child.where(F.col(ref.column).isNotNull())
-        .groupBy(F.col(ref.column).cast("bigint").alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    if ref.codes is not None:
-        missing = values.where(~F.col("value").isin(*ref.codes))
-    else:
-        parent = db.table(ref.parent).select(F.col(ref.parent_column).cast("bigint").alias("value"))
-        missing = values.join(parent, "value", "left_anti")
-    return missing.select(
-        F.lit(ref.table).alias("table_name"), F.lit(ref.column).alias("column_name"), "value", "row_count"
+def broken_rules(
+    db: ProviderTables, tables=PROVIDER_TABLES, references=REFERENCES, with_keys: bool = True, with_limits: bool = True
+) -> DataFrame:
+    """Every value that breaks a key, reference or length rule: ``table_name, column_name, rule, id, text, row_count``.
+
+    Each table is scanned once.  A row gives one mark for its key, one for every reference it holds and one for each
+    rule that it breaks by itself.  A reference is marked under the table it points at, so that counting
+    the marks of a value tells at once whether its key is missing or repeated; no join is needed.  Marks are
+    counted before the shuffle, so a hot value costs one row per partition.
+    """
+    domain, slots, labels = {name: n for n, name in enumerate(PROVIDER_TABLES)}, dict.fromkeys(PROVIDER_TABLES, 1), {}
+    marks: dict[str, list[Column]] = {name: [] for name in PROVIDER_TABLES}
+
+    def mark(table: str, when: Column, place: tuple[int, int], value: Column | None = None, text: Column | None = None) -> None:
+        none = F.lit(None)
+        marks[table].append(F.when(when, F.struct(
+            F.lit(place[0]).alias("domain"), F.lit(place[1]).alias("slot"),
+            (none if value is None else value).cast("bigint").alias("id"), (none if text is None else text).cast("string").alias("text"),
+        )))
+
+    def alone(table: str, column: str, rule: str, when: Column, **value: Column) -> None:
+        place = (len(domain) + len(labels), 0)
+        labels[place] = (table, column, rule)
+        mark(table, when, place, **value)
+
+    parents = {ref.parent for ref in references}
+    for name in PROVIDER_TABLES:
+        key = F.col(KEYS[name])
+        if name in parents or (with_keys and name in tables):
+            mark(name, key.isNotNull(), (domain[name], 0), key)
+        if with_keys and name in tables:
+            labels[domain[name], 0] = (name, KEYS[name], RULE_DUPLICATE_KEY)
+            alone(name, KEYS[name], RULE_NULL_KEY, key.isNull())
+        for column, limit in TEXT_LIMITS.get(name, {}).items() if with_limits and name in tables else ():
+            alone(name, column, RULE_LENGTH, F.length(column) > limit, text=F.col(column))
+    for ref in references:
+        column = F.col(ref.column)
+        if ref.table not in tables:
+            continue
+        if ref.codes is not None:
+            alone(ref.table, ref.column, RULE_ORPHAN, column.isNotNull() & ~column.isin(*ref.codes), value=column)
+            continue
+        place = (domain[ref.parent], slots[ref.parent])
+        slots[ref.parent] += 1
+        labels[place] = (ref.table, ref.column, RULE_ORPHAN)
+        mark(ref.table, column.isNotNull(), place, column)
+
+    found = _union_all([
+        db.table(name).select(F.explode(F.array_compact(F.array(*columns))).alias("mark")).select("mark.*")
+        for name, columns in marks.items() if columns
+    ])
+    numbers = range(max(slots.values()))
+    counts = found.groupBy("domain", "id", "text").agg(*(F.count(F.when(F.col("slot") == n, 1)).alias(f"_{n}") for n in numbers))
+    own_rule = F.col("domain") >= len(domain)
+    broken = [F.when(F.col("_0") > F.when(own_rule, 0).otherwise(1), F.struct(F.lit(0).alias("slot"), F.col("_0").alias("row_count")))]
+    broken += [
+        F.when((F.col("_0") == 0) & (F.col(f"_{n}") > 0), F.struct(F.lit(n).alias("slot"), F.col(f"_{n}").alias("row_count")))
+        for n in numbers[1:]
+    ]
+    # A short list, one entry for each rule.
+    named = F.create_map(*(
+        part for (place, slot), (table, column, rule) in labels.items()
+        for part in (F.lit(place * len(numbers) + slot), F.struct(F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit(rule).alias("rule")))
+    ))
+    rows = counts.select("domain", "id", "text", F.explode(F.array_compact(F.array(*broken))).alias("_broken"))
+    rows = rows.withColumn("_rule", named[F.col("domain") * len(numbers) + F.col("_broken.slot")]).where("_rule is not null")
+    return rows.select(
+        F.col("_rule.table").alias("table_name"), F.col("_rule.column").alias("column_name"), F.col("_rule.rule").alias("rule"),
+        "id", "text", F.col("_broken.row_count").alias("row_count"),
     )
 
 
 def check_foreign_keys(db: ProviderTables, references=REFERENCES) -> DataFrame:
-    """Orphaned references for every declared reference of the provider tables."""
-    return _union_all([orphans(db, ref) for ref in references])
+    """Orphaned references for every declared reference of the provider tables: values that name no parent row, with counts."""
+    found = broken_rules(db, references=references, with_keys=False, with_limits=False)
+    return found.select("table_name", "column_name", F.col("id").alias("value"), "row_count")
 
 
 def payment_dedup(payment: DataFrame) -> DataFrame:
@@ -108,10 +164,7 @@ def equipment_double_booking(db: ProviderTables) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Row-level rules shared by the checked load and the quarantine.
-
-RULE_LENGTH, RULE_NULL_KEY, RULE_DUPLICATE_KEY, RULE_ORPHAN = "length", "null_key", "duplicate_key", "orphan"
-
+# Splitting tables into clean and quarantined rows.
 
 def flag_rows(db: ProviderTables, name: str) -> DataFrame:
     """Table ``name`` with ``_long`` and ``_orphan``: the columns breaking a length limit or a reference."""
@@ -146,37 +199,8 @@ def load_violations(db: ProviderTables, tables=PROVIDER_TABLES) -> DataFrame:
     ``value`` is the offending text, key or reference as text (NULL for a NULL
     key); ``row_count`` counts the rows holding it.
     """
-    parts = []
-    for name in tables:
-        df = db.table(name)
-        key = KEYS[name]
-        keys = check_primary_key(df, key, name).select(
-            "table_name",
-            F.lit(key).alias("column_name"),
-            F.when(F.col("violation") == "null", F.lit(RULE_NULL_KEY)).otherwise(F.lit(RULE_DUPLICATE_KEY)).alias("rule"),
-            F.col("key_value").alias("value"),
-            "row_count",
-        )
-        parts.append(keys)
-        for column, limit in TEXT_LIMITS.get(name, {}).items():
-            parts.append(
-                df.where(F.length(F.col(column)) > limit)
-                .groupBy(F.col(column).alias("value"))
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(
-                    F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit(RULE_LENGTH).alias("rule"), "value", "row_count",
-                )
-            )
-        for ref in REFERENCES:
-            if ref.table == name:
-                parts.append(
-                    orphans(db, ref).select(
-                        "table_name", "column_name", F.lit(RULE_ORPHAN).alias("rule"),
-                        F.col("value").cast("string").alias("value"), "row_count",
-                    )
-                )
-    return _union_all(parts)
+    value = F.coalesce("text", F.col("id").cast("string")).alias("value")
+    return broken_rules(db, tables).select("table_name", "column_name", "rule", value, "row_count")
 
 
 def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:

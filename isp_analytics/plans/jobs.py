@@ -368,7 +368,7 @@ def monthly_finance_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     payments = read_table(spark, tables_dir, "payment")
     totals = incremental.MonthlyPaymentTotals(spark, storage.new_run_dir(spark, "monthly-totals"))
     start = F.lit(INCREMENTAL_START).cast("timestamp_ntz")
-    totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial"))
+    totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial load"))
     return totals.merge(payments.where(F.col("recorded_at") >= start), F.to_date("recorded_at"))
 
 

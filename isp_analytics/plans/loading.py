@@ -4,6 +4,9 @@ A load reads each table under its declared schema (a file whose columns do not
 fit fails the read), lists every length, key and reference violation, and
 writes the nine typed tables only when that list is empty.  Nothing is written
 otherwise, so downstream jobs never see a half-checked load.
+
+A clean load can go to the catalog instead of a folder.  Tables that refer to applications are bucketed by application there, so
+that reports join and aggregate them without shuffling them first.
 """
 
 from __future__ import annotations
@@ -14,11 +17,18 @@ from dataclasses import dataclass
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isp_analytics.operators import quality
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import PROVIDER_TABLES, SCHEMAS, ProviderTables
 
+#: Buckets of a catalog table, and the rows that one application may have in a bucketed one.
+BUCKETS, BUCKET_ROWS = 64, 20_000_000
+
+#: The database property that marks a complete load.
+LOADED = "isp_analytics.loaded"
+
 
 class LoadRejected(RuntimeError):
     """Raised by a strict load that found violations; ``violations`` lists them."""
@@ -43,11 +53,14 @@ def read_declared(spark: SparkSession, source_dir: str) -> ProviderTables:
     })
 
 
-def load_provider_tables(spark: SparkSession, source_dir: str, target_dir: str, strict: bool = False) -> LoadResult:
+def load_provider_tables(
+    spark: SparkSession, source_dir: str, target_dir: str, strict: bool = False, database: str | None = None
+) -> LoadResult:
     """Check the provider tables of ``source_dir`` and publish them to ``target_dir`` when clean.
 
     With ``strict``, a violation raises :class:`LoadRejected` instead of
-    returning an unpublished result.
+    returning an unpublished result.  With ``database``, the tables are also registered in that new database of the catalog,
+    bucketed by application.
     """
     db = read_declared(spark, source_dir)
     violations = quality.load_violations(db)
@@ -55,10 +68,45 @@ def load_provider_tables(spark: SparkSession, source_dir: str, target_dir: str,
         if strict:
             raise LoadRejected(violations)
         return LoadResult(violations, False, None)
-    tables = storage.publish(spark, target_dir, {name: db.table(name) for name in PROVIDER_TABLES})
+    if database is None:
+        tables = storage.publish(spark, target_dir, {name: db.table(name) for name in PROVIDER_TABLES})
+    else:
+        publish_to_catalog(spark, db, database, target_dir)
+        loaded = catalog_tables(spark, database)
+        tables = {name: loaded.table(name) for name in PROVIDER_TABLES}
     return LoadResult(violations, True, tables)
 
 
+def publish_to_catalog(spark: SparkSession, db: ProviderTables, database: str, folder: str, buckets: int = BUCKETS) -> None:
+    """Register the provider tables in the new ``database``, with their files under ``folder``.
+
+    Tables with an ``application_id`` are bucketed and sorted by it.  One task reads a whole bucket, so a table in which one application has more than
+    ``BUCKET_ROWS`` rows is left as it is; its reports aggregate it before they shuffle.  The database counts as loaded only
+    once all tables are there.
+    """
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    for name in PROVIDER_TABLES:
+        rows = db.table(name)
+        if "application_id" in rows.columns:
+            busiest = rows.where("application_id is not null").groupBy("application_id").count().agg(F.max("count")).first()[0]
+            # Rows without an application need no bucket of their own, but they share one.
+            missing = rows.where("application_id is null").count()
+            if max(busiest or 0, missing) <= BUCKET_ROWS:
+                dealt = rows.repartition(buckets, "application_id")
+                dealt.write.bucketBy(buckets, "application_id").sortBy("application_id").saveAsTable(f"{database}.{name}")
+                continue
+        rows.write.saveAsTable(f"{database}.{name}")
+    spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ('{LOADED}' = 'yes')")
+
+
+def catalog_tables(spark: SparkSession, database: str) -> ProviderTables:
+    """The provider tables of a ``database`` that :func:`publish_to_catalog` has finished."""
+    described = spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").collect()
+    if not any(LOADED in str(row.info_value) for row in described):
+        raise FileNotFoundError(f"the tables of {database} were not loaded completely")
+    return ProviderTables(**{name: spark.table(f"{database}.{name}") for name in PROVIDER_TABLES})
+
+
 def quarantine_tables(spark: SparkSession, db: ProviderTables, target_dir: str) -> DataFrame:
     """Write the clean rows of every provider table and the quarantined rows; return the summary.
 

@@ -9,10 +9,9 @@ job resumes where it left off and neither loses nor repeats rows.
   dropped however late it arrives; the parquet file sink commits each batch
   exactly once.
 * :func:`daily_revenue_stream` counts payments in daily windows of their
-  payment date with seven days of allowed lateness.  The lateness rule is
+  payment date with seven days of allowed lateness and publishes a day when these have passed.  The lateness rule is
   judged per row (``recorded_at`` against the payment date), so the result does
-  not depend on how rows fall into micro-batches; the watermark then lets
-  Spark drop the state of finished days.
+  not depend on how rows fall into micro-batches.
 * :func:`monthly_finance_stream` keeps the monthly finance report current.  Its
   distinct counts are not additive across batches, so each batch stores its
   rows reduced to one per (month, application, payment) and recomputes only the
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from isp_analytics.operators.reports import finance_by_month
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import SCHEMAS, ProviderTables
-from isp_analytics.streaming.sinks import BatchVersionedTable, upsert
+from isp_analytics.streaming.sinks import BatchStore, BatchVersionedTable, upsert
 
 LATENESS_DAYS = 7
 
@@ -88,53 +87,55 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def daily_revenue_stream(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Daily payment windows by payment date, with seven days of lateness; return the stored days.
+#: On-time payments of days that still wait for others, once each.
+OPEN_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("payment_id", T.LongType()), T.StructField("amount", T.DecimalType(10, 2))])
+CLOCK_SCHEMA = T.StructType([T.StructField("latest", T.TimestampNTZType())])
+
+
+def _days(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("day").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("revenue"))
+
+
+def daily_revenue_stream(stream: DataFrame, store: str, checkpoint: str, input_ended: bool = True) -> DataFrame:
+    """Daily payment windows by payment date, with seven days of lateness; return one row per day.
 
     A payment counts only if recorded before ``payment_date + 8 days`` at
-    00:00, and copies of a payment count once.  Late rows go to a side table
-    ``<store>/late``.  Day rows are upserted into ``<store>/days`` as Spark
-    updates them, so the stored table is current after every batch and a day's
-    row is final once the watermark has passed it.
+    00:00, and copies of a payment count once.  Payments arrive in the order in which they were recorded, so the latest ``recorded_at`` is
+    the clock: once it reaches that time, a day's row is published, and it never changes again.  Until then its payments wait in
+    the state, which holds about eight days of them.  If the ``input_ended``, the days still waiting are returned as well, but not
+    published: a restart goes on with them.
+
+    Every batch stores its published days, its late rows, the open payments and the clock together under ``store``.
     """
     spark = stream.sparkSession
-    cutoff = F.date_add(F.col("payment_date"), LATENESS_DAYS + 1).cast("timestamp_ntz")
-    # Midnight UTC of the payment date as an instant, so that windows do not depend on the session time zone.
-    event_time = F.timestamp_seconds(F.unix_date(F.col("payment_date")).cast("bigint") * 86400)
-    on_time = (
-        stream.where(F.col("payment_date").isNotNull() & (F.col("recorded_at") < cutoff))
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{LATENESS_DAYS + 1} days")
-        .dropDuplicates(["payment_id", "event_time"])
-    )
-    windows = on_time.groupBy(F.window("event_time", "1 day")).agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("revenue")
-    )
-    days = BatchVersionedTable(spark, f"{store}/days", DAILY_SCHEMA)
-    late = BatchVersionedTable(spark, f"{store}/late", late_payments(spark.createDataFrame([], SCHEMAS["payment"])).schema)
-
-    def write_days(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-            "payments",
-            "revenue",
+    state = BatchStore(spark, store)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = state.newest("clock", CLOCK_SCHEMA, batch_id)
+        clock = before.union(batch.select(F.col("recorded_at").alias("latest"))).agg(F.max("latest").alias("latest"))
+        cutoff = F.date_add(F.col("payment_date"), LATENESS_DAYS + 1).cast("timestamp_ntz")
+        # Rows of a day that was published already would come out of order; they are too late as well.
+        on_time = batch.where(
+            (F.col("recorded_at") < cutoff) & (cutoff > F.coalesce(before.agg(F.max("latest")).scalar(), F.lit("0001-01-01").cast("timestamp_ntz")))
+        )
+        waiting = state.newest("open", OPEN_SCHEMA, batch_id).unionByName(
+            on_time.select(F.col("payment_date").alias("day"), "payment_id", "amount")
+        ).dropDuplicates(["payment_id", "day"])
+        final = F.date_add("day", LATENESS_DAYS + 1).cast("timestamp_ntz") <= F.coalesce(
+            clock.select("latest").scalar(), F.lit("0001-01-01").cast("timestamp_ntz")
         )
-        days.apply(batch_id, lambda current: upsert(current, updates, ["day"]))
+        state.write(batch_id, {
+            "days": _days(waiting.where(final)), "open": waiting.where(~final), "late": late_payments(batch), "clock": clock,
+        })
 
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        late.apply(batch_id, lambda current: current.unionByName(late_payments(batch)))
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    published = state.all("days", DAILY_SCHEMA)
+    return published.unionByName(_days(state.newest("open", OPEN_SCHEMA))) if input_ended else published
 
-    q_days = (
-        windows.writeStream.outputMode("update").foreachBatch(write_days)
-        .option("checkpointLocation", f"{checkpoint}/days").trigger(availableNow=True).start()
-    )
-    q_late = (
-        stream.writeStream.foreachBatch(write_late)
-        .option("checkpointLocation", f"{checkpoint}/late").trigger(availableNow=True).start()
-    )
-    _run(q_days)
-    _run(q_late)
-    return days.read()
+
+def late_side_output(spark: SparkSession, store: str) -> DataFrame:
+    """The late payments that :func:`daily_revenue_stream` set aside under ``store``, copies included."""
+    return BatchStore(spark, store).all("late", late_payments(spark.createDataFrame([], SCHEMAS["payment"])).schema)
 
 
 FINANCE_REDUCED_SCHEMA = T.StructType([

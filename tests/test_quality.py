@@ -11,7 +11,7 @@ from fixture import (
     APPLICATION, CONNECTION_EQUIPMENT, EMPLOYEE, EQUIPMENT, JOB_POSITION, PAYMENT, SERVICE_CONNECTION, SUBSCRIBER,
     TARIFF_PLAN, write_fixture,
 )
-from isp_analytics.operators import quality
+from isp_analytics.operators import quality, reports
 from isp_analytics.plans import loading
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import KEYS, PROVIDER_TABLES, SCHEMAS, load_tables
@@ -71,3 +71,33 @@ def test_quarantine_accounts_for_every_row(spark, fixture_dir, odd_dir, name):
         key = KEYS[name]
         assert clean.groupBy(key).count().where("count > 1").count() == 0
         assert clean.where(F.col(key).isNull()).count() == 0
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_checks_scan_each_table_once(spark, sf0001):
+    db = load_tables(spark, sf0001)
+    assert scans(quality.load_violations(db)) == len(PROVIDER_TABLES)
+    assert scans(quality.check_foreign_keys(db)) <= len(PROVIDER_TABLES)
+
+
+def test_reports_on_bucketed_tables_do_not_shuffle_by_application(spark, sf0001, scratch):
+    db = load_tables(spark, sf0001)
+    database = "load_" + os.path.basename(scratch).replace("-", "_").lower()
+    loading.publish_to_catalog(spark, db, database, f"{scratch}/catalog", buckets=8)
+    loaded = loading.catalog_tables(spark, database)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for tables, expected in ((db, True), (loaded, False)):
+            plan = reports.monthly_finance(tables)._jdf.queryExecution().executedPlan().toString()
+            shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(application_id" in line]
+            assert bool(shuffles) == expected, plan
+        assert sorted(map(str, reports.monthly_finance(loaded).collect())) == sorted(map(str, reports.monthly_finance(db).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    spark.sql(f"CREATE DATABASE {database}_open LOCATION '{scratch}/open'")
+    with pytest.raises(FileNotFoundError):
+        loading.catalog_tables(spark, f"{database}_open")

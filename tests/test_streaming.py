@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -16,7 +17,6 @@ from isp_analytics.sources.tables import load_tables, read_table
 from isp_analytics.streaming import calls as calls_stream
 from isp_analytics.streaming import incremental
 from isp_analytics.streaming import payments as payments_stream
-from isp_analytics.streaming.sinks import BatchVersionedTable
 
 PARTS = 6
 _clock = int(time.time())
@@ -63,21 +63,31 @@ def test_dedup_stream_with_restart_equals_batch(spark, staged_payments):
     assert normalise(tuple(r) for r in out.collect()) == normalise(tuple(r) for r in quality.payment_dedup(payments).collect())
 
 
-def test_daily_revenue_stream_with_restart_equals_batch(spark, staged_payments):
-    payments, parts, run = staged_payments
-    inbox = os.path.join(run, "inbox")
-    _arrive(parts[:2], inbox)
-    payments_stream.daily_revenue_stream(payments_stream.payment_stream(spark, inbox, 1), f"{run}/store", f"{run}/ck")
-    _arrive(parts[2:], inbox)
-    out = payments_stream.daily_revenue_stream(payments_stream.payment_stream(spark, inbox, 1), f"{run}/store", f"{run}/ck")
+def _on_time_days(payments):
     cutoff = F.date_add("payment_date", 8).cast("timestamp_ntz")
-    expected = (
+    return (
         payments.where(F.col("payment_date").isNotNull() & (F.col("recorded_at") < cutoff))
         .dropDuplicates(["payment_id"])
         .groupBy(F.col("payment_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("revenue"))
     )
-    assert normalise(tuple(r) for r in out.collect()) == normalise(tuple(r) for r in expected.collect())
+
+
+def test_daily_revenue_stream_publishes_a_day_once_it_is_final(spark, staged_payments):
+    payments, parts, run = staged_payments
+    inbox = os.path.join(run, "inbox")
+    expected = normalise(tuple(r) for r in _on_time_days(payments).collect())
+    _arrive(parts[:2], inbox)
+    first = payments_stream.daily_revenue_stream(
+        payments_stream.payment_stream(spark, inbox, 1), f"{run}/store", f"{run}/ck", input_ended=False
+    ).collect()
+    clock = spark.read.parquet(*parts[:2]).agg(F.max("recorded_at")).first()[0].date()
+    # Every day whose eight days are over, none of the others, and none that changes later.
+    due = {row for row in expected if row[0] is not None and dt.date.fromisoformat(row[0]) + dt.timedelta(days=8) <= clock}
+    assert set(normalise(tuple(r) for r in first)) == due and len(first) == len(due) > 0
+    _arrive(parts[2:], inbox)
+    out = payments_stream.daily_revenue_stream(payments_stream.payment_stream(spark, inbox, 1), f"{run}/store", f"{run}/ck")
+    assert normalise(tuple(r) for r in out.collect()) == expected
 
 
 def test_monthly_finance_stream_with_restart_equals_report(spark, sf0001, staged_payments):
@@ -118,21 +128,24 @@ def test_replay_stream_with_restart_equals_batch_replay(spark, sf0001, scratch):
         assert got == want, name
 
 
-def test_incremental_totals_equal_full_computation_and_ignore_reruns(spark, sf0001, scratch):
+def test_incremental_totals_after_every_day_and_after_reruns(spark, sf0001, scratch):
     payments = read_table(spark, sf0001, "payment")
     totals = incremental.MonthlyPaymentTotals(spark, f"{scratch}/totals")
     start = F.lit("2023-07-01").cast("timestamp_ntz")
-    totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial"))
-    later = payments.where(F.col("recorded_at") >= start)
-    days = sorted({r.d for r in later.select(F.to_date("recorded_at").alias("d")).distinct().collect()})
-    for day in days[:3]:
-        totals.merge(later.where(F.to_date("recorded_at") == F.lit(day)), F.to_date("recorded_at"))
-    first_three = normalise(tuple(r) for r in totals.totals().collect())
-    totals.merge(later.where(F.to_date("recorded_at") == F.lit(days[1])), F.to_date("recorded_at"))
-    assert normalise(tuple(r) for r in totals.totals().collect()) == first_three
-    final = totals.merge(later, F.to_date("recorded_at"))
-    expected = incremental.monthly_totals(payments)
-    assert normalise(tuple(r) for r in final.collect()) == normalise(tuple(r) for r in expected.collect())
+    totals.merge(payments.where(F.col("recorded_at") < start), F.lit("initial load"))
+    later, day = payments.where(F.col("recorded_at") >= start), F.to_date("recorded_at")
+    days = sorted({r.d for r in later.select(day.alias("d")).distinct().collect()})
+
+    def rows(df):
+        return normalise(tuple(r) for r in df.collect())
+
+    totals.merge(later.where(day <= F.lit(days[30])), day)
+    so_far = rows(totals.totals())
+    assert rows(totals.merge(later.where(day == F.lit(days[7])), day)) == so_far
+    assert rows(totals.merge(later, day)) == rows(incremental.monthly_totals(payments))
+    for n in (0, 17, 30, 31, len(days) - 2):
+        known = payments.where(day <= F.lit(days[n]))
+        assert rows(totals.totals(after=str(days[n]))) == rows(incremental.monthly_totals(known)), days[n]
 
 
 def test_late_side_output_lists_the_late_payments(spark, staged_payments):
@@ -140,7 +153,10 @@ def test_late_side_output_lists_the_late_payments(spark, staged_payments):
     inbox = os.path.join(run, "inbox")
     _arrive(parts, inbox)
     payments_stream.daily_revenue_stream(payments_stream.payment_stream(spark, inbox, 2), f"{run}/store", f"{run}/ck")
-    schema = payments_stream.late_payments(payments).schema
-    side = BatchVersionedTable(spark, f"{run}/store/late", schema).read().dropDuplicates(["payment_id"])
-    expected = payments_stream.late_arrivals(payments)
-    assert normalise(tuple(r) for r in side.collect()) == normalise(tuple(r) for r in expected.collect())
+    side = payments_stream.late_side_output(spark, f"{run}/store").dropDuplicates(["payment_id"])
+    expected = [
+        (r.payment_id, r.payment_date, r.recorded_at, (r.recorded_at.date() - r.payment_date).days)
+        for r in payments.distinct().collect()
+        if r.payment_date is not None and r.recorded_at.date() >= r.payment_date + dt.timedelta(days=8)
+    ]
+    assert normalise(tuple(r) for r in side.collect()) == normalise(expected)
