@@ -9,9 +9,11 @@ Words repeat, so each task remembers the ids of the pieces it has seen.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -138,13 +140,21 @@ def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 class LibraryCodec(BytePairCodec):
-    """The same ids from the tokenizer file's own library, which is asked for each piece once."""
+    """The same ids from the tokenizer file's own library, which is asked for each piece once.
+
+    It encodes only, so it needs none of the tables of the merges.
+    """
 
     def __init__(self, definition: str):
-        super().__init__(definition)
+        # Spark runs a task for each core already; threads inside the tasks would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.added = {token.content: number for number, token in self.library.get_added_tokens_decoder().items()}
+        self.entries = 1 + max(self.library.get_vocab(with_added_tokens=True).values())
+        self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
+        self.pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         return np.array(self.library.encode(piece, add_special_tokens=False).ids, np.int32).tobytes()
@@ -154,6 +164,12 @@ class LibraryCodec(BytePairCodec):
         self.pieces.update((piece, array("i", encoding.ids).tobytes()) for piece, encoding in zip(pieces, found))
 
 
+@lru_cache(maxsize=1)
+def worker_codec(definition: str) -> LibraryCodec:
+    """The codec that all tasks of a worker process share, one after the other."""
+    return LibraryCodec(definition)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), BATCH_DOCUMENTS):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the article.
 HIDDEN_TAGS = frozenset(
-    "head title style noscript template svg math canvas object iframe audio video map select option textarea button form "
+    "head title style noscript template svg math canvas object iframe audio video map select option textarea button "
     "label input nav header footer aside menu dialog fieldset".split()
 )
 
@@ -74,24 +74,35 @@ _PIECE = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
 def _named_apart(tag: str, attributes: str) -> set[str]:
-    """Words in the names of an element that mark it as something else than the article."""
+    """Words in the names of an element that mark it as something else than the article; a form is marked by its tag."""
+    own = {tag} & {"form"}
     if not attributes or tag in ("html", "body", "article", "main"):
-        return set()
+        return own
     names = " ".join("".join(found) for kind, *found in _MARKS.findall(attributes) if kind.lower() != "id" or tag not in TITLED_TAGS)
-    return OTHER_PARTS.intersection(part.lower() for part in _NAME_PART.findall(names))
+    return own | OTHER_PARTS.intersection(part.lower() for part in _NAME_PART.findall(names))
 
 
-def _set_apart(tag: str, attributes: str) -> bool:
-    """Whether an element is left out whatever it holds."""
+def _hidden(attributes: str) -> bool:
+    """Whether the attributes hide an element: ``hidden``, ``aria-hidden`` or a style without display."""
+    for name, *values in _ATTRIBUTE.findall(attributes) if _MAY_HIDE.search(attributes) else ():
+        name, value = name.lower(), "".join("".join(values).lower().split())
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value):
+            return True
+    return False
+
+
+def _set_apart(tag: str, attributes: str, around: list[str]) -> bool:
+    """Whether an element is left out whatever it holds.  The header of an article belongs to it."""
     if tag in HIDDEN_TAGS:
-        return True
-    return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+        return tag != "header" or "article" not in around
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and _hidden(attributes)
 
 
 def _of_the_article(blocks: list[tuple[tuple[str, ...], str]], names: set[str]) -> bool:
@@ -156,7 +167,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag not in EMPTY_TAGS and not piece[4].endswith("/"):
             open_tags.append(tag)
             if not apart:
-                if _set_apart(tag, piece[4]):
+                if _set_apart(tag, piece[4], open_tags):
                     apart = len(open_tags)
                 elif names := _named_apart(tag, piece[4]):
                     named.append((len(open_tags), len(blocks), names))
@@ -198,7 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts, markup and comments of
     readers: character references decoded, white space single, blocks in page order with a space between them.
-    A null or empty page, and one without an article, gives an empty text.
+    A null or empty page, and one without an article, gives an empty text.  Repeated rows are answered row by row, and an
+    empty table gives an empty one.
     """
 
     def texts(html: pd.Series) -> pd.Series:

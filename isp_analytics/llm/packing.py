@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isp_analytics.llm.bpe import LibraryCodec
+from isp_analytics.llm.bpe import LibraryCodec, worker_codec
 from isp_analytics.llm.common import WIDE_ROWS, saved
 
 #: Tokens in a sequence, and the id that ends each document.
@@ -39,8 +39,8 @@ def _encoded(definition, width: str):
     """Pieces of each document's ids, and at the end one row with the document frequencies of the task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = LibraryCodec(definition.value)
-        size = len(codec.strings)
+        codec = worker_codec(definition.value)
+        size = codec.entries
         order = np.random.default_rng(0).permutation(size)
         frequencies = np.zeros(size, np.int64)
         names = [field.split()[0] for field in _PIECE.split(", ")]
@@ -186,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         text = file.read()
-    entries = len(LibraryCodec(text).strings)
+    entries = LibraryCodec(text).entries
     width = "<u2" if entries <= 65_536 else "<u4"
     encoded = docs.select("doc_id", "text").mapInPandas(_encoded(spark.sparkContext.broadcast(text), width), _PIECE)
     encoded = saved(encoded, "packing", WIDE_ROWS)

@@ -42,7 +42,7 @@ STEM_LETTERS, STEM_ENDINGS = 3, 5
 EDITED, QUOTED, WINDOW = 0.6, 0.25, 150
 
 #: Words whose verdict a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W_]+")
 _QUOTE = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
@@ -217,7 +217,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
             yield batch[[word not in words and not word.startswith(tuple(stems)) and weights[word] > 0 for word in batch["word"]]]
 
     harmless = counts.where("clean > 0").select("word").mapInPandas(near, "word string")
-    return Lexicon(words, stems, frozenset(row.word for row in harmless.orderBy("word").limit(10 * LEXICON_SIZE).collect()))
+    # All of them: they are some of the words of the labelled texts, of which there is a bounded number.
+    return Lexicon(words, stems, frozenset(row.word for row in harmless.collect()))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = LexiconAutomaton(shared.value)
         for texts in batches:
-            if len(weights) > REMEMBERED_WORDS:
+            if len(weights) > REMEMBERED_WORDS + len(shared.value.harmless):
                 weights = LexiconAutomaton(shared.value)
             yield pd.Series([toxicity_score(text or "", weights) for text in texts], dtype="float64")
 

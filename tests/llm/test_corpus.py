@@ -18,7 +18,7 @@ from isp_analytics.llm import jobs
 from isp_analytics.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from isp_analytics.llm.cap_filters import MOST_WORDS, ProductCode, near_duplicate_vectors
 from isp_analytics.llm.components import connected_components
-from isp_analytics.llm.html_text import main_text
+from isp_analytics.llm.html_text import extract_main_text, main_text
 from isp_analytics.llm.lines import repeated_lines, segment_keys, within_edits
 from isp_analytics.llm.ngram_join import set_keys, similar_document_groups
 from isp_analytics.llm.packing import pack_documents
@@ -269,6 +269,20 @@ def test_names_do_not_remove_parts_that_read_like_an_article():
     assert main_text(f'<body><div class="no-ads"><h1>Title</h1><p>{text}</p><div class="ad">{text}</div></div></body>') == f"Title {text}"
 
 
+def test_words_in_values_forms_around_the_page_and_headers_of_articles(spark):
+    text = "The river rose again in spring, and the town, which had waited for months, was not ready for it."
+    pages = [
+        f'<body><article><h1>River</h1><section data-title="the hidden cost"><p>{text}</p></section><p hidden>Secret.</p><p aria-hidden="true">x</p></article></body>',
+        f'<body><form action="/page"><nav>Menu</nav><div><h1>River</h1><p>{text}</p><p>{text}</p><input value="x"></div></form><form><p>Sign up</p></form></body>',
+        f"<body><header>Site name</header><article><header><h1>River</h1><p>What happened.</p></header><p>{text}</p></article></body>",
+        None, "", "<nav>Menu</nav>",
+    ]
+    rows = spark.createDataFrame([(n, "u", page, "x") for n, page in enumerate([*pages, pages[0]])], "page_id long, url string, html string, text string")
+    found = {row.page_id: row for row in extract_main_text(rows).collect()}
+    assert [found[n].text for n in range(7)] == [f"River {text}", f"River {text} {text}", f"River What happened. {text}", "", "", "", f"River {text}"]
+    assert found[0].n_chars == len(found[0].text) and not extract_main_text(rows.limit(0)).collect()
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = jobs.default_tokenizer()
     library = Tokenizer.from_file(path)
