@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.llm.common import saved, table
+from isp_analytics.llm.common import WIDE_ROWS, saved, table
 from isp_analytics.llm.jobs import TOXIC_SCORE, default_tokenizer, toxicity_of
 from isp_analytics.llm.lines import repeated_lines
 from isp_analytics.llm.ngram_join import similar_document_groups
@@ -66,5 +66,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-").lower())
+        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-").lower(), WIDE_ROWS)
     return docs
