@@ -39,33 +39,41 @@ def connection_facts(connections: DataFrame) -> DataFrame:
     )
 
 
-def payment_facts(payments: DataFrame) -> DataFrame:
-    """One row per application with payment rows.
+def payment_totals(db: ProviderTables, *by: str | F.Column) -> DataFrame:
+    """Payments grouped ``by`` columns made from ``application_id`` and ``payment_date``.
 
     ``paid`` sums every row's amount (copies included; NULL if all are NULL),
     ``k`` counts non-null amounts, ``n_rows`` counts rows, ``n_ids`` counts
-    distinct payment ids and ``last_date`` is the latest payment date.
+    distinct payment ids and ``last_date`` is the latest payment date.  Where the tables come with stored
+    totals per application and day, these are added up instead: copies of a payment are exact, so no id is in two groups.
     """
-    return (
-        payments.where(F.col("application_id").isNotNull())
-        .groupBy("application_id")
-        .agg(
+    if db.payment_days is None:
+        return db.payment.groupBy(*by).agg(
             F.sum("amount").alias("paid"),
             F.count("amount").alias("k"),
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("payment_id").alias("n_ids"),
             F.max("payment_date").alias("last_date"),
         )
+    return db.payment_days.groupBy(*by).agg(
+        *(F.sum(name).alias(name) for name in ("paid", "k", "n_rows", "n_ids")), F.max("payment_date").alias("last_date")
     )
 
 
+def payment_facts(db: ProviderTables) -> DataFrame:
+    """One row per application with payment rows: the columns of :func:`payment_totals`."""
+    return payment_totals(db, "application_id").where(F.col("application_id").isNotNull())
+
+
 def application_facts(db: ProviderTables, with_payments: bool = False) -> DataFrame:
     """Every application with its connection facts (and optionally payment facts).
 
     Adds ``wc = max(n_conn, 1)``, the number of rows the application
     contributes to a left join with its connections, and, with payments,
-    ``wp = max(n_rows, 1)``.
+    ``wp = max(n_rows, 1)``.  Where the tables come with stored facts, these are returned.
     """
+    if db.application_facts is not None:
+        return db.application_facts
     apps = db.application.select(
         "application_id", "customer_id", "plan_id", "application_date", "application_status_id"
     )
@@ -77,7 +85,7 @@ def application_facts(db: ProviderTables, with_payments: bool = False) -> DataFr
         F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1)).alias("wc"),
     )
     if with_payments:
-        out = out.join(payment_facts(db.payment), "application_id", "left").select(
+        out = out.join(payment_facts(db), "application_id", "left").select(
             *out.columns,
             "paid",
             F.coalesce("k", F.lit(0)).alias("k"),

@@ -45,6 +45,7 @@ from isp_analytics.operators.facts import (
     application_facts,
     connection_facts,
     payment_facts,
+    payment_totals,
     staff_application_stats,
 )
 from isp_analytics.sources.tables import ProviderTables
@@ -103,13 +104,12 @@ def recent_customer_payments(db: ProviderTables, months: int = 3) -> DataFrame:
     ``months`` calendar months earlier (a missing day clamps to month end).
     Plans sharing a name merge; repeated payment rows count again.
     """
-    anchor = db.payment.select(F.max("payment_date")).scalar()
-    recent = db.payment.where(F.col("payment_date") >= F.add_months(anchor, -months))
-    per_app = (
-        recent.where(F.col("application_id").isNotNull())
-        .groupBy("application_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.count("amount").alias("k"))
-    )
+    payments = db.payment if db.payment_days is None else db.payment_days
+    anchor = payments.select(F.max("payment_date")).scalar()
+    in_window = F.col("application_id").isNotNull() & (F.col("payment_date") >= F.add_months(anchor, -months))
+    name = "payment" if db.payment_days is None else "payment_days"
+    recent = payment_totals(db.with_tables(**{name: payments.where(in_window)}), "application_id")
+    per_app = recent.select("application_id", F.col("n_rows").alias("n"), F.col("paid").alias("total"), "k")
     rows = (
         per_app.join(db.application.select("application_id", "customer_id", "plan_id"), "application_id")
         .join(db.subscriber.select("customer_id", "full_name"), "customer_id")
@@ -137,11 +137,7 @@ def recent_customer_payments(db: ProviderTables, months: int = 3) -> DataFrame:
 
 def last_payment_by_customer(db: ProviderTables) -> DataFrame:
     """Latest payment date per customer over all their applications."""
-    per_app = (
-        db.payment.where(F.col("application_id").isNotNull() & F.col("payment_date").isNotNull())
-        .groupBy("application_id")
-        .agg(F.max("payment_date").alias("d"))
-    )
+    per_app = payment_facts(db).where(F.col("last_date").isNotNull()).select("application_id", F.col("last_date").alias("d"))
     return (
         per_app.join(db.application.select("application_id", "customer_id"), "application_id")
         .where(F.col("customer_id").isNotNull())
@@ -574,12 +570,9 @@ def monthly_finance(db: ProviderTables) -> DataFrame:
     Each payment row counts once per connection of its application (at least
     once) in ``total_revenue``, and repeated rows count again, as in the back office.
     """
-    per_app_month = (
-        db.payment.where(F.col("application_id").isNotNull())
-        .groupBy("application_id", F.trunc("payment_date", "month").alias("month"))
-        .agg(F.count_distinct("payment_id").alias("n_ids"), F.sum("amount").alias("amount"))
-    )
-    return finance_by_month(db, per_app_month)
+    per_app_month = payment_totals(db, "application_id", F.trunc("payment_date", "month").alias("month"))
+    per_app_month = per_app_month.where(F.col("application_id").isNotNull())
+    return finance_by_month(db, per_app_month.select("application_id", "month", "n_ids", F.col("paid").alias("amount")))
 
 
 def finance_by_month(db: ProviderTables, per_app_month: DataFrame) -> DataFrame:
@@ -661,7 +654,7 @@ def quarterly_connections(db: ProviderTables) -> DataFrame:
     links = db.connection_equipment.where(F.col("connection_id").isNotNull()).groupBy("connection_id").agg(
         F.count(F.lit(1)).alias("n_links")
     )
-    paid = payment_facts(db.payment).select("application_id", "paid").join(
+    paid = payment_facts(db).select("application_id", "paid").join(
         db.application.select("application_id"), "application_id"
     )
     conns = (

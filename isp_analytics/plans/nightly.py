@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isp_analytics.operators import reports
+from isp_analytics.operators.facts import application_facts, payment_totals
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import ProviderTables
 
@@ -22,13 +23,26 @@ DATED = ("overdue_customers", "payment_aging")
 CONCURRENT_REPORTS = 4
 
 
+def with_stored_facts(spark: SparkSession, db: ProviderTables, folder: str) -> ProviderTables:
+    """``db`` with the aggregates that many reports share, written once: payments per application and day, and facts per application.
+
+    The payment table, by far the largest, is read only here.
+    """
+    days = payment_totals(db, "application_id", "payment_date").drop("last_date")
+    db = db.with_tables(**storage.publish(spark, f"{folder}/payments", {"payment_days": days}))
+    facts = application_facts(db, with_payments=True)
+    return db.with_tables(**storage.publish(spark, f"{folder}/applications", {"application_facts": facts}))
+
+
 def refresh_reports(
     spark: SparkSession, db: ProviderTables, target_dir: str, as_of: dt.date | str = reports.DEFAULT_AS_OF
 ) -> DataFrame:
     """Write every report to ``<target_dir>/<report_name>``; return each report's row count.
 
+    Aggregates that several reports need are computed and stored first, under ``<target_dir>/facts``.
     The folder is marked as published once all reports are written, so a refresh that stopped half way shows.
     """
+    db = with_stored_facts(spark, db, f"{target_dir}/facts")
 
     def write(name: str) -> str:
         fn = reports.REPORTS[name]

@@ -114,6 +114,9 @@ class ProviderTables:
     connection_equipment: DataFrame
     service_call: DataFrame | None = None
     sine_sample: DataFrame | None = None
+    #: Stored aggregates of the tables above, for runs of many reports: payments per application and day, and facts per application.
+    payment_days: DataFrame | None = None
+    application_facts: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -123,7 +126,7 @@ class ProviderTables:
         return replace(self, **tables)
 
     def names(self) -> list[str]:
-        return [f.name for f in fields(self) if getattr(self, f.name) is not None]
+        return [f.name for f in fields(self) if f.name in SCHEMAS and getattr(self, f.name) is not None]
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
