@@ -591,25 +591,26 @@ def finance_by_month(db: ProviderTables, per_app_month: DataFrame) -> DataFrame:
         (F.col("amount") * F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1))).alias("revenue"),
         F.coalesce("act", F.lit(0)).alias("act"),
     )
-    return (
-        rows.groupBy("month")
-        .agg(
-            F.sum("n_ids").alias("payments_count"),
-            F.sum("revenue").cast(MONEY).alias("total_revenue"),
-            F.count_distinct("customer_id").alias("paying_customers"),
-            F.sum("act").alias("active_connections"),
-        )
-        .select(
-            "month",
-            month_label(F.col("month")).alias("month_year"),
-            "payments_count",
-            "total_revenue",
-            ratio(F.col("total_revenue"), F.col("payments_count")).alias("avg_payment"),
-            "paying_customers",
-            "active_connections",
-            ratio(F.col("total_revenue"), F.col("active_connections")).alias("revenue_per_connection"),
-        )
-        .orderBy(F.desc_nulls_first("month"))
+    totals = rows.groupBy("month").agg(
+        F.sum("n_ids").alias("payments_count"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.count_distinct("customer_id").alias("paying_customers"),
+        F.sum("act").alias("active_connections"),
+    )
+    return finance_rows(totals).orderBy(F.desc_nulls_first("month"))
+
+
+def finance_rows(totals: DataFrame) -> DataFrame:
+    """The columns of :func:`monthly_finance` from each month's counts and revenue."""
+    return totals.select(
+        "month",
+        month_label(F.col("month")).alias("month_year"),
+        "payments_count",
+        "total_revenue",
+        ratio(F.col("total_revenue"), F.col("payments_count")).alias("avg_payment"),
+        "paying_customers",
+        "active_connections",
+        ratio(F.col("total_revenue"), F.col("active_connections")).alias("revenue_per_connection"),
     )
 
 

@@ -13,9 +13,7 @@ job resumes where it left off and neither loses nor repeats rows.
   judged per row (``recorded_at`` against the payment date), so the result does
   not depend on how rows fall into micro-batches.
 * :func:`monthly_finance_stream` keeps the monthly finance report current.  Its
-  distinct counts are not additive across batches, so each batch stores its
-  rows reduced to one per (month, application, payment) and recomputes only the
-  months it touched from those reductions.
+  distinct counts are not additive across batches, so the ids counted in each month are kept as exact bitmaps.
 """
 
 from __future__ import annotations
@@ -24,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isp_analytics.operators.reports import finance_by_month
+from isp_analytics.functions.expressions import CONN_ACTIVE, MONEY
+from isp_analytics.operators.reports import finance_rows
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import SCHEMAS, ProviderTables
-from isp_analytics.streaming.sinks import BatchStore, BatchVersionedTable, upsert
+from isp_analytics.streaming.sinks import BatchStore
 
 LATENESS_DAYS = 7
 
@@ -138,72 +137,68 @@ def late_side_output(spark: SparkSession, store: str) -> DataFrame:
     return BatchStore(spark, store).all("late", late_payments(spark.createDataFrame([], SCHEMAS["payment"])).schema)
 
 
-FINANCE_REDUCED_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()),
-    T.StructField("application_id", T.LongType()),
-    T.StructField("payment_id", T.LongType()),
-    T.StructField("amount", T.DecimalType(30, 2)),
-])
-
+#: Totals of a month after a batch that touched it, and the ids counted in them.  A bitmap marks ids of one ``kind`` in a range of 32,768.
+MONTH_TOTALS = "month date, batch bigint, payments_count bigint, total_revenue decimal(30,2), paying_customers bigint, active_connections bigint"
+MONTH_IDS = "month date, kind string, bucket bigint, ids binary"
 
-def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, checkpoint: str) -> DataFrame:
-    """Keep the monthly finance report current as payments stream in; return the stored report.
-
-    Each batch is reduced to one row per (month, application, payment) with
-    the amount of all its copies and stored under ``<store>/reduced``,
-    partitioned by month and then by batch id.  The months the batch touched
-    are recomputed from the reductions of those months only (partition pruning
-    skips every other month) and upserted into ``<store>/report``.  Application
-    and connection tables are joined as given.  A replayed batch overwrites
-    exactly its own partitions and rewrites the same report version.
-    """
-    spark = stream.sparkSession
-    reduced_root = f"{store}/reduced"
-    report = BatchVersionedTable(spark, f"{store}/report", _finance_schema(db))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if report.is_applied(batch_id):
-            return
-        reduction = (
-            batch.where(F.col("application_id").isNotNull())
-            .groupBy(F.trunc("payment_date", "month").alias("month"), "application_id", "payment_id")
-            .agg(F.sum("amount").cast("decimal(30,2)").alias("amount"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
-        )
-        (
-            reduction.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch").parquet(reduced_root)
-        )
-        stored = spark.read.schema(REDUCED_FILE_SCHEMA).parquet(reduced_root)
-        # The months of one batch are calendar months: a short list, safe to bring to the driver.
-        months = [r.month for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
-        in_touched = F.col("month").isin([m for m in months if m is not None])
-        if None in months:
-            in_touched = in_touched | F.col("month").isNull()
-        relevant = stored.where(in_touched & (F.col("batch") <= batch_id))
-        per_app_month = relevant.groupBy("application_id", "month").agg(
-            F.count_distinct("payment_id").alias("n_ids"), F.sum("amount").alias("amount")
-        )
-        updates = finance_by_month(db, per_app_month)
-        report.apply(batch_id, lambda current: upsert(current, updates, ["month"]))
 
-    query = (
-        stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _marked(rows: DataFrame, kind: str, column: str) -> DataFrame:
+    """Bitmaps of the non-null ids in ``column`` of each month."""
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy("month", F.lit(kind).alias("kind"), F.bitmap_bucket_number(column).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("ids"))
     )
-    _run(query)
-    return report.read()
 
 
-#: Reduced payments as stored: the data columns, then the two partition columns.
-REDUCED_FILE_SCHEMA = T.StructType([
-    T.StructField("application_id", T.LongType()),
-    T.StructField("payment_id", T.LongType()),
-    T.StructField("amount", T.DecimalType(30, 2)),
-    T.StructField("month", T.DateType()),
-    T.StructField("batch", T.LongType()),
-])
+def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, checkpoint: str) -> DataFrame:
+    """Keep the monthly finance report current as payments stream in; return the report.
 
+    Revenue adds up over batches.  Distinct payments, customers and active connections don't, so their ids are kept as exact
+    bitmaps for each month.  A batch merges its own into those of the months that it touches, and counts the bits; it reads no earlier payments.
+    Application and connection tables are joined as they stand when the job starts.  Every batch publishes its totals
+    and bitmaps together under its id, so a replayed batch counts once.
+    """
+    state = BatchStore(stream.sparkSession, store)
+    connections = db.service_connection.where(F.col("application_id").isNotNull())
+    weights = connections.groupBy("application_id").agg(F.count(F.lit(1)).alias("n_conn"))
+    # Once for all batches of the run.
+    applications = db.application.select("application_id", "customer_id").join(weights, "application_id", "left").checkpoint()
+    active = connections.where(F.col("connection_status_id") == CONN_ACTIVE).select("application_id", "connection_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("application_id").isNotNull()).withColumn("month", F.trunc("payment_date", "month")).persist()
+        try:
+            # One row per application and month first, so that a busy application is no burden for the joins.
+            paid = rows.groupBy("application_id", "month").agg(F.sum("amount").alias("amount")).join(applications, "application_id")
+            known = rows.join(applications.select("application_id"), "application_id", "left_semi")
+            marks = _marked(known, "payment", "payment_id").unionByName(_marked(paid, "customer", "customer_id"))
+            marks = marks.unionByName(_marked(paid.join(active, "application_id"), "connection", "connection_id"))
+
+            months = paid.select("month").distinct()
+            newest = F.max_by(F.struct("batch", "total_revenue"), "batch")
+            earlier = state.all("totals", MONTH_TOTALS, batch_id).groupBy("month").agg(newest.alias("_last"))
+            # Calendar months, a short list.
+            before = earlier.join(months.withColumnRenamed("month", "_month"), F.col("month").eqNullSafe(F.col("_month")), "left_semi").collect()
+            for last in sorted({row["_last"].batch for row in before}):
+                here = [row.month for row in before if row["_last"].batch == last]
+                touched = F.coalesce(F.col("month").isin([m for m in here if m is not None]), F.lit(None in here))
+                marks = marks.unionByName(state.newest("ids", MONTH_IDS, last + 1).where(touched))
+            ids = marks.groupBy("month", "kind", "bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+
+            revenue = paid.select("month", (F.col("amount") * F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1))).alias("revenue"))
+            old = earlier.select("month", F.col("_last.total_revenue").alias("revenue"))
+            revenue = revenue.unionByName(old).groupBy("month").agg(F.sum("revenue").cast("decimal(30,2)").alias("total_revenue"))
+            counts = ids.groupBy("month").agg(*(
+                F.coalesce(F.sum(F.when(F.col("kind") == kind, F.bitmap_count("ids"))), F.lit(0)).alias(name)
+                for kind, name in (("payment", "payments_count"), ("customer", "paying_customers"), ("connection", "active_connections"))
+            )).withColumnRenamed("month", "_month")
+            totals = revenue.join(counts, F.col("month").eqNullSafe(F.col("_month"))).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            state.write(batch_id, {"totals": totals.select(*(part.split()[0] for part in MONTH_TOTALS.split(", "))), "ids": ids})
+        finally:
+            rows.unpersist()
 
-def _finance_schema(db: ProviderTables) -> T.StructType:
-    empty = db.payment.sparkSession.createDataFrame([], FINANCE_REDUCED_SCHEMA)
-    return finance_by_month(db, empty.select("application_id", "month", F.lit(0).cast("bigint").alias("n_ids"), "amount")).schema
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    columns = ("payments_count", "total_revenue", "paying_customers", "active_connections")
+    last = state.all("totals", MONTH_TOTALS).groupBy("month").agg(F.max_by(F.struct(*columns), "batch").alias("_row")).select("month", "_row.*")
+    return finance_rows(last.withColumn("total_revenue", F.col("total_revenue").cast(MONEY)))

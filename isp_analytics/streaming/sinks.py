@@ -69,18 +69,18 @@ class BatchStore:
         names = [name for name in storage.list_dirs(self.spark, self.path) if name.startswith(_PREFIX) and int(name[len(_PREFIX):]) < before]
         return [f"{self.path}/{name}" for name in names if storage.is_published(self.spark, f"{self.path}/{name}")]
 
-    def _read(self, name: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    def _read(self, name: str, schema: T.StructType | str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
 
-    def newest(self, name: str, schema: T.StructType, before: int = 1 << 62) -> DataFrame:
+    def newest(self, name: str, schema: T.StructType | str, before: int = 1 << 62) -> DataFrame:
         """What the last batch earlier than ``before`` wrote as ``name`` (empty if none)."""
         return self._read(name, schema, self._folders(before)[-1:])
 
-    def all(self, name: str, schema: T.StructType) -> DataFrame:
-        """What all batches wrote as ``name``."""
-        return self._read(name, schema, self._folders(1 << 62))
+    def all(self, name: str, schema: T.StructType | str, before: int = 1 << 62) -> DataFrame:
+        """What all batches earlier than ``before`` wrote as ``name``."""
+        return self._read(name, schema, self._folders(before))
 
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         storage.publish(self.spark, f"{self.path}/{_PREFIX}{batch_id:012d}", tables)
