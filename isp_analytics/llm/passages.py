@@ -26,6 +26,9 @@ PASSAGE_WORDS = 30
 #: those among the first and last so many words, so one of ``PASSAGE_WORDS`` and twice this number is always found.
 CUT_WINDOW = 10
 
+#: Bits of the table that tells which digests may repeat, 16 MB whatever the size of the corpus.
+SKETCH_BITS = 1 << 27
+
 #: An odd factor, and its inverse in 64 bits, for digests of spans from running sums.
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -107,11 +110,41 @@ def text_spans(text: str, least_words: int, known: WordHashes) -> np.ndarray:
     return spans[apart]
 
 
-def _spans(least_words: int):
+def _digests(least_words: int):
+    """The digests of the spans of each text, once for each text and place."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            found = [text_spans(text, least_words, known) for text in batch["text"]]
+            found = [text_spans(text, least_words, known)[:, 4] for text in batch["text"]]
+            yield pd.DataFrame({"digest": np.concatenate([np.empty(0, np.int64), *found])})
+
+    return run
+
+
+def _sketch(digests: DataFrame) -> np.ndarray:
+    """One bit for each value that ``digests`` may have in its lowest bits, set if one has it: a table of fixed size."""
+    place = F.pmod("digest", F.lit(SKETCH_BITS))
+    parts = digests.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    sketch = np.zeros(SKETCH_BITS // 8 + 4096, np.uint8)
+    for row in parts.collect():
+        sketch[row.bucket * 4096 : (row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    return sketch
+
+
+def _spans(least_words: int, sketch):
+    """The spans of each text whose digest may be in the ``sketch``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, bits = WordHashes(), sketch.value
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                spans = text_spans(text, least_words, known)
+                # Places count from 1 in the bitmaps, with 0 alone before them.
+                place = spans[:, 4] % SKETCH_BITS
+                place = np.where(place > 0, place - 1 + 32_768, 0)
+                found.append(spans[bits[place >> 3] >> (place & 7) & 1 > 0])
             out = pd.DataFrame(np.concatenate([np.empty((0, 5), np.int64), *found]), columns=["start", "stop", "low", "high", "digest"])
             owners = np.repeat(np.arange(len(batch)), [len(spans) for spans in found])
             of = batch[["doc_id", "version"]].astype({"doc_id": "Int64"}).iloc[owners].reset_index(drop=True)
@@ -142,8 +175,11 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     Null and blank texts have none.  Rows repeated with the same id and text count as one document; different texts
     under one id are apart.  A null id comes before all others.
     """
-    spans = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    spans = spans.mapInPandas(_spans(least_words), "doc_id long, version long, start int, stop int, low int, high int, digest long")
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    # Few spans repeat.  Their digests are found first, so that the others are never written or shuffled with their places.
+    digests = texts.mapInPandas(_digests(least_words), "digest long").groupBy("digest").count().where("count > 1")
+    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(saved(digests.select("digest"), "passages", WIDE_ROWS)))
+    spans = texts.mapInPandas(_spans(least_words, sketch), "doc_id long, version long, start int, stop int, low int, high int, digest long")
     again = later_occurrences(saved(spans, "passages", WIDE_ROWS), "digest")
     in_text = Window.partitionBy("doc_id", "version").orderBy("low", "high")
     before = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
