@@ -1,15 +1,17 @@
 """Removal of lines that nearly equal an earlier line, by edit distance.
 
-With at most ``MAX_EDITS`` edits between two lines, one of ``MAX_EDITS + 1`` segments of the first occurs
-unchanged in the second, shifted by no more than the edits allow.  Each line is therefore
-filed under its own segments and under the substrings of the same place and size that a
-line of its own or a slightly smaller length could have as segments.  Lines that share such a key are compared with a
-bit-parallel edit distance in a band of a few diagonals.
+Lines are compared word by word, and more words may differ the longer they are; short lines are compared by
+characters.  With at most ``n`` edits between two lines, one of ``n + 1`` segments of the shorter one occurs
+unchanged in the other, shifted by no more than the edits allow.  Each line is therefore filed under its own segments
+and under the substrings of the same place and size that a line of a slightly smaller length could have as segments.
+Few of these keys repeat, so the repeated ones are found first and only they are written with their lines.
+Lines that share a key are compared with a bit-parallel edit distance in a band of a few diagonals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -20,17 +22,34 @@ from pyspark.sql import functions as F
 
 from isp_analytics.llm.common import WIDE_ROWS, saved
 from isp_analytics.llm.linking import linked_groups, shared_keys
-from isp_analytics.llm.passages import later_occurrences
+from isp_analytics.llm.passages import digest_sketch, in_sketch, later_occurrences
+from isp_analytics.llm.shingles import REMEMBERED_WORDS, WordHashes, mixed
 
-#: Edits between two lines that count as the same, and the characters a line needs for that; shorter ones must be equal.
+#: Two lines are compared word by word if both have so many words.
+WORD_LINE = 16
+
+#: Edits in characters between two shorter lines that count as the same, and the characters both need for that; others must be equal.
 MAX_EDITS, EDITED_LENGTH = 2, 24
 
 #: Lines with fewer characters are never removed.
 LEAST_LENGTH = 10
 
+#: An odd factor, and its inverse in 64 bits, for digests of segments from running sums.
+_FACTOR = 0xC2B2AE3D27D4EB4F
+_INVERSE = pow(_FACTOR, -1, 2**64)
+
+
+def edited_words(words: int) -> int:
+    """Words that may be changed, added or left out between two lines, the shorter of which has so many ``words``.
+
+    The keys of a line grow with the cube of this number, so it grows with the square root of the length: 2 of 16 words,
+    4 of 100, 9 of 500.
+    """
+    return max(2, math.isqrt(words // 6))
+
 
-def within_edits(first: str, second: str, most: int) -> bool:
-    """Whether the edit distance of two strings is ``most`` or less.
+def within_edits(first: Sequence, second: Sequence, most: int) -> bool:
+    """Whether the edit distance of two strings or lists of words is ``most`` or less.
 
     Bit ``n`` of each word is the cell ``n - most`` rows from the diagonal.  The distance is followed down the
     lowest diagonal of the band and then along the last row.
@@ -48,7 +67,7 @@ def within_edits(first: str, second: str, most: int) -> bool:
             for m, other in enumerate(second, 1):
                 above, line[m] = line[m], min(above + (char != other), line[m] + 1, line[m - 1] + 1)
         return line[rows] <= most
-    places: dict[str, int] = {}
+    places: dict = {}
     for place, char in enumerate(second):
         places[char] = places.get(char, 0) | 1 << place + most
     width = 2 * most + 1
@@ -71,30 +90,63 @@ def within_edits(first: str, second: str, most: int) -> bool:
     return distance <= most
 
 
-@lru_cache(4096)
-def _segments(length: int, most: int) -> list[tuple[int, int, int]]:
-    """Start and end of each substring to file a line of ``length`` characters under, and what tells its kind."""
+@lru_cache(2048)
+def _segments(length: int, by_words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each substring to file a line of ``length`` words or characters under, and what tells its kind."""
     found = []
-    for other in range(length - most, length + 1):
-        longer, at = length - other, 0
+    for other in range(length, (WORD_LINE if by_words else EDITED_LENGTH) - 1, -1):
+        most, longer, at = edited_words(other) if by_words else MAX_EDITS, length - other, 0
+        if longer > most:
+            break
         for segment in range(most + 1):
             size = other // (most + 1) + (segment >= most + 1 - other % (most + 1))
             # A match has at most `segment` edits on its left and `most - segment` on its right.
             low = max(at - segment, at + longer - (most - segment), 0)
             high = min(at + segment, at + longer + (most - segment), length - size)
-            found += [(start, start + size, other * (most + 1) + segment) for start in range(low, high + 1)]
+            kind = (other * (most + 1) + segment) * 2 + by_words
+            found += [(start, start + size, kind) for start in range(low, high + 1)]
             at += size
-    return found
-
-
-def segment_keys(line: str, most: int = MAX_EDITS) -> set[int]:
-    """Keys of a line, such that two lines within ``most`` edits have one in common."""
-    data, digest = line.encode("utf-32-le", "surrogatepass"), xxhash.xxh3_64_intdigest
-    return {digest(data[4 * start : 4 * stop], kind) - 2**63 for start, stop, kind in _segments(len(line), most)}
+    starts, stops, kinds = np.array(found, np.int64).reshape(-1, 3).T
+    return starts, stops, mixed(kinds.astype(np.uint64))
+
+
+def _filed_under(symbols: np.ndarray, lengths: np.ndarray, by_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of lines and a key of each; the lines lie one after the other in ``symbols``."""
+    powers, back = (np.cumprod(np.full(len(symbols) + 1, factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(symbols * powers[:-1]))
+    begins = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        starts, stops, kinds = _segments(int(length), by_words)
+        of = np.flatnonzero(lengths == length)
+        low, high = begins[of, None] + starts, begins[of, None] + stops
+        yield np.repeat(of, len(starts)), mixed((sums[high] - sums[low]) * back[low] + kinds).ravel().view(np.int64)
+
+
+def segment_keys(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of ``lines`` and a key of each, such that two lines that nearly equal each other have a key in common."""
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    words = [line.split() for line in lines]
+    count = np.array([len(line) for line in words], np.int64)
+    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    # An edit of one character makes a word more or less at most.
+    short = (count < WORD_LINE + MAX_EDITS) & (np.array([len(line) for line in lines], np.int64) >= EDITED_LENGTH)
+    for chosen, by_words in ((np.flatnonzero(count >= WORD_LINE), True), (np.flatnonzero(short), False)):
+        if by_words:
+            symbols = np.array([known[word] for n in chosen for word in words[n]], np.uint64)
+            lengths = count[chosen]
+        else:
+            symbols = np.frombuffer("".join(lines[n] for n in chosen).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            symbols = mixed(symbols + np.uint64(1))
+            lengths = np.array([len(lines[n]) for n in chosen], np.int64)
+        for of, found in _filed_under(symbols, lengths, by_words):
+            owners.append(chosen[of])
+            keys.append(found)
+    return np.concatenate(owners), np.concatenate(keys)
 
 
-def _trimmed(first: str, second: str) -> tuple[str, str]:
-    """Both strings without the beginning and end that they share."""
+def _trimmed(first: Sequence, second: Sequence) -> tuple[Sequence, Sequence]:
+    """Both without the beginning and end that they share."""
     for ends in range(2):
         low, high = 0, min(len(first), len(second))
         while low < high:
@@ -105,21 +157,31 @@ def _trimmed(first: str, second: str) -> tuple[str, str]:
     return first, second
 
 
+def near_equal(first: str, second: str) -> bool:
+    """Whether few enough words, or characters in short lines, differ between two lines."""
+    ours, theirs = first.split(), second.split()
+    words = min(len(ours), len(theirs))
+    if words >= WORD_LINE:
+        return within_edits(*_trimmed(ours, theirs), edited_words(words))
+    return min(len(first), len(second)) >= EDITED_LENGTH and within_edits(*_trimmed(first, second), MAX_EDITS)
+
+
 def _similar(content: bytes, others: list[bytes]) -> list[bool]:
     line = content.decode("utf-8")
-    return [within_edits(*_trimmed(line, other.decode("utf-8")), MAX_EDITS) for other in others]
+    return [near_equal(line, other.decode("utf-8")) for other in others]
 
 
 def _links_among(contents: list[bytes]) -> np.ndarray:
     lines = [content.decode("utf-8") for content in contents]
-    # An edit changes the counts of two characters at most, which rules out nearly all pairs.
+    # An edited word changes the counts of two words at most, an edited character those of three.  This rules out nearly all pairs.
     counts = np.zeros((len(lines), 64), np.int32)
     for n, line in enumerate(lines):
-        counts[n] = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64)
+        counts[n] = np.bincount([hash(word) % 64 for word in line.split()], minlength=64)
+    most = np.array([max(3 * MAX_EDITS, 2 * edited_words(words)) for words in counts.sum(axis=1).tolist()])
     linked = np.zeros((len(lines), len(lines)), bool)
     for n, line in enumerate(lines):
-        for m in np.flatnonzero(np.abs(counts[:n] - counts[n]).sum(axis=1) <= 2 * MAX_EDITS):
-            linked[n, m] = linked[m, n] = within_edits(*_trimmed(line, lines[m]), MAX_EDITS)
+        for m in np.flatnonzero(np.abs(counts[:n] - counts[n]).sum(axis=1) <= np.minimum(most[:n], most[n])):
+            linked[n, m] = linked[m, n] = near_equal(line, lines[m])
     return linked
 
 
@@ -145,29 +207,46 @@ def _placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"])
             for start, stop in text_lines(text)
         ]
-        yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "stop", "digest"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "stop", "digest"])
 
 
-def _filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keys, items = [], []
-        for text in batch["text"]:
-            for start, stop in text_lines(text):
-                if stop - start >= EDITED_LENGTH - MAX_EDITS:
-                    found = segment_keys(text[start:stop])
-                    keys += found
-                    items += [_line_digest(text[start:stop])] * len(found)
-        yield pd.DataFrame({"key": np.array(keys, np.int64), "size": 0, "item": np.array(items, np.int64)})
+def _distinct_lines(texts: pd.Series) -> dict[int, str]:
+    """The lines of some texts by digest, so that a line that they repeat is handled once."""
+    return {_line_digest(text[start:stop]): text[start:stop] for text in texts for start, stop in text_lines(text)}
 
 
-def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known = WordHashes()
     for batch in batches:
-        rows = [
-            (line["digest"], text[line["start"] : line["stop"]].encode())
-            for text, lines in zip(batch["text"], batch["lines"])
-            for line in lines
-        ]
-        yield pd.DataFrame(rows, columns=["item", "content"])
+        yield pd.DataFrame({"digest": segment_keys(list(_distinct_lines(batch["text"]).values()), known)[1]})
+
+
+def _filed(sketch):
+    """Each line with those of its keys that may be in the ``sketch``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, bits = WordHashes(), sketch.value
+        for batch in batches:
+            lines = _distinct_lines(batch["text"])
+            owners, keys = segment_keys(list(lines.values()), known)
+            repeated = in_sketch(keys, bits)
+            yield pd.DataFrame({"key": keys[repeated], "size": 0, "item": np.array(list(lines), np.int64)[owners[repeated]]})
+
+    return run
+
+
+def _contents(sketch):
+    """The lines whose digest may be in the ``sketch``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = sketch.value
+        for batch in batches:
+            lines = _distinct_lines(batch["text"])
+            items = np.array(list(lines), np.int64)
+            items = items[in_sketch(items, bits)]
+            yield pd.DataFrame({"item": items, "content": [lines[item].encode() for item in items.tolist()]})
+
+    return run
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -175,25 +254,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``version`` (a digest of the text), ``start`` and ``stop`` (offsets in the original text, in
     characters) and ``first_doc_id``, the document whose line is kept: the first one by document id and
-    offset in a group of lines that edits link, directly or through others.  Pass the result to ``remove_passages`` to cut the lines out.
-    Null texts and lines under ``LEAST_LENGTH`` characters are left alone.  Rows repeated with the same id
-    and text count as one document.  A null id comes before all others.
+    offset in a group of lines that ``near_equal`` links, directly or through others.  Pass the result to ``remove_passages`` to cut the lines out.
+    Null texts and lines under ``LEAST_LENGTH`` characters are left alone; an empty table has no such lines.  Lines of any length are
+    compared whole.  Rows repeated with the same id and text count as one document.  A null id comes before all others.
     """
-    source = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    lines = source.mapInPandas(_placed, "doc_id long, version long, start int, stop int, digest long")
-    lines = saved(lines, "lines", WIDE_ROWS)
-    postings = shared_keys(source.mapInPandas(_filed, "key long, size long, item long"))
-
-    compared = postings.select(F.col("item").alias("digest")).distinct()
-    place = F.struct("doc_id", "version", "start", "stop")
-    chosen = lines.groupBy("digest").agg(F.min(place).alias("at")).join(compared, "digest")
-    wanted = chosen.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version")).agg(
-        F.collect_list(F.struct("digest", "at.start", "at.stop")).alias("lines")
-    )
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    texts = source.join(saved(wanted, "lines"), here).select("text", "lines")
-    contents = saved(texts.mapInPandas(_contents, "item long, content binary"), "lines", WIDE_ROWS)
-    parts = linked_groups(postings, contents, _similar, _links_among)
+    context = docs.sparkSession.sparkContext
+    source = docs.where("text is not null").select("text")
+    # Ids pass through Python as text, because large ones beside nulls would become floating-point numbers.
+    named = docs.where("text is not null").select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("version"), "text")
+    lines = named.mapInPandas(_placed, "doc_id string, version long, start int, stop int, digest long")
+    lines = saved(lines.withColumn("doc_id", F.col("doc_id").cast("long")), "lines", WIDE_ROWS)
+
+    keys = source.mapInPandas(_keys, "digest long").groupBy("digest").count().where("count > 1")
+    repeated = context.broadcast(digest_sketch(saved(keys.select("digest"), "lines", WIDE_ROWS)))
+    postings = shared_keys(saved(source.mapInPandas(_filed(repeated), "key long, size long, item long"), "lines", WIDE_ROWS))
+    compared = context.broadcast(digest_sketch(postings.select(F.col("item").alias("digest"))))
+    contents = source.mapInPandas(_contents(compared), "item long, content binary").dropDuplicates(["item"])
+    parts = linked_groups(postings, saved(contents, "lines", WIDE_ROWS), _similar, _links_among)
 
     grouped = lines.join(parts, F.col("digest") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "version", "start", "stop", F.coalesce("component", "digest").alias("part"))

@@ -122,7 +122,7 @@ def _digests(least_words: int):
     return run
 
 
-def _sketch(digests: DataFrame) -> np.ndarray:
+def digest_sketch(digests: DataFrame) -> np.ndarray:
     """One bit for each value that ``digests`` may have in its lowest bits, set if one has it: a table of fixed size."""
     place = F.pmod("digest", F.lit(SKETCH_BITS))
     parts = digests.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
@@ -132,6 +132,14 @@ def _sketch(digests: DataFrame) -> np.ndarray:
     return sketch
 
 
+def in_sketch(digests: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Whether each of ``digests`` (signed) may be one of those that the ``sketch`` was made of; true for all that are."""
+    # Places count from 1 in the bitmaps, with 0 alone before them.
+    place = digests % SKETCH_BITS
+    place = np.where(place > 0, place - 1 + 32_768, 0)
+    return sketch[place >> 3] >> (place & 7) & 1 > 0
+
+
 def _spans(least_words: int, sketch):
     """The spans of each text whose digest may be in the ``sketch``."""
 
@@ -141,10 +149,7 @@ def _spans(least_words: int, sketch):
             found = []
             for text in batch["text"]:
                 spans = text_spans(text, least_words, known)
-                # Places count from 1 in the bitmaps, with 0 alone before them.
-                place = spans[:, 4] % SKETCH_BITS
-                place = np.where(place > 0, place - 1 + 32_768, 0)
-                found.append(spans[bits[place >> 3] >> (place & 7) & 1 > 0])
+                found.append(spans[in_sketch(spans[:, 4], bits)])
             out = pd.DataFrame(np.concatenate([np.empty((0, 5), np.int64), *found]), columns=["start", "stop", "low", "high", "digest"])
             owners = np.repeat(np.arange(len(batch)), [len(spans) for spans in found])
             of = batch[["doc_id", "version"]].astype({"doc_id": "Int64"}).iloc[owners].reset_index(drop=True)
@@ -178,7 +183,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     # Few spans repeat.  Their digests are found first, so that the others are never written or shuffled with their places.
     digests = texts.mapInPandas(_digests(least_words), "digest long").groupBy("digest").count().where("count > 1")
-    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(saved(digests.select("digest"), "passages", WIDE_ROWS)))
+    sketch = docs.sparkSession.sparkContext.broadcast(digest_sketch(saved(digests.select("digest"), "passages", WIDE_ROWS)))
     spans = texts.mapInPandas(_spans(least_words, sketch), "doc_id long, version long, start int, stop int, low int, high int, digest long")
     again = later_occurrences(saved(spans, "passages", WIDE_ROWS), "digest")
     in_text = Window.partitionBy("doc_id", "version").orderBy("low", "high")

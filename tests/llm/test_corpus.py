@@ -19,12 +19,13 @@ from isp_analytics.llm.bpe import BytePairCodec, decode_documents, encode_docume
 from isp_analytics.llm.cap_filters import MOST_WORDS, ProductCode, near_duplicate_vectors
 from isp_analytics.llm.components import connected_components
 from isp_analytics.llm.html_text import extract_main_text, main_text
-from isp_analytics.llm.lines import repeated_lines, segment_keys, within_edits
+from isp_analytics.llm.lines import edited_words, near_equal, repeated_lines, segment_keys, text_lines, within_edits
 from isp_analytics.llm.ngram_join import set_keys, similar_document_groups
 from isp_analytics.llm.packing import pack_documents
 from isp_analytics.llm.passages import remove_passages, repeated_passages
 from isp_analytics.llm.permutation_index import nearest_neighbours
 from isp_analytics.llm.sharding import balanced_shards
+from isp_analytics.llm.shingles import WordHashes
 from isp_analytics.llm.toxicity import Lexicon, LexiconAutomaton, learn_lexicon, score_toxicity, toxicity_score
 
 #: Extra columns have names that the operators use inside.
@@ -42,7 +43,7 @@ def words(seed: int, count: int) -> list[str]:
     return ["".join(chosen.choice("abcdefgh") for _ in range(6)) for _ in range(count)]
 
 
-def distance(first: str, second: str) -> int:
+def distance(first, second) -> int:
     row = list(range(len(second) + 1))
     for n, char in enumerate(first, 1):
         above, row[0] = row[0], n
@@ -156,8 +157,54 @@ def test_banded_distance_and_segments_equal_the_full_table():
         edits = distance(first, second)
         for most in range(4):
             assert within_edits(first, second, most) == (edits <= most)
-            if 0 < most and edits <= most and min(len(first), len(second)) > 2 * most:
-                assert segment_keys(first, most) & segment_keys(second, most)
+
+
+def edited_lines(count: int) -> list[str]:
+    """Lines of 3 to 200 words in families, whose members differ by a few words and characters."""
+    chosen, lines = random.Random(2), []
+    while len(lines) < count:
+        line = words(chosen.random(), chosen.choice([3, 6, 14, 15, 16, 17, 30, 60, 100, 200]))
+        for _ in range(4):
+            other = list(line)
+            for _ in range(chosen.randint(0, 6)):
+                at = chosen.randrange(len(other))
+                other[at : at + chosen.randint(0, 1)] = chosen.choice([[], ["new"], [other[at] + "x"], [other[at][:3], other[at][3:]]])
+                other = other or ["left"]
+            lines.append(" ".join(other).strip())
+    return lines
+
+
+def test_nearly_equal_lines_share_a_key():
+    lines = edited_lines(1200)
+    owners, keys = segment_keys(lines, WordHashes())
+    of = [set(keys[owners == n].tolist()) for n in range(len(lines))]
+    near = [(n, m) for n in range(len(lines)) for m in range(n - n % 4, n) if near_equal(lines[n], lines[m]) and lines[n] != lines[m]]
+    assert len(near) > 200 and all(of[n] & of[m] for n, m in near)
+    for n, m in near:
+        assert distance(lines[n].split(), lines[m].split()) <= edited_words(len(lines[n].split())) or distance(lines[n], lines[m]) <= 2
+
+
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    lines = edited_lines(160)
+    random.Random(3).shuffle(lines)
+    texts = ["\n".join(lines[n : n + 4]) for n in range(0, len(lines), 4)]
+    places = [(doc_id, start, stop) for doc_id, text in enumerate(texts) for start, stop in text_lines(text)]
+    first = list(range(len(places)))
+    parts = [texts[doc_id][start:stop] for doc_id, start, stop in places]
+    for n, m in combinations(range(len(places)), 2):
+        if first[n] != first[m] and (parts[n] == parts[m] or near_equal(parts[n], parts[m])):
+            low, high = sorted((first[n], first[m]))
+            first = [low if root == high else root for root in first]
+    expected = {(*place, places[root][0]) for n, (place, root) in enumerate(zip(places, first)) if root != n}
+    assert expected and {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in repeated_lines(documents(spark, texts)).collect()} == expected
+
+
+def test_a_changed_word_in_a_long_line(spark):
+    line = words(6, 2000)
+    big = 2**60 + 1
+    docs = documents(spark, [(None, "beside it"), (big, " ".join(line)), (big + 1, " ".join([*line[:900], "changed", *line[901:]]))])
+    assert [(r.doc_id, r.start, r.first_doc_id) for r in repeated_lines(docs).collect()] == [(big + 1, 0, big)]
+    assert not repeated_lines(documents(spark, [])).collect()
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
