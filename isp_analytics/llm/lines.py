@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from isp_analytics.llm.common import WIDE_ROWS, saved
 from isp_analytics.llm.linking import linked_groups, shared_keys
 from isp_analytics.llm.passages import digest_sketch, in_sketch, later_occurrences
-from isp_analytics.llm.shingles import REMEMBERED_WORDS, WordHashes, mixed
+from isp_analytics.llm.shingles import mixed
 
 #: Two lines are compared word by word if both have so many words.
 WORD_LINE = 16
@@ -34,6 +34,9 @@ MAX_EDITS, EDITED_LENGTH = 2, 24
 #: Lines with fewer characters are never removed.
 LEAST_LENGTH = 10
 
+#: Characters whose keys are computed at once.
+PORTION = 1 << 20
+
 #: An odd factor, and its inverse in 64 bits, for digests of segments from running sums.
 _FACTOR = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -110,38 +113,43 @@ def _segments(length: int, by_words: bool) -> tuple[np.ndarray, np.ndarray, np.n
     return starts, stops, mixed(kinds.astype(np.uint64))
 
 
-def _filed_under(symbols: np.ndarray, lengths: np.ndarray, by_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers of lines and a key of each; the lines lie one after the other in ``symbols``."""
-    powers, back = (np.cumprod(np.full(len(symbols) + 1, factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(symbols * powers[:-1]))
-    begins = np.cumsum(lengths) - lengths
+def _filed_under(codes: np.ndarray, ends: np.ndarray, lengths: np.ndarray, by_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of lines and a key of each.
+
+    The lines lie one after the other in ``codes``, and their words or characters begin and end at the two rows of ``ends``.
+    """
+    powers, back = (np.cumprod(np.full(len(codes) + 1, factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:-1]))
+    first = np.cumsum(lengths) - lengths
     for length in np.unique(lengths):
         starts, stops, kinds = _segments(int(length), by_words)
         of = np.flatnonzero(lengths == length)
-        low, high = begins[of, None] + starts, begins[of, None] + stops
+        low, high = ends[0, first[of, None] + starts], ends[1, first[of, None] + stops - 1]
         yield np.repeat(of, len(starts)), mixed((sums[high] - sums[low]) * back[low] + kinds).ravel().view(np.int64)
 
 
-def segment_keys(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def segment_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of ``lines`` and a key of each, such that two lines that nearly equal each other have a key in common."""
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    words = [line.split() for line in lines]
-    count = np.array([len(line) for line in words], np.int64)
+    size = np.array([len(line) for line in lines], np.int64)
+    spaced = [" ".join(line.split()) + " " for line in lines]
+    count = np.array([line.count(" ") for line in spaced], np.int64)
     owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     # An edit of one character makes a word more or less at most.
-    short = (count < WORD_LINE + MAX_EDITS) & (np.array([len(line) for line in lines], np.int64) >= EDITED_LENGTH)
-    for chosen, by_words in ((np.flatnonzero(count >= WORD_LINE), True), (np.flatnonzero(short), False)):
-        if by_words:
-            symbols = np.array([known[word] for n in chosen for word in words[n]], np.uint64)
-            lengths = count[chosen]
-        else:
-            symbols = np.frombuffer("".join(lines[n] for n in chosen).encode("utf-32-le"), np.uint32).astype(np.uint64)
-            symbols = mixed(symbols + np.uint64(1))
-            lengths = np.array([len(lines[n]) for n in chosen], np.int64)
-        for of, found in _filed_under(symbols, lengths, by_words):
-            owners.append(chosen[of])
-            keys.append(found)
+    short = (count < WORD_LINE + MAX_EDITS) & (size >= EDITED_LENGTH)
+    for texts, chosen, by_words in ((spaced, count >= WORD_LINE, True), (lines, short, False)):
+        # Few characters at a time, so that memory does not grow with the lines.
+        portion = np.cumsum(np.where(chosen, size, 0)) // PORTION
+        for number in np.unique(portion[chosen]):
+            rows = np.flatnonzero(chosen & (portion == number))
+            codes = np.frombuffer("".join([texts[n] for n in rows]).encode("utf-32-le"), np.uint32)
+            if by_words:
+                stops = np.flatnonzero(codes == ord(" "))
+                ends = np.stack([np.append(0, stops[:-1] + 1), stops])
+            else:
+                ends = np.stack([np.arange(len(codes)), np.arange(1, len(codes) + 1)])
+            for of, found in _filed_under(mixed(codes + np.uint64(1)), ends, (count if by_words else size)[rows], by_words):
+                owners.append(rows[of])
+                keys.append(found)
     return np.concatenate(owners), np.concatenate(keys)
 
 
@@ -172,16 +180,26 @@ def _similar(content: bytes, others: list[bytes]) -> list[bool]:
 
 
 def _links_among(contents: list[bytes]) -> np.ndarray:
+    """Links enough to connect all lines that are linked, directly or through others."""
     lines = [content.decode("utf-8") for content in contents]
     # An edited word changes the counts of two words at most, an edited character those of three.  This rules out nearly all pairs.
     counts = np.zeros((len(lines), 64), np.int32)
     for n, line in enumerate(lines):
         counts[n] = np.bincount([hash(word) % 64 for word in line.split()], minlength=64)
     most = np.array([max(3 * MAX_EDITS, 2 * edited_words(words)) for words in counts.sum(axis=1).tolist()])
-    linked = np.zeros((len(lines), len(lines)), bool)
-    for n, line in enumerate(lines):
-        for m in np.flatnonzero(np.abs(counts[:n] - counts[n]).sum(axis=1) <= np.minimum(most[:n], most[n])):
-            linked[n, m] = linked[m, n] = near_equal(line, lines[m])
+    linked, apart = np.zeros((len(lines), len(lines)), bool), np.ones(len(lines), bool)
+    for first in range(len(lines)):
+        # Each line is compared only with those that no earlier one has led to.
+        reached = [first] if apart[first] else []
+        apart[first] = False
+        for n in reached:
+            others = np.flatnonzero(apart)
+            changed = np.abs(counts[others] - counts[n]).sum(axis=1)
+            for m in others[changed <= np.minimum(most[others], most[n])].tolist():
+                if near_equal(lines[n], lines[m]):
+                    linked[n, m] = linked[m, n] = True
+                    apart[m] = False
+                    reached.append(m)
     return linked
 
 
@@ -216,19 +234,18 @@ def _distinct_lines(texts: pd.Series) -> dict[int, str]:
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known = WordHashes()
     for batch in batches:
-        yield pd.DataFrame({"digest": segment_keys(list(_distinct_lines(batch["text"]).values()), known)[1]})
+        yield pd.DataFrame({"digest": segment_keys(list(_distinct_lines(batch["text"]).values()))[1]})
 
 
 def _filed(sketch):
     """Each line with those of its keys that may be in the ``sketch``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, bits = WordHashes(), sketch.value
+        bits = sketch.value
         for batch in batches:
             lines = _distinct_lines(batch["text"])
-            owners, keys = segment_keys(list(lines.values()), known)
+            owners, keys = segment_keys(list(lines.values()))
             repeated = in_sketch(keys, bits)
             yield pd.DataFrame({"key": keys[repeated], "size": 0, "item": np.array(list(lines), np.int64)[owners[repeated]]})
 

@@ -25,7 +25,6 @@ from isp_analytics.llm.packing import pack_documents
 from isp_analytics.llm.passages import remove_passages, repeated_passages
 from isp_analytics.llm.permutation_index import nearest_neighbours
 from isp_analytics.llm.sharding import balanced_shards
-from isp_analytics.llm.shingles import WordHashes
 from isp_analytics.llm.toxicity import Lexicon, LexiconAutomaton, learn_lexicon, score_toxicity, toxicity_score
 
 #: Extra columns have names that the operators use inside.
@@ -176,7 +175,7 @@ def edited_lines(count: int) -> list[str]:
 
 def test_nearly_equal_lines_share_a_key():
     lines = edited_lines(1200)
-    owners, keys = segment_keys(lines, WordHashes())
+    owners, keys = segment_keys(lines)
     of = [set(keys[owners == n].tolist()) for n in range(len(lines))]
     near = [(n, m) for n in range(len(lines)) for m in range(n - n % 4, n) if near_equal(lines[n], lines[m]) and lines[n] != lines[m]]
     assert len(near) > 200 and all(of[n] & of[m] for n, m in near)
