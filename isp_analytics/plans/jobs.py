@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, risk, series, service_history, trends, writes
+from isp_analytics.operators import estimates, lookups, maintenance, matching, quality, reports, revenue, risk, series, service_history, trends, writes
 from isp_analytics.plans import loading, nightly, replay, series_sessions
 from isp_analytics.plans.daily_changes import DailyChanges
 from isp_analytics.sources import csv, storage
@@ -430,3 +430,18 @@ def recurring_revenue_movement(spark: SparkSession, tables_dir: str) -> DataFram
 def account_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly charges of each application and what its payments settled of them."""
     return service_history.account_settlement(_db(spark, tables_dir))
+
+
+def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, customers and revenue per month, city and plan, with all subtotals."""
+    return revenue.revenue_breakdown(_db(spark, tables_dir))
+
+
+def payment_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments far from what the same application usually pays."""
+    return revenue.payment_amount_outliers(_db(spark, tables_dir))
+
+
+def city_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day of each month on which a city's connections had the highest total speed."""
+    return revenue.city_peak_demand(_db(spark, tables_dir))
