@@ -1,10 +1,10 @@
 """Removal of lines that nearly equal an earlier line, by edit distance.
 
 Lines are compared word by word, and more words may differ the longer they are; short lines are compared by
-characters.  With at most ``n`` edits between two lines, one of ``n + 1`` segments of the shorter one occurs
-unchanged in the other, shifted by no more than the edits allow.  Each line is therefore filed under its own segments
-and under the substrings of the same place and size that a line of a slightly smaller length could have as segments.
-Few of these keys repeat, so the repeated ones are found first and only they are written with their lines.
+characters.  An edited word changes three sequences of three words at most.  Long lines are therefore filed under a few of their
+sequences, the rarest ones, one more than the edits can change.  With at most ``n`` edited characters between two
+short lines, one of ``n + 1`` segments of the shorter one occurs unchanged in the other, shifted by no more than the edits allow.  These are filed
+under their own segments and under the substrings of the same place and size that a slightly shorter line could have as segments.
 Lines that share a key are compared with a bit-parallel edit distance in a band of a few diagonals.
 """
 
@@ -37,6 +37,19 @@ LEAST_LENGTH = 10
 #: Characters whose keys are computed at once.
 PORTION = 1 << 20
 
+#: Words in a row that long lines are filed under.
+SEQUENCE_WORDS = 3
+
+#: Words in each of the stretches that tell roughly where in a line a sequence lies.
+STRETCH_WORDS = 16
+
+#: Texts in the sample that tells common sequences from rare ones, the uses there that make one common, and how many are told apart at most.
+#: The sample only sets the order in which sequences become keys; every line gets its keys, and none is missed for it.
+SAMPLE_TEXTS, COMMON_USES, COMMON_SEQUENCES = 4_000, 4, 100_000
+
+#: No sequence counts as common.
+ALL_RARE = np.zeros(1 << 22, np.uint8)
+
 #: An odd factor, and its inverse in 64 bits, for digests of segments from running sums.
 _FACTOR = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -45,8 +58,7 @@ _INVERSE = pow(_FACTOR, -1, 2**64)
 def edited_words(words: int) -> int:
     """Words that may be changed, added or left out between two lines, the shorter of which has so many ``words``.
 
-    The keys of a line grow with the cube of this number, so it grows with the square root of the length: 2 of 16 words,
-    4 of 100, 9 of 500.
+    It grows with the square root of the length: 2 of 16 words, 4 of 100, 9 of 500.
     """
     return max(2, math.isqrt(words // 6))
 
@@ -94,63 +106,130 @@ def within_edits(first: Sequence, second: Sequence, most: int) -> bool:
 
 
 @lru_cache(2048)
-def _segments(length: int, by_words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each substring to file a line of ``length`` words or characters under, and what tells its kind."""
+def _segments(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each substring to file a line of ``length`` characters under, and what tells its kind."""
     found = []
-    for other in range(length, (WORD_LINE if by_words else EDITED_LENGTH) - 1, -1):
-        most, longer, at = edited_words(other) if by_words else MAX_EDITS, length - other, 0
-        if longer > most:
-            break
-        for segment in range(most + 1):
-            size = other // (most + 1) + (segment >= most + 1 - other % (most + 1))
-            # A match has at most `segment` edits on its left and `most - segment` on its right.
-            low = max(at - segment, at + longer - (most - segment), 0)
-            high = min(at + segment, at + longer + (most - segment), length - size)
-            kind = (other * (most + 1) + segment) * 2 + by_words
-            found += [(start, start + size, kind) for start in range(low, high + 1)]
+    for other in range(length, max(length - MAX_EDITS, EDITED_LENGTH) - 1, -1):
+        longer, at = length - other, 0
+        for segment in range(MAX_EDITS + 1):
+            size = other // (MAX_EDITS + 1) + (segment >= MAX_EDITS + 1 - other % (MAX_EDITS + 1))
+            # A match has at most `segment` edits on its left and `MAX_EDITS - segment` on its right.
+            low = max(at - segment, at + longer - (MAX_EDITS - segment), 0)
+            high = min(at + segment, at + longer + (MAX_EDITS - segment), length - size)
+            found += [(start, start + size, other * (MAX_EDITS + 1) + segment) for start in range(low, high + 1)]
             at += size
     starts, stops, kinds = np.array(found, np.int64).reshape(-1, 3).T
     return starts, stops, mixed(kinds.astype(np.uint64))
 
 
-def _filed_under(codes: np.ndarray, ends: np.ndarray, lengths: np.ndarray, by_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers of lines and a key of each.
-
-    The lines lie one after the other in ``codes``, and their words or characters begin and end at the two rows of ``ends``.
-    """
+def _running_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sums`` and ``back`` such that ``(sums[stop] - sums[start]) * back[start]`` is a digest of the codes between, wherever they are."""
     powers, back = (np.cumprod(np.full(len(codes) + 1, factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:-1]))
-    first = np.cumsum(lengths) - lengths
+    return np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers[:-1])), back
+
+
+def _character_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of ``lines`` and a digest of each of the segments that a line is filed under."""
+    lengths = np.array([len(line) for line in lines], np.int64)
+    sums, back = _running_sums(mixed(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) + np.uint64(1)))
+    first, owners, keys = np.cumsum(lengths) - lengths, [], []
     for length in np.unique(lengths):
-        starts, stops, kinds = _segments(int(length), by_words)
+        starts, stops, kinds = _segments(int(length))
         of = np.flatnonzero(lengths == length)
-        low, high = ends[0, first[of, None] + starts], ends[1, first[of, None] + stops - 1]
-        yield np.repeat(of, len(starts)), mixed((sums[high] - sums[low]) * back[low] + kinds).ravel().view(np.int64)
+        low, high = first[of, None] + starts, first[of, None] + stops
+        owners.append(np.repeat(of, len(starts)))
+        keys.append(mixed((sums[high] - sums[low]) * back[low] + kinds).ravel())
+    return np.concatenate(owners), np.concatenate(keys)
 
 
-def segment_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of ``lines`` and a key of each, such that two lines that nearly equal each other have a key in common."""
+def _sequences(lines: list[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the digest of all ``SEQUENCE_WORDS`` words in a row; each word of ``lines`` has one space behind it."""
+    codes = np.frombuffer("".join(lines).encode(), np.uint8)
+    stops = np.flatnonzero(codes == ord(" "))
+    starts = np.append(0, stops[:-1] + 1)
+    sums, back = _running_sums(codes)
+    words = mixed((sums[stops] - sums[starts]) * back[starts])
+    owners = np.repeat(np.arange(len(lines)), counts - SEQUENCE_WORDS + 1)
+    at = np.arange(len(owners)) + owners * (SEQUENCE_WORDS - 1)
+    total = words[at]
+    for place in range(1, SEQUENCE_WORDS):
+        total = total * np.uint64(_FACTOR) + words[at + place]
+    return owners, mixed(total)
+
+
+def _stretches(place: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of ``place`` and each stretch that it or a place up to ``edits`` words further lies in."""
+    first = place // STRETCH_WORDS
+    count = (place + edits) // STRETCH_WORDS - first + 1
+    of = np.repeat(np.arange(len(place)), count)
+    return of, first[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
+
+
+def _enough(places: np.ndarray, edits: int) -> np.ndarray:
+    """For each row of ``places`` of sequences, the column by which ``edits`` cannot have changed all; the last one at the latest."""
+    apart = np.zeros(places.shape, bool)
+    for column in range(places.shape[1]):
+        # Sequences without a word in common take an edit each.
+        near = np.abs(places[:, :column] - places[:, column, None]) < SEQUENCE_WORDS
+        apart[:, column] = ~(near & apart[:, :column]).any(axis=1)
+    reached = np.cumsum(apart, axis=1) > edits
+    reached[:, -1] = True
+    return reached.argmax(axis=1)
+
+
+def _word_keys(lines: list[str], counts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of ``lines`` and the digests of each line's first sequences, those that are rare before the common ones.
+
+    They are so many that the edits allowed cannot change them all.  One is in the other line as well, then, and among the first
+    of that line, since the order is the same everywhere.  It is moved by no more words than there are
+    edits, so its distances from both ends are part of the key.  The lowest bit of a key is set for rare sequences.
+    """
+    owners, digests = _sequences(lines, counts)
+    # One number holds the line, how common the sequence is, and 44 bits of its digest.
+    order = owners.astype(np.uint64) << 48 | common[digests & np.uint64(len(common) - 1)].astype(np.uint64) << 44 | digests >> 20
+    size = counts - SEQUENCE_WORDS + 1
+    first, edits = np.cumsum(size) - size, np.maximum(2, np.sqrt(counts // 6).astype(np.int64))
+    # An edit changes `SEQUENCE_WORDS` sequences at most, so one more than that for each edit is always enough.
+    last = np.sort(order)[first + SEQUENCE_WORDS * edits]
+    kept = np.flatnonzero(order <= last[owners])
+    kept = kept[np.argsort(order[kept], kind="stable")]
+    begin = np.searchsorted(owners[kept], np.arange(len(lines)))
+    for most in np.unique(edits):
+        of = np.flatnonzero(edits == most)
+        at = kept[begin[of, None] + np.arange(SEQUENCE_WORDS * most + 1)]
+        last[of] = order[at[np.arange(len(of)), _enough(at, most)]]
+    kept = kept[order[kept] <= last[owners[kept]]]
+    of, before = _stretches(kept - first[owners[kept]], edits[owners[kept]])
+    kept = kept[of]
+    of, behind = _stretches((first + size)[owners[kept]] - kept, edits[owners[kept]])
+    kept, found = kept[of], order[kept[of]] << 16 >> 16
+    keys = mixed(mixed(found + (before[of] << 44).astype(np.uint64)) + behind.astype(np.uint64))
+    return owners[kept], keys >> 1 << 1 | (found >> 44 == 0)
+
+
+def segment_keys(lines: list[str], common: np.ndarray = ALL_RARE) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of ``lines`` and a key of each, such that two lines that nearly equal each other have a key in common.
+
+    ``common`` is the result of ``common_sequences``; the keys of all lines must be made with the same one.
+    """
     size = np.array([len(line) for line in lines], np.int64)
     spaced = [" ".join(line.split()) + " " for line in lines]
     count = np.array([line.count(" ") for line in spaced], np.int64)
-    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     # An edit of one character makes a word more or less at most.
     short = (count < WORD_LINE + MAX_EDITS) & (size >= EDITED_LENGTH)
-    for texts, chosen, by_words in ((spaced, count >= WORD_LINE, True), (lines, short, False)):
+    for chosen, by_words in ((count >= WORD_LINE, True), (short, False)):
         # Few characters at a time, so that memory does not grow with the lines.
         portion = np.cumsum(np.where(chosen, size, 0)) // PORTION
         for number in np.unique(portion[chosen]):
             rows = np.flatnonzero(chosen & (portion == number))
-            codes = np.frombuffer("".join([texts[n] for n in rows]).encode("utf-32-le"), np.uint32)
             if by_words:
-                stops = np.flatnonzero(codes == ord(" "))
-                ends = np.stack([np.append(0, stops[:-1] + 1), stops])
+                of, found = _word_keys([spaced[n] for n in rows], count[rows], common)
             else:
-                ends = np.stack([np.arange(len(codes)), np.arange(1, len(codes) + 1)])
-            for of, found in _filed_under(mixed(codes + np.uint64(1)), ends, (count if by_words else size)[rows], by_words):
-                owners.append(rows[of])
-                keys.append(found)
-    return np.concatenate(owners), np.concatenate(keys)
+                of, found = _character_keys([lines[n] for n in rows])
+            owners.append(rows[of])
+            keys.append(found)
+    return np.concatenate(owners), np.concatenate(keys).view(np.int64)
 
 
 def _trimmed(first: Sequence, second: Sequence) -> tuple[Sequence, Sequence]:
@@ -233,21 +312,34 @@ def _distinct_lines(texts: pd.Series) -> dict[int, str]:
     return {_line_digest(text[start:stop]): text[start:stop] for text in texts for start, stop in text_lines(text)}
 
 
-def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where the sequences of each long line lie in the table of common ones."""
     for batch in batches:
-        yield pd.DataFrame({"digest": segment_keys(list(_distinct_lines(batch["text"]).values()))[1]})
+        lines = [" ".join(line.split()) + " " for line in _distinct_lines(batch["text"]).values()]
+        lines = [line for line in lines if line.count(" ") >= WORD_LINE]
+        digests = _sequences(lines, np.array([line.count(" ") for line in lines]))[1] if lines else np.empty(0, np.uint64)
+        yield pd.DataFrame({"place": (digests & np.uint64(len(ALL_RARE) - 1)).astype(np.int32)})
 
 
-def _filed(sketch):
-    """Each line with those of its keys that may be in the ``sketch``."""
+def common_sequences(texts: DataFrame) -> np.ndarray:
+    """How common word sequences are, from 0 for rare ones to 15, by the last bits of their digest: a table of fixed size."""
+    sample = texts.sample(min(1.0, SAMPLE_TEXTS / max(1, texts.count())), seed=0)
+    uses = sample.mapInPandas(_sampled, "place int").groupBy("place").agg(F.count("*").alias("uses")).where(F.col("uses") >= COMMON_USES)
+    common = ALL_RARE.copy()
+    for row in uses.orderBy(F.desc("uses"), "place").limit(COMMON_SEQUENCES).collect():
+        common[row.place] = min(15, row.uses.bit_length())
+    return common
+
+
+def _filed(common):
+    """Each line with its keys; ``size`` is the number of rare ones, so that the lines most like others come first."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = sketch.value
         for batch in batches:
             lines = _distinct_lines(batch["text"])
-            owners, keys = segment_keys(list(lines.values()))
-            repeated = in_sketch(keys, bits)
-            yield pd.DataFrame({"key": keys[repeated], "size": 0, "item": np.array(list(lines), np.int64)[owners[repeated]]})
+            owners, keys = segment_keys(list(lines.values()), common.value)
+            rare = np.bincount(owners, keys & 1, len(lines)).astype(np.int64)
+            yield pd.DataFrame({"key": keys, "size": rare[owners], "item": np.array(list(lines), np.int64)[owners]})
 
     return run
 
@@ -282,9 +374,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = named.mapInPandas(_placed, "doc_id string, version long, start int, stop int, digest long")
     lines = saved(lines.withColumn("doc_id", F.col("doc_id").cast("long")), "lines", WIDE_ROWS)
 
-    keys = source.mapInPandas(_keys, "digest long").groupBy("digest").count().where("count > 1")
-    repeated = context.broadcast(digest_sketch(saved(keys.select("digest"), "lines", WIDE_ROWS)))
-    postings = shared_keys(saved(source.mapInPandas(_filed(repeated), "key long, size long, item long"), "lines", WIDE_ROWS))
+    common = context.broadcast(common_sequences(source))
+    postings = shared_keys(saved(source.mapInPandas(_filed(common), "key long, size long, item long"), "lines", WIDE_ROWS))
     compared = context.broadcast(digest_sketch(postings.select(F.col("item").alias("digest"))))
     contents = source.mapInPandas(_contents(compared), "item long, content binary").dropDuplicates(["item"])
     parts = linked_groups(postings, saved(contents, "lines", WIDE_ROWS), _similar, _links_among)

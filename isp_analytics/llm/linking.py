@@ -5,7 +5,8 @@ common.  Comparing all pairs of a key would make rows with the square of its lis
 item of each key is compared with all others first.  A group of near copies becomes
 one component that way.  Only keys that still hold several components are compared in full: short
 lists pair by pair, long ones in blocks that are compared as a whole inside a task and give back no
-more links than it takes to connect them.  No link between components is lost, and no list is held in memory.
+more links than it takes to connect them.
+The largest component of a list is not compared with itself again.  No link between components is lost, and no list is held in memory.
 """
 
 from __future__ import annotations
@@ -41,11 +42,10 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if rows.empty:
             continue
         key, item = rows["key"].to_numpy(), rows["item"].to_numpy()
-        first = [True, *((key[1:] != key[:-1]) | (item[1:] != item[:-1]))]
-        rows = rows[first]
+        rows = rows[np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1]))]
         key = rows["key"].to_numpy()
-        same = [held_shared, *(key[1:] == key[:-1]), False]
-        shared = [before or after for before, after in zip(same, same[1:])]
+        same = np.concatenate([[held_shared], key[1:] == key[:-1], [False]])
+        shared = same[1:] | same[:-1]
         held, held_shared = rows[-1:], shared[-1]
         yield rows[:-1][shared[:-1]]
     if held is not None and held_shared:
@@ -144,14 +144,18 @@ def linked_groups(
         *_POSTING, F.coalesce("component", "item").alias("part")
     )
     labelled = saved(labelled, "linking")
-    several = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("items"))
-    several = saved(several.where("low != high and items > 2").select("key", "items"), "linking")
+    parts_of = labelled.repartition("key").groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+    several = parts_of.agg(F.count("*").alias("parts"), F.sum("n").alias("items"), F.max("n").alias("most"), F.max_by("part", "n").alias("main"))
+    several = saved(several.where("parts > 1 and items > 2").drop("parts"), "linking")
     open_keys = saved(labelled.join(several, "key"), "linking")
     short = links(open_keys.where(F.col("items") <= SHORT_LIST), 1, SHORT_LIST)
 
-    long = open_keys.where(F.col("items") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("items") / BLOCK_ITEMS).cast("int"))
-    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
-    dealt = long.select("key", "item", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    # The items of a key's largest component are linked already, so their blocks only meet those of the others, which come first.
+    long = open_keys.where(F.col("items") > SHORT_LIST).withColumn("inside", F.col("part") == F.col("main"))
+    outer, inner = (F.ceil(count / BLOCK_ITEMS).cast("int") for count in (F.col("items") - F.col("most"), F.col("most")))
+    own = F.when(F.col("inside"), outer + F.pmod(F.xxhash64("item"), inner)).otherwise(F.pmod(F.xxhash64("item"), outer)).cast("int")
+    met = F.when(F.col("inside"), outer).otherwise(outer + inner)
+    dealt = long.select("key", "item", own.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
     dealt = dealt.select("key", "item", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     blocks = dealt.join(contents, "item").groupBy("key", "low", "high")
     inside = saved(blocks.applyInPandas(_compared_block(links_among), "leader long, member long"), "linking")
