@@ -144,9 +144,17 @@ def linked_groups(
         *_POSTING, F.coalesce("component", "item").alias("part")
     )
     labelled = saved(labelled, "linking")
-    parts_of = labelled.repartition("key").groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
-    several = parts_of.agg(F.count("*").alias("parts"), F.sum("n").alias("items"), F.max("n").alias("most"), F.max_by("part", "n").alias("main"))
-    several = saved(several.where("parts > 1 and items > 2").drop("parts"), "linking")
+    parts_of = labelled.repartition("key").groupBy("key", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("item")).alias("digest"))
+    several = parts_of.groupBy("key").agg(
+        F.count("*").alias("parts"),
+        F.sum("n").alias("items"),
+        F.max("n").alias("most"),
+        F.max_by("part", "n").alias("main"),
+        F.bit_xor("digest").alias("digest"),
+    )
+    # Near copies share most of their keys; a list of the same items is compared once.
+    several = several.where("parts > 1 and items > 2").dropDuplicates(["items", "digest"]).drop("parts", "digest")
+    several = saved(several, "linking")
     open_keys = saved(labelled.join(several, "key"), "linking")
     short = links(open_keys.where(F.col("items") <= SHORT_LIST), 1, SHORT_LIST)
 
