@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 #: A space next to other white space: only there does a word depend on more than the piece between two spaces.
 _WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_characters() -> dict[str, int]:
@@ -139,11 +141,16 @@ def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
 
-class LibraryCodec(BytePairCodec):
-    """The same ids from the tokenizer file's own library, which is asked for each piece once.
+class _Numbers(dict):
+    """A number for each string, counted from 0 in the order of first use."""
 
-    It encodes only, so it needs none of the tables of the merges.
-    """
+    def __missing__(self, string: str) -> int:
+        number = self[string] = len(self)
+        return number
+
+
+class LibraryCodec:
+    """Encoder that asks the tokenizer file's own library, once for each piece between two spaces."""
 
     def __init__(self, definition: str):
         # Spark runs a task for each core already; threads inside the tasks would only get in each other's way.
@@ -151,17 +158,41 @@ class LibraryCodec(BytePairCodec):
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.added = {token.content: number for number, token in self.library.get_added_tokens_decoder().items()}
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.entries = 1 + max(self.library.get_vocab(with_added_tokens=True).values())
-        self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self.pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        return np.array(self.library.encode(piece, add_special_tokens=False).ids, np.int32).tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.library.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)
-        self.pieces.update((piece, array("i", encoding.ids).tobytes()) for piece, encoding in zip(pieces, found))
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory that the pieces seen so far take."""
+        self.numbers = _Numbers()
+        # The ids of all pieces in a row, and where those of each piece begin and end.
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _pieces(self, text: str) -> list[str]:
+        """The parts of ``text`` that can be encoded one by one; the first has a space before it, the others have lost theirs."""
+        if self.added and self.added.search(text):
+            return [" " + text]
+        pieces = _BETWEEN_WORDS.split(text) if _WIDE_SPACE.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")
+        pieces[0] = " " + pieces[0]
+        return pieces
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each whole text."""
+        if len(self.numbers) > REMEMBERED_PIECES:
+            self.forget()
+        parts = [self._pieces(text) for text in texts]
+        known, count = len(self.numbers), np.array([len(part) for part in parts], np.int64)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, count.sum())
+        new = [piece[1:] if piece[:1] == " " else " " + piece for piece in islice(self.numbers, known, None)]
+        found = [encoding.ids for encoding in self.library.encode_batch_fast(new, add_special_tokens=False)]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64))
+        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        stops = np.cumsum(sizes)
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(starts - stops + sizes, sizes)]
+        bounds = np.append(0, stops)[np.append(0, np.cumsum(count))].tolist()
+        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

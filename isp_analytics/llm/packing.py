@@ -46,9 +46,9 @@ def _encoded(definition, width: str):
         names = [field.split()[0] for field in _PIECE.split(", ")]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(codec.encode(text or ""), np.int32(END_ID))
-                present = np.flatnonzero(np.bincount(ids, minlength=1))
+            for doc_id, encoded in zip(batch["doc_id"], codec.encode_all([text or "" for text in batch["text"]])):
+                ids = np.append(encoded, np.int32(END_ID))
+                present = np.unique(ids)
                 frequencies[present] += 1
                 ranks = np.sort(order[present])
                 themes = int(ranks[0]), int(ranks[min(1, len(ranks) - 1)])
@@ -57,6 +57,8 @@ def _encoded(definition, width: str):
                     for start in range(0, len(ids), SEQUENCE_TOKENS)
                 ]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        # The worker process goes on to other steps, which need the memory.
+        codec.forget()
         yield pd.DataFrame([(None, -1, 0, 0, 0, frequencies.tobytes())], columns=names).astype({"doc_id": "Int64"})
 
     return run

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from isp_analytics.llm import jobs
-from isp_analytics.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from isp_analytics.llm.bpe import BytePairCodec, decode_documents, encode_documents, worker_codec
 from isp_analytics.llm.cap_filters import MOST_WORDS, ProductCode, near_duplicate_vectors
 from isp_analytics.llm.components import connected_components
 from isp_analytics.llm.html_text import extract_main_text, main_text
@@ -183,6 +183,12 @@ def test_nearly_equal_lines_share_a_key():
         assert distance(lines[n].split(), lines[m].split()) <= edited_words(len(lines[n].split())) or distance(lines[n], lines[m]) <= 2
 
 
+def test_long_lines_have_few_keys():
+    lines = [" ".join(words(n, 100)) for n in range(50)]
+    owners, _ = segment_keys(lines)
+    assert 5 <= np.bincount(owners).min() and np.bincount(owners).mean() < 16
+
+
 def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
     lines = edited_lines(160)
     random.Random(3).shuffle(lines)
@@ -217,6 +223,19 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     assert [rows[n].text for n in range(51)] == [*texts[:50], ""]
 
 
+def test_encoding_many_texts_at_once_equals_the_library():
+    path = jobs.default_tokenizer()
+    library, codec = Tokenizer.from_file(path), worker_codec(open(path, encoding="utf-8").read())
+    parts = ["a", "the", " ", "  ", " b", "\n", "'ll", "1", "²", "é", "日本", "\xa0", "\x1c", "😀", "<|endoftext|>", "!!!", "_"]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 12)) for n in range(3000)]
+    for start in range(0, len(texts), 500):
+        found = codec.encode_all(texts[start : start + 500])
+        assert [ids.tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts[start : start + 500]]
+    assert codec.numbers
+    codec.forget()
+    assert not codec.numbers and not codec.ids.size and codec.encode_all(["a the"])[0].tolist() == library.encode("a the").ids
+
+
 def test_misspelled_terms_and_quotations():
     weights = LexiconAutomaton(Lexicon({"scoundrel": 0.65, "rogue": 0.65}, {"villain": 0.65}, frozenset({"vogue"})))
     assert weights["scoundrel"] == weights["villainous"] == 0.65
