@@ -26,7 +26,7 @@ def connection_facts(connections: DataFrame) -> DataFrame:
     """One row per application with connections.
 
     ``n_conn`` counts connection rows, ``act`` active ones (status 1) and
-    ``ended`` those with an end date.
+    ``ended`` those with an end date; ``last_connected`` is the latest connection date.
     """
     return (
         connections.where(F.col("application_id").isNotNull())
@@ -35,6 +35,7 @@ def connection_facts(connections: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_conn"),
             count_if(F.col("connection_status_id") == CONN_ACTIVE).alias("act"),
             count_if(F.col("disconnection_date").isNotNull()).alias("ended"),
+            F.max("connection_date").alias("last_connected"),
         )
     )
 
@@ -61,8 +62,9 @@ def payment_totals(db: ProviderTables, *by: str | F.Column) -> DataFrame:
 
 
 def payment_facts(db: ProviderTables) -> DataFrame:
-    """One row per application with payment rows: the columns of :func:`payment_totals`."""
-    return payment_totals(db, "application_id").where(F.col("application_id").isNotNull())
+    """One row per application with payment rows: the columns of :func:`payment_totals`, stored ones where the tables come with them."""
+    totals = payment_totals(db, "application_id") if db.application_payments is None else db.application_payments
+    return totals.where(F.col("application_id").isNotNull())
 
 
 def application_facts(db: ProviderTables, with_payments: bool = False) -> DataFrame:
@@ -82,6 +84,7 @@ def application_facts(db: ProviderTables, with_payments: bool = False) -> DataFr
         F.coalesce("n_conn", F.lit(0)).alias("n_conn"),
         F.coalesce("act", F.lit(0)).alias("act"),
         F.coalesce("ended", F.lit(0)).alias("ended"),
+        "last_connected",
         F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1)).alias("wc"),
     )
     if with_payments:
@@ -125,7 +128,13 @@ def staff_application_stats(db: ProviderTables, group_by_month: bool = False) ->
     ``approved`` (status 3), ``rejected`` (status 4), ``act`` active
     connections, ``rows`` the rows those applications give in a left join with
     their connections, and ``days_sum``/``days_n`` for the mean days to connect.
+    Where the tables come with stored measures per employee and month, these are
+    added up instead; they hold the ids of employees only.
     """
+    if db.staff_months is not None:
+        measures = ("apps", "approved", "rejected", "act", "rows", "days_sum", "days_n")
+        by = ("employee_id", "month") if group_by_month else ("employee_id",)
+        return db.staff_months.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
     facts = application_facts(db).join(connect_days_by_application(db), "application_id", "left")
     keys = [F.col("customer_id").alias("employee_id")]
     if group_by_month:

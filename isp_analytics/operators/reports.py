@@ -43,8 +43,6 @@ from isp_analytics.functions.expressions import (
 )
 from isp_analytics.operators.facts import (
     application_facts,
-    connection_facts,
-    payment_facts,
     payment_totals,
     staff_application_stats,
 )
@@ -105,7 +103,10 @@ def recent_customer_payments(db: ProviderTables, months: int = 3) -> DataFrame:
     Plans sharing a name merge; repeated payment rows count again.
     """
     payments = db.payment if db.payment_days is None else db.payment_days
-    anchor = payments.select(F.max("payment_date")).scalar()
+    if db.application_payments is None:
+        anchor = payments.select(F.max("payment_date")).scalar()
+    else:
+        anchor = db.application_payments.select(F.max("last_date")).scalar()
     in_window = F.col("application_id").isNotNull() & (F.col("payment_date") >= F.add_months(anchor, -months))
     name = "payment" if db.payment_days is None else "payment_days"
     recent = payment_totals(db.with_tables(**{name: payments.where(in_window)}), "application_id")
@@ -137,12 +138,11 @@ def recent_customer_payments(db: ProviderTables, months: int = 3) -> DataFrame:
 
 def last_payment_by_customer(db: ProviderTables) -> DataFrame:
     """Latest payment date per customer over all their applications."""
-    per_app = payment_facts(db).where(F.col("last_date").isNotNull()).select("application_id", F.col("last_date").alias("d"))
     return (
-        per_app.join(db.application.select("application_id", "customer_id"), "application_id")
-        .where(F.col("customer_id").isNotNull())
+        application_facts(db, with_payments=True)
+        .where(F.col("last_date").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.max("d").alias("last_payment_date"))
+        .agg(F.max("last_date").alias("last_payment_date"))
     )
 
 
@@ -359,33 +359,26 @@ def repeat_connections(db: ProviderTables) -> DataFrame:
     The latest application is taken over all the customer's applications, of
     any status; applications tied on that date give a row each.
     """
+    # The latest date per customer is a grouped maximum, combined map-side, then
+    # joined back; a window per customer would sort a very busy customer's rows in one task.
     per_customer = (
-        db.service_connection.select("connection_id", "application_id", "connection_date", "disconnection_date")
-        .join(db.application.select("application_id", "customer_id"), "application_id")
+        application_facts(db)
+        .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("total_connections"),
-            count_if(F.col("disconnection_date").isNotNull()).alias("disconnections"),
-            F.max("connection_date").alias("last_connection_date"),
+            F.sum("n_conn").alias("total_connections"),
+            F.sum("ended").alias("disconnections"),
+            F.max("last_connected").alias("last_connection_date"),
+            F.max("application_date").alias("application_date"),
         )
         .where(F.col("total_connections") > 1)
     )
-    # The latest date per customer is a grouped maximum, combined map-side, then
-    # joined back; a window per customer would sort a very busy customer's rows in one task.
-    latest_date = (
-        db.application.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max("application_date").alias("application_date"))
-        .join(per_customer.select("customer_id"), "customer_id", "left_semi")
-    )
-    latest = (
-        db.application.select("customer_id", "plan_id", "application_date")
-        .join(latest_date, ["customer_id", "application_date"])
-        .join(db.tariff_plan.select("plan_id", F.col("plan_name").alias("current_plan"), F.col("price").alias("current_price")), "plan_id")
-    )
+    plans = db.tariff_plan.select("plan_id", F.col("plan_name").alias("current_plan"), F.col("price").alias("current_price"))
     return (
-        per_customer.join(db.subscriber.select("customer_id", "full_name"), "customer_id")
-        .join(latest, "customer_id")
+        db.application.select("customer_id", "plan_id", "application_date")
+        .join(per_customer, ["customer_id", "application_date"])
+        .join(plans, "plan_id")
+        .join(db.subscriber.select("customer_id", "full_name"), "customer_id")
         .select(
             "customer_id", "full_name", "total_connections", "disconnections", "last_connection_date",
             "current_plan", "current_price",
@@ -491,7 +484,12 @@ def _connections_by_customer(db: ProviderTables) -> DataFrame:
 def employee_equipment(db: ProviderTables) -> DataFrame:
     """Per employee with connections: distinct items, their names, connections, items per connection."""
     conns = _connections_by_customer(db)
-    total = conns.groupBy(F.col("customer_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("total_connections"))
+    total = (
+        application_facts(db)
+        .where(F.col("n_conn") > 0)
+        .groupBy(F.col("customer_id").alias("employee_id"))
+        .agg(F.sum("n_conn").alias("total_connections"))
+    )
     items = (
         db.connection_equipment.where(F.col("equipment_id").isNotNull())
         .select("connection_id", "equipment_id")
@@ -581,15 +579,9 @@ def finance_by_month(db: ProviderTables, per_app_month: DataFrame) -> DataFrame:
     ``per_app_month`` has one row per (application_id, month) with ``n_ids``
     distinct payments and ``amount`` summed over all their rows.
     """
-    apps = db.application.select("application_id", "customer_id").join(
-        connection_facts(db.service_connection), "application_id", "left"
-    )
+    apps = application_facts(db).select("application_id", "customer_id", "wc", "act")
     rows = per_app_month.join(apps, "application_id").select(
-        "month",
-        "customer_id",
-        "n_ids",
-        (F.col("amount") * F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1))).alias("revenue"),
-        F.coalesce("act", F.lit(0)).alias("act"),
+        "month", "customer_id", "n_ids", (F.col("amount") * F.col("wc")).alias("revenue"), "act"
     )
     totals = rows.groupBy("month").agg(
         F.sum("n_ids").alias("payments_count"),
@@ -655,9 +647,7 @@ def quarterly_connections(db: ProviderTables) -> DataFrame:
     links = db.connection_equipment.where(F.col("connection_id").isNotNull()).groupBy("connection_id").agg(
         F.count(F.lit(1)).alias("n_links")
     )
-    paid = payment_facts(db).select("application_id", "paid").join(
-        db.application.select("application_id"), "application_id"
-    )
+    paid = application_facts(db, with_payments=True).where(F.col("n_rows") > 0).select("application_id", "paid")
     conns = (
         db.service_connection.select(
             "connection_id", "application_id", "connection_status_id", "disconnection_date",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isp_analytics.operators import reports
-from isp_analytics.operators.facts import application_facts, payment_totals
+from isp_analytics.operators.facts import application_facts, payment_totals, staff_application_stats
 from isp_analytics.sources import storage
 from isp_analytics.sources.tables import ProviderTables
 
@@ -24,14 +24,20 @@ CONCURRENT_REPORTS = 4
 
 
 def with_stored_facts(spark: SparkSession, db: ProviderTables, folder: str) -> ProviderTables:
-    """``db`` with the aggregates that many reports share, written once: payments per application and day, and facts per application.
+    """``db`` with the aggregates that many reports share, written once.
 
-    The payment table, by far the largest, is read only here.
+    The payment table, by far the largest, is read only here.  Its totals per application and day are nearly as long, so they are
+    added up per application once as well; then come the facts per application and, from these, the measures of employees.
     """
     days = payment_totals(db, "application_id", "payment_date").drop("last_date")
     db = db.with_tables(**storage.publish(spark, f"{folder}/payments", {"payment_days": days}))
+    totals = payment_totals(db, "application_id")
+    db = db.with_tables(**storage.publish(spark, f"{folder}/application-payments", {"application_payments": totals}))
     facts = application_facts(db, with_payments=True)
-    return db.with_tables(**storage.publish(spark, f"{folder}/applications", {"application_facts": facts}))
+    db = db.with_tables(**storage.publish(spark, f"{folder}/applications", {"application_facts": facts}))
+    # After grouping, so that a customer with very many applications is one row by then.
+    staff = staff_application_stats(db, group_by_month=True).join(db.employee.select("employee_id"), "employee_id", "left_semi")
+    return db.with_tables(**storage.publish(spark, f"{folder}/staff", {"staff_months": staff}))
 
 
 def refresh_reports(

@@ -114,9 +114,12 @@ class ProviderTables:
     connection_equipment: DataFrame
     service_call: DataFrame | None = None
     sine_sample: DataFrame | None = None
-    #: Stored aggregates of the tables above, for runs of many reports: payments per application and day, and facts per application.
+    #: Stored aggregates of the tables above, for runs of many reports: payments per application and day, and per application;
+    #: facts per application; application measures per employee and month.
     payment_days: DataFrame | None = None
+    application_payments: DataFrame | None = None
     application_facts: DataFrame | None = None
+    staff_months: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

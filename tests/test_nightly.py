@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from compare import normalise
@@ -19,3 +21,21 @@ def test_reports_from_stored_facts_equal_those_from_the_tables(spark, sf0001, od
         expected, found = report(db), report(stored)
         assert found.dtypes == expected.dtypes, name
         assert normalise(tuple(r) for r in found.collect()) == normalise(tuple(r) for r in expected.collect()), name
+
+
+def test_long_tables_are_read_for_few_reports(spark, sf0001, scratch):
+    stored = nightly.with_stored_facts(spark, load_tables(spark, sf0001), f"{scratch}/facts")
+    # Only the latest months and the monthly totals need single days of payment.
+    for name in reports.REPORTS.keys() - {"recent_customer_payments", "monthly_finance"}:
+        reports.REPORTS[name](stored.with_tables(payment_days=None, payment=None))
+    # Staff reports add up the stored measures of employees.
+    for name in ("employee_performance", "position_workload", "employee_ranking", "employee_monthly_trend"):
+        reports.REPORTS[name](stored.with_tables(application=None, service_connection=None, application_facts=None))
+
+
+def test_latest_payment_of_an_unknown_application_ends_the_recent_months(spark, sf0001, scratch):
+    db = load_tables(spark, sf0001)
+    late = spark.createDataFrame([(-1, -1, dt.date(2030, 1, 1), None, None, None), (-2, None, dt.date(2031, 1, 1), None, None, None)], db.payment.schema)
+    db = db.with_tables(payment=db.payment.unionByName(late))
+    stored = nightly.with_stored_facts(spark, db, f"{scratch}/facts")
+    assert reports.recent_customer_payments(db).count() == reports.recent_customer_payments(stored).count() == 0
