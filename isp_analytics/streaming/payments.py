payment_stream_monthly_finance: work out each batch once for both stored tables

Symptom: every batch of the monthly finance stream summed its payments and merged its id bitmaps again for each table that it stores.
Evidence: with 3.6 million payments, the sums per application and month were shuffled and joined five times, and the bitmaps were built twice; 410 MB were shuffled for 70 MB of input.
Fix: the sums and the merged bitmaps of a batch are kept until both tables are written, and only the four columns in use of the arriving payments are kept, not whole rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 595 s, shuffle 4.19 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 3.65 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 4559 -> 1988 s, shuffle 26.55 -> 10.80 GB, spill 13.37 -> 1.80 GB, read 99.51 -> 22.25 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 906 -> 713 MB; with hot keys, at 1 GB of input CPU 901 -> 630 s, shuffle 3.97 -> 1.55 GB, spill 0.06 -> 0.03 GB, read 9.80 -> 3.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 1041 -> 1041 MB.

@@ -18,6 +18,8 @@ job resumes where it left off and neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,11 +153,17 @@ def _marked(rows: DataFrame, kind: str, column: str) -> DataFrame:
     )
 
 
+def _in_months(months: list[dt.date | None]) -> F.Column:
+    """Whether ``month`` is one of ``months``; NULL is a month of its own."""
+    return F.coalesce(F.col("month").isin([month for month in months if month is not None]), F.lit(None in months))
+
+
 def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, checkpoint: str) -> DataFrame:
     """Keep the monthly finance report current as payments stream in; return the report.
 
     Revenue adds up over batches.  Distinct payments, customers and active connections don't, so their ids are kept as exact
     bitmaps for each month.  A batch merges its own into those of the months that it touches, and counts the bits; it reads no earlier payments.
+    Its sums per application and month and its merged bitmaps are kept while it runs, since both stored tables come from them.
     Application and connection tables are joined as they stand when the job starts.  Every batch publishes its totals
     and bitmaps together under its id, so a replayed batch counts once.
     """
@@ -167,24 +175,26 @@ def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, ch
     active = connections.where(F.col("connection_status_id") == CONN_ACTIVE).select("application_id", "connection_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("application_id").isNotNull()).withColumn("month", F.trunc("payment_date", "month")).persist()
+        month = F.trunc("payment_date", "month").alias("month")
+        rows = batch.where(F.col("application_id").isNotNull()).select("application_id", "payment_id", "amount", month).persist()
+        # One row per application and month first, so that a busy application is no burden for the joins.
+        paid = rows.groupBy("application_id", "month").agg(F.sum("amount").alias("amount")).join(applications, "application_id").persist()
+        kept = [rows, paid]
         try:
-            # One row per application and month first, so that a busy application is no burden for the joins.
-            paid = rows.groupBy("application_id", "month").agg(F.sum("amount").alias("amount")).join(applications, "application_id")
             known = rows.join(applications.select("application_id"), "application_id", "left_semi")
             marks = _marked(known, "payment", "payment_id").unionByName(_marked(paid, "customer", "customer_id"))
             marks = marks.unionByName(_marked(paid.join(active, "application_id"), "connection", "connection_id"))
 
-            months = paid.select("month").distinct()
+            # Calendar months, a short list.
+            months = [row.month for row in paid.select("month").distinct().collect()]
             newest = F.max_by(F.struct("batch", "total_revenue"), "batch")
             earlier = state.all("totals", MONTH_TOTALS, batch_id).groupBy("month").agg(newest.alias("_last"))
-            # Calendar months, a short list.
-            before = earlier.join(months.withColumnRenamed("month", "_month"), F.col("month").eqNullSafe(F.col("_month")), "left_semi").collect()
+            before = earlier.where(_in_months(months)).collect()
             for last in sorted({row["_last"].batch for row in before}):
                 here = [row.month for row in before if row["_last"].batch == last]
-                touched = F.coalesce(F.col("month").isin([m for m in here if m is not None]), F.lit(None in here))
-                marks = marks.unionByName(state.newest("ids", MONTH_IDS, last + 1).where(touched))
-            ids = marks.groupBy("month", "kind", "bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+                marks = marks.unionByName(state.newest("ids", MONTH_IDS, last + 1).where(_in_months(here)))
+            ids = marks.groupBy("month", "kind", "bucket").agg(F.bitmap_or_agg("ids").alias("ids")).persist()
+            kept.append(ids)
 
             revenue = paid.select("month", (F.col("amount") * F.greatest(F.coalesce("n_conn", F.lit(0)), F.lit(1))).alias("revenue"))
             old = earlier.select("month", F.col("_last.total_revenue").alias("revenue"))
@@ -196,7 +206,8 @@ def monthly_finance_stream(stream: DataFrame, db: ProviderTables, store: str, ch
             totals = revenue.join(counts, F.col("month").eqNullSafe(F.col("_month"))).withColumn("batch", F.lit(batch_id).cast("bigint"))
             state.write(batch_id, {"totals": totals.select(*(part.split()[0] for part in MONTH_TOTALS.split(", "))), "ids": ids})
         finally:
-            rows.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
     _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     columns = ("payments_count", "total_revenue", "paying_customers", "active_connections")

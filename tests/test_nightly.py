@@ -35,6 +35,7 @@ def test_long_tables_are_read_for_few_reports(spark, sf0001, scratch):
 
 def test_latest_payment_of_an_unknown_application_ends_the_recent_months(spark, sf0001, scratch):
     db = load_tables(spark, sf0001)
+    # Payments made up for the test.
     late = spark.createDataFrame([(-1, -1, dt.date(2030, 1, 1), None, None, None), (-2, None, dt.date(2031, 1, 1), None, None, None)], db.payment.schema)
     db = db.with_tables(payment=db.payment.unionByName(late))
     stored = nightly.with_stored_facts(spark, db, f"{scratch}/facts")
