key_violation_quarantine: look rows up among the broken values, not among all keys

Symptom: splitting a table into clean and quarantined rows shuffled whole rows up to four times: by each reference, by key, to compare rows of one key and to drop copies.
Evidence: with 3.6 million payments, one run shuffled 747 MB, of which 480 MB were whole payment rows, although fewer than one row in a hundred breaks a rule.
Fix: the repeated keys and missing references of all tables are listed first, from ids alone. Rows are looked up in that stored list, and only rows that break a rule or share a key are compared. Spark broadcasts the list only while its size allows it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 729 s, shuffle 7.44 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.19 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 538 -> 638 MB; at 6 GB of input CPU 4886 -> 2835 s, shuffle 45.55 -> 4.27 GB, spill 2.44 -> 0.00 GB, read 10.40 -> 7.13 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 952 -> 805 MB; with hot keys, at 1 GB of input CPU 1281 -> 779 s, shuffle 7.33 -> 0.65 GB, spill 0.18 -> 0.00 GB, read 1.70 -> 1.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 874 -> 638 MB.

@@ -166,14 +166,28 @@ def equipment_double_booking(db: ProviderTables) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Splitting tables into clean and quarantined rows.
 
-def flag_rows(db: ProviderTables, name: str) -> DataFrame:
-    """Table ``name`` with ``_long`` and ``_orphan``: the columns breaking a length limit or a reference."""
+def broken_keys(db: ProviderTables, tables=PROVIDER_TABLES) -> DataFrame:
+    """The repeated keys of ``tables`` and the references in them that name no parent row: a short list if the tables are in order."""
+    return broken_rules(db, tables, [ref for ref in REFERENCES if ref.codes is None], with_limits=False).select("table_name", "column_name", "rule", "id")
+
+
+def _broken_ids(broken: DataFrame, name: str, column: str, rule: str, flag: str) -> DataFrame:
+    """The values of one column that break ``rule``, as ``_id``, each with a true ``flag``."""
+    here = (F.col("table_name") == name) & (F.col("column_name") == column) & (F.col("rule") == rule) & F.col("id").isNotNull()
+    return broken.where(here).select(F.col("id").alias("_id"), F.lit(True).alias(flag))
+
+
+def flag_rows(db: ProviderTables, name: str, broken: DataFrame) -> DataFrame:
+    """Table ``name`` with ``_long`` and ``_orphan``: the columns breaking a length limit or a reference.
+
+    References are looked up among the ``broken`` ones (see :func:`broken_keys`), not among all parent keys.
+    """
     df = db.table(name)
     limits = TEXT_LIMITS.get(name, {})
     long_cols = [F.when(F.length(F.col(c)) > n, F.lit(c)) for c, n in limits.items()]
     df = df.withColumn("_long", F.filter(F.array(*long_cols), lambda c: c.isNotNull()) if long_cols
                        else F.array().cast("array<string>"))
-    broken = []
+    orphans = []
     for ref in REFERENCES:
         if ref.table != name:
             continue
@@ -181,14 +195,10 @@ def flag_rows(db: ProviderTables, name: str) -> DataFrame:
         if ref.codes is not None:
             df = df.withColumn(flag, F.col(ref.column).isNotNull() & ~F.col(ref.column).isin(*ref.codes))
         else:
-            parent = (
-                db.table(ref.parent).select(F.col(ref.parent_column).alias("_parent_key")).distinct()
-                .withColumn(flag, F.lit(False))
-            )
-            df = df.join(parent, df[ref.column] == parent["_parent_key"], "left").drop("_parent_key")
-            df = df.withColumn(flag, F.col(ref.column).isNotNull() & F.col(flag).isNull())
-        broken.append(F.when(F.col(flag), F.lit(ref.column)))
-    df = df.withColumn("_orphan", F.filter(F.array(*broken), lambda c: c.isNotNull()) if broken
+            missing = _broken_ids(broken, name, ref.column, RULE_ORPHAN, flag)
+            df = df.join(missing, df[ref.column] == missing["_id"], "left").drop("_id")
+        orphans.append(F.when(F.col(flag), F.lit(ref.column)))
+    df = df.withColumn("_orphan", F.filter(F.array(*orphans), lambda c: c.isNotNull()) if orphans
                        else F.array().cast("array<string>"))
     return df.drop(*[c for c in df.columns if c.startswith("_bad_")])
 
@@ -203,7 +213,7 @@ def load_violations(db: ProviderTables, tables=PROVIDER_TABLES) -> DataFrame:
     return broken_rules(db, tables).select("table_name", "column_name", "rule", value, "row_count")
 
 
-def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
+def quarantine(db: ProviderTables, name: str, broken: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split table ``name`` into clean rows and quarantined rows.
 
     A row is quarantined for a NULL key, an over-long text, a broken reference,
@@ -213,22 +223,29 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
     Returns ``(clean, quarantined)``; quarantined rows carry ``table_name``,
     ``row_key``, ``rule`` and the row itself as JSON in ``row``, one row per rule
     broken.  References are checked against the parent tables as given.
+
+    Rows are told apart by the values in ``broken``, the result of :func:`broken_keys`, which is best stored before: Spark then knows
+    its size, and while it is short, no table is shuffled to look its rows up.  Only rows that break a rule or share their key are compared.
     """
+    broken = broken_keys(db, (name,)) if broken is None else broken
     base = db.table(name)
     columns = base.columns
     key = KEYS[name]
-    flagged = flag_rows(db, name)
-    per_key = base.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"), F.count_distinct(F.struct(*columns)).alias("_variants")
-    )
-    # The flagged table feeds the clean rows and two kinds of quarantined rows;
-    # checkpointing it once keeps the reference joins from running three times.
-    flagged = flagged.join(per_key, flagged[key].eqNullSafe(per_key[key]), "left").drop(per_key[key]).checkpoint()
+    repeated = _broken_ids(broken, name, key, RULE_DUPLICATE_KEY, "_repeated")
+    # Clean and suspect rows come from the same lookups; where the broken values are too many to
+    # broadcast, these shuffle the table, so their result is checkpointed.
+    rows = flag_rows(db, name, broken).join(repeated, F.col(key) == F.col("_id"), "left").drop("_id").checkpoint()
     null_key = F.col(key).isNull()
-    differing = ~null_key & (F.col("_variants") > 1)
-    identical_copies = ~null_key & (F.col("_variants") == 1) & (F.col("_copies") > 1)
-    other_rules = null_key | (F.size("_long") > 0) | (F.size("_orphan") > 0) | differing
-    clean = flagged.where(~other_rules).select(columns).dropDuplicates()
+    row_rules = null_key | (F.size("_long") > 0) | (F.size("_orphan") > 0)
+    suspect = row_rules | F.col("_repeated").isNotNull()
+    suspects = rows.where(suspect)
+    variants = suspects.where("_repeated").groupBy(F.col(key).alias("_id")).agg(F.count_distinct(F.struct(*columns)).alias("_variants"))
+    # These rows feed the clean rows and two kinds of quarantined rows.
+    flagged = suspects.join(variants, F.col(key) == F.col("_id"), "left").drop("_id").checkpoint()
+    differing = F.coalesce(F.col("_variants") > 1, F.lit(False))
+    identical_copies = F.col("_variants") == 1
+    one_of_each = flagged.where(~(row_rules | differing)).select(columns).dropDuplicates()
+    clean = rows.where(~suspect).select(columns).unionByName(one_of_each)
 
     row_json = F.to_json(F.struct(*columns))
     rules = F.array(
@@ -237,7 +254,7 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
         F.when(F.size("_orphan") > 0, F.lit(RULE_ORPHAN)),
         F.when(differing, F.lit(RULE_DUPLICATE_KEY)),
     )
-    broken = flagged.select(
+    breaking = flagged.select(
         F.lit(name).alias("table_name"),
         key_text(F.col(key), base.schema[key].dataType).alias("row_key"),
         F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"),
@@ -258,7 +275,7 @@ def quarantine(db: ProviderTables, name: str) -> tuple[DataFrame, DataFrame]:
         )
         .drop("_one")
     )
-    return clean, broken.unionByName(extra_copies)
+    return clean, breaking.unionByName(extra_copies)
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:

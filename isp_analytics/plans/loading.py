@@ -111,13 +111,15 @@ def quarantine_tables(spark: SparkSession, db: ProviderTables, target_dir: str)
     """Write the clean rows of every provider table and the quarantined rows; return the summary.
 
     Clean tables go to ``<target_dir>/clean/<table>``, quarantined rows (with
-    table, key, rule and the row as JSON) to ``<target_dir>/quarantine``.
+    table, key, rule and the row as JSON) to ``<target_dir>/quarantine``.  The repeated keys and missing
+    references that decide it are stored first, under ``<target_dir>/rules``.
     """
+    broken = storage.publish(spark, f"{target_dir}/rules", {"broken": quality.broken_keys(db)})["broken"]
     outputs = {}
     quarantined = []
     # Each table's split starts with its own checkpoint job; run a few side by side.
     with ThreadPoolExecutor(max_workers=storage.CONCURRENT_WRITES) as pool:
-        splits = list(pool.map(lambda name: quality.quarantine(db, name), PROVIDER_TABLES))
+        splits = list(pool.map(lambda name: quality.quarantine(db, name, broken), PROVIDER_TABLES))
     for name, (clean, bad) in zip(PROVIDER_TABLES, splits):
         outputs[f"clean/{name}"] = clean
         quarantined.append(bad)

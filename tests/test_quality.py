@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -101,3 +102,26 @@ def test_reports_on_bucketed_tables_do_not_shuffle_by_application(spark, sf0001,
     spark.sql(f"CREATE DATABASE {database}_open LOCATION '{scratch}/open'")
     with pytest.raises(FileNotFoundError):
         loading.catalog_tables(spark, f"{database}_open")
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_rows_are_looked_up_among_the_broken_values_only(spark, sf0001, scratch, broadcast):
+    db = load_tables(spark, sf0001)
+    known = db.application.select("application_id").first()[0]
+    day, other = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    # Payments made up for the test: without a key, twice without an application, differing under one key, and three equal ones.
+    rows = [(None, known, day), (None, known, day), (1, -5, day), (1, -5, day), (2, known, day), (2, known, other), (3, known, day), (3, known, day), (3, known, day), (4, None, None)]
+    db = db.with_tables(payment=spark.createDataFrame([(*row, None, None, None) for row in rows], db.payment.schema))
+    broken = storage.publish(spark, f"{scratch}/rules", {"broken": quality.broken_keys(db)})["broken"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        # Neither the applications nor a shuffle of the payments is needed while the list of broken values is short.
+        flagged = quality.flag_rows(db.with_tables(application=None), "payment", broken)
+        assert ("Exchange hashpartitioning" in flagged._jdf.queryExecution().executedPlan().toString()) == (broadcast == "-1")
+        clean, bad = quality.quarantine(db.with_tables(application=None), "payment", broken)
+        assert sorted(row.payment_id for row in clean.collect()) == [3, 4]
+        counts = {(row.row_key, row.rule): row.row_count for row in quality.quarantine_summary(bad).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert counts == {(None, "null_key"): 2, ("1", "orphan"): 2, ("1", "duplicate_key"): 1, ("2", "duplicate_key"): 2, ("3", "duplicate_key"): 2}
